@@ -105,11 +105,21 @@ def network_rows(net: Network) -> list[tuple]:
 
 
 def network_frame(spark: SparkSession, net: Network) -> DataFrame:
-    """The network as a weight table in the stored layout."""
-    pdf = pd.DataFrame(network_rows(net), columns=["layer", "out_unit", "in_unit", "weight"])
-    pdf["in_unit"] = pdf["in_unit"].astype("Int32")
-    pdf["weight"] = pdf["weight"].astype(np.float32)
-    return spark.createDataFrame(pdf, WEIGHT_SCHEMA)
+    """The network as a weight table in the stored layout.
+
+    One row per output unit (its weight vector and bias) is shipped, and
+    Spark expands the vectors into one row per weight.
+    """
+    units = []
+    for k, (a, bias) in enumerate(zip(net.A, net.b), start=1):
+        a32, b32 = a.astype(np.float32), bias.astype(np.float32)
+        for o in range(a32.shape[0]):
+            units.append((k, o, [float(x) for x in a32[o]], float(b32[o])))
+    df = spark.createDataFrame(units, "layer int, out_unit int, w array<float>, bias float")
+    weights = df.select("layer", "out_unit", F.posexplode("w").alias("in_unit", "weight"))
+    biases = df.select("layer", "out_unit", F.lit(None).cast("int").alias("in_unit"), F.col("bias").alias("weight"))
+    return weights.unionByName(biases).select(
+        "layer", "out_unit", F.col("in_unit").cast("int"), F.col("weight").cast("float"))
 
 
 # ---------------------------------------------------------------- prediction

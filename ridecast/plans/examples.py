@@ -273,6 +273,7 @@ def read_feature_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_work_dir(spark, "feature_parts")
     write_csv_parts(f, f"{root}/parts", inputs=[data_dir])
     positional = (spark.read.schema(POSITIONAL_SCHEMA).option("header", False)
+                  .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                   .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
                   .csv(f"{root}/parts"))
     restored = restore_features(positional)
@@ -295,6 +296,7 @@ def write_marked_weather(spark: SparkSession, data_dir: str) -> DataFrame:
                         mark("hourlyrelativehumidity").alias("humidity"), mark("hourlywindspeed").alias("wind"))
     out = new_work_dir(spark, "marked_weather")
     refuse_inside(out, [data_dir])
-    marked.write.mode("overwrite").option("header", True).option("quoteAll", False).csv(out)
+    keep_spaces = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    marked.write.mode("overwrite").option("header", True).options(**keep_spaces).csv(out)
     return (spark.read.schema("date string, temp string, humidity string, wind string")
-            .option("header", True).csv(out))
+            .option("header", True).options(**keep_spaces).csv(out))

@@ -43,7 +43,7 @@ def write_csv_parts(df: DataFrame, path: str, inputs: list[str] = (), sep: str =
     (df.observe(obs, F.count(F.lit(1)).alias("n"))
        .write.mode("overwrite")
        .option("header", False).option("sep", sep).option("nullValue", null_value)
-       .option("emptyValue", "")
+       .option("emptyValue", "").option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))
     return int(obs.get["n"])
 
@@ -51,6 +51,7 @@ def write_csv_parts(df: DataFrame, path: str, inputs: list[str] = (), sep: str =
 def read_positional(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Headerless delimited files as positional string columns ``_c0 .. _cN``."""
     return (spark.read.option("header", False).option("sep", sep)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .option("mode", "PERMISSIVE").csv(path))
 
 

@@ -43,10 +43,11 @@ SELECT start_station_id, bucket_start, moving_avg FROM w WHERE pos >= 100
 
 # Earliest 10,000 trips in a fixed order.
 FIRST_TRIPS_SQL = r"""
-SELECT row_number() OVER (ORDER BY starttime, bikeid, start_station_id NULLS FIRST, tripduration, source_file) AS rank,
+SELECT row_number() OVER (ORDER BY starttime, bikeid, start_station_id NULLS FIRST, tripduration, source_file,
+                                   end_station_id NULLS FIRST) AS rank,
        starttime, bikeid, start_station_id, tripduration, source_file, end_station_id
 FROM trip_log
-ORDER BY starttime, bikeid, start_station_id NULLS FIRST, tripduration, source_file
+ORDER BY starttime, bikeid, start_station_id NULLS FIRST, tripduration, source_file, end_station_id NULLS FIRST
 LIMIT 10000
 """
 
@@ -117,9 +118,13 @@ def demand_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The earliest 10,000 trips in a fixed order, with their rank."""
+    """The earliest 10,000 trips in a fixed order, with their rank.
+
+    Rows equal in every ordering column are interchangeable; the end station
+    breaks such ties so that the ranks are reproducible.
+    """
     order = [F.asc("starttime"), F.asc("bikeid"), F.asc_nulls_first("start_station_id"),
-             F.asc("tripduration"), F.asc("source_file")]
+             F.asc("tripduration"), F.asc("source_file"), F.asc_nulls_first("end_station_id")]
     cols = ["starttime", "bikeid", "start_station_id", "tripduration", "source_file", "end_station_id"]
     top = Wn.first_n(_trips(spark, data_dir).select(*cols), 10000, order)
     return top.select("rank", *cols)

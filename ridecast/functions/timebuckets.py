@@ -31,6 +31,15 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _name_at(names: list[str], index: Column) -> Column:
+    """The 1-based ``index``-th name; a null index gives null.
+
+    ``element_at`` on a literal array is not relied on for a null index,
+    which generated code may resolve to the last element.
+    """
+    return F.when(index.isNotNull(), F.element_at(F.array(*[F.lit(n) for n in names]), index))
+
+
 def parse_reading_time(text) -> Column:
     """Parse ``M/d/yyyy H:mm`` text into a zoneless timestamp; bad text or dates give null."""
     t = _col(text)
@@ -77,7 +86,7 @@ def period_label(ts, hours: int = 2) -> Column:
 def date_text(ts) -> Column:
     """``Jan 01, 2017``: English month, two-digit day, comma, four-digit year."""
     t = _col(ts)
-    month = F.element_at(F.array(*[F.lit(m) for m in MONTH_NAMES]), F.month(t))
+    month = _name_at(MONTH_NAMES, F.month(t))
     return F.concat(month, F.lit(" "), F.lpad(F.dayofmonth(t).cast("string"), 2, "0"),
                     F.lit(", "), F.lpad(F.year(t).cast("string"), 4, "0"))
 
@@ -90,7 +99,7 @@ def bucket_key(ts, hours: int = 2) -> Column:
 
 def weekday_label(ts) -> Column:
     """``Sun`` .. ``Sat`` for the date of ``ts``."""
-    return F.element_at(F.array(*[F.lit(d) for d in WEEKDAY_NAMES]), F.dayofweek(_col(ts)))
+    return _name_at(WEEKDAY_NAMES, F.dayofweek(_col(ts)))
 
 
 def weekday_from_key(key) -> Column:

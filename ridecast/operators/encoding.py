@@ -113,20 +113,27 @@ def attach_slots(df: DataFrame, slots: DataFrame, period: Column, day: Column, s
     return out.drop("_p", "_d", "_s")
 
 
+def _one_hot_block(slot: Column, n: int) -> Column:
+    """``n`` floats with a 1 at ``slot`` (0-based); a null or out-of-range slot gives all zeros."""
+    zero = F.lit(0.0).cast("float")
+    if n == 0:
+        return F.array_repeat(zero, 0)
+    ok = slot.isNotNull() & (slot >= 0) & (slot < n)
+    hot = F.concat(F.array_repeat(zero, slot), F.array(F.lit(1.0).cast("float")),
+                   F.array_repeat(zero, F.lit(n - 1) - slot))
+    return F.when(ok, hot).otherwise(F.array_repeat(zero, n))
+
+
 def dense_vector(layout: Layout, p_slot: Column, d_slot: Column, s_slot: Column,
                  t: Column, h: Column, w: Column) -> Column:
-    """Full-width float vector: 1 at the matched slots, the measures in the weather slots, 0 elsewhere."""
-    n = layout.width
-    wo, do, so = layout.weather_offset, layout.day_offset, layout.station_offset
-    ps, ds, ss = p_slot, d_slot + F.lit(do), s_slot + F.lit(so)
-
-    def slot_value(i):
-        return (F.when(i == F.lit(wo), t).when(i == F.lit(wo + 1), h).when(i == F.lit(wo + 2), w)
-                .when(F.coalesce(i == ps, F.lit(False)) | F.coalesce(i == ds, F.lit(False))
-                      | F.coalesce(i == ss, F.lit(False)), F.lit(1.0))
-                .otherwise(F.lit(0.0)).cast("float"))
-
-    return F.transform(F.sequence(F.lit(0), F.lit(n - 1)), slot_value)
+    """Full-width float vector: 1 at the matched slots, the measures in the weather slots, 0 elsewhere.
+
+    Built by concatenating repeated zeros around each hot slot, which stays in
+    generated code instead of evaluating a lambda for every slot of every row.
+    """
+    measures = F.array(t.cast("float"), h.cast("float"), w.cast("float"))
+    return F.concat(_one_hot_block(p_slot, layout.periods), _one_hot_block(d_slot, layout.days),
+                    measures, _one_hot_block(s_slot, layout.stations))
 
 
 # ---------------------------------------------------------------- fitted lists

@@ -15,7 +15,8 @@ from ridecast.operators import weather as W
 from ridecast.operators.demand import FEATURE_COLUMNS
 from ridecast.operators.scaling import apply_array_standardizer, fit_array_standardizer
 from ridecast.operators.windows import row_identity
-from ridecast.plans.features import DEMAND_FEATURES_SQL, feature_table, load_inputs, split_features
+from ridecast.plans.features import (DEMAND_FEATURES_SQL, feature_table, load_inputs, split_features,
+                                    staged_feature_table)
 from ridecast.session import new_work_dir, read_table
 from ridecast.sources import models
 from ridecast.sources import tagged as TG
@@ -77,41 +78,73 @@ def fit_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.load_vocabulary(spark, path)
 
 
-def labelled_vectors(features: DataFrame, vocab: DataFrame) -> tuple[DataFrame, E.Layout]:
-    """Feature rows with ``label`` = [demand] and a one-hot ``features`` vector in the fitted layout.
+ENCODED_COLUMNS = ["demand", "p_slot", "d_slot", "s_slot", "n_temp", "n_humidity", "n_wind"]
 
-    A null station sets no station slot; a null measure stays null in the vector.
-    """
+
+def encode_with_vocabulary(features: DataFrame, vocab: DataFrame) -> tuple[DataFrame, E.Layout]:
+    """Feature rows with their within-feature slots ``p_slot``, ``d_slot``, ``s_slot`` in the fitted lists."""
     slots = E.fitted_slots(vocab)
     layout = E.layout_of(slots)
     enc = E.attach_slots(features, slots, F.col("period"), F.col("weekday"), F.col("station_id"))
+    return enc, layout
+
+
+def vectors_of(encoded: DataFrame, layout: E.Layout) -> DataFrame:
+    """Add ``label`` = [demand] and the one-hot ``features`` vector to encoded rows.
+
+    A null station sets no station slot; a null measure stays null in the vector.
+    """
     vec = E.dense_vector(layout, F.col("p_slot"), F.col("d_slot"), F.col("s_slot"),
                          F.col("n_temp"), F.col("n_humidity"), F.col("n_wind"))
-    out = enc.withColumn("label", F.array(F.col("demand").cast("float"))).withColumn("features", vec)
-    return out, layout
+    return encoded.withColumn("label", F.array(F.col("demand").cast("float"))).withColumn("features", vec)
+
+
+def labelled_vectors(features: DataFrame, vocab: DataFrame) -> tuple[DataFrame, E.Layout]:
+    """Feature rows with ``label`` = [demand] and a one-hot ``features`` vector in the fitted layout."""
+    enc, layout = encode_with_vocabulary(features, vocab)
+    return vectors_of(enc, layout), layout
 
 
 def export_tagged(vectors: DataFrame, path: str) -> int:
     """Write rows whose vectors hold no null as tagged text lines; returns lines written."""
     lines = vectors.select(TG.tagged_line(F.col("label"), F.col("features")).alias("value"))
-    obs_df = lines.where(F.col("value").isNotNull())
+    return _write_lines(lines, path)
+
+
+def export_encoded(encoded: DataFrame, layout: E.Layout, path: str) -> int:
+    """Write encoded rows as tagged text straight from their slots; rows with a null measure are left out."""
+    line = TG.one_hot_line(F.col("demand"), layout.periods, layout.days, layout.stations,
+                           F.col("p_slot"), F.col("d_slot"), F.col("s_slot"),
+                           F.col("n_temp"), F.col("n_humidity"), F.col("n_wind"))
+    return _write_lines(encoded.select(line.alias("value")), path)
+
+
+def _write_lines(lines: DataFrame, path: str) -> int:
     obs = Observation("tagged_lines")
-    obs_df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite").text(path)
+    (lines.where(F.col("value").isNotNull()).observe(obs, F.count(F.lit(1)).alias("n"))
+     .write.mode("overwrite").text(path))
     return int(obs.get["n"])
 
 
+def stage_encoded(spark: SparkSession, features: DataFrame, vocab: DataFrame, path: str,
+                  extra: list[str] = ()) -> tuple[DataFrame, E.Layout]:
+    """Encode feature rows with the lists and write the compact encoded rows once, cutting lineage."""
+    enc, layout = encode_with_vocabulary(features, vocab)
+    write_parquet(enc.select(*extra, *ENCODED_COLUMNS), path)
+    return spark.read.parquet(path), layout
+
+
 def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled one-hot vectors of every feature row; rows without a null measure are exported as text."""
-    features = feature_table(spark, data_dir)
-    vocab = E.fit_vocabulary(features)
     root = new_work_dir(spark, "training_examples")
+    features = staged_feature_table(spark, data_dir, root)
+    vocab = E.fit_vocabulary(features)
     models.save_vocabulary(vocab, root)
     vocab = models.load_vocabulary(spark, root)
-    vectors, _ = labelled_vectors(features, vocab)
-    vectors = vectors.select("label", "features")
-    n = export_tagged(vectors, f"{root}/tagged")
+    encoded, layout = stage_encoded(spark, features, vocab, f"{root}/encoded")
+    n = export_encoded(encoded, layout, f"{root}/tagged")
     log.info("exported %d tagged lines to %s/tagged", n, root)
-    return vectors
+    return vectors_of(encoded, layout).select("label", "features")
 
 
 def one_hot_demand_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,11 +165,11 @@ def export_train_test_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     vocab = E.fit_vocabulary(stacked.where(F.col("split") == "train"))
     models.save_vocabulary(vocab, root)
     vocab = models.load_vocabulary(spark, root)
-    vectors, _ = labelled_vectors(stacked, vocab)
+    encoded, layout = stage_encoded(spark, stacked, vocab, f"{root}/encoded", extra=["split"])
     for split in ("train", "test"):
-        export_tagged(vectors.where(F.col("split") == split), f"{root}/{split}_tagged")
+        export_encoded(encoded.where(F.col("split") == split), layout, f"{root}/{split}_tagged")
     log.info("train and test tagged text written under %s", root)
-    return vectors.select("split", "label", "features")
+    return vectors_of(encoded, layout).select("split", "label", "features")
 
 
 # ---------------------------------------------------------------- reading tagged text

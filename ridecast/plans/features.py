@@ -61,6 +61,18 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
+def staged_feature_table(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Build the feature table once, write it below ``root`` and read it back.
+
+    Jobs that use the table several times (fit lists, encode, train) read the
+    written copy, so the trips are scanned and aggregated once and a lost
+    executor does not send the job back to the raw tables.
+    """
+    path = f"{root}/features"
+    write_parquet(feature_table(spark, data_dir), path)
+    return spark.read.parquet(path)
+
+
 def join_weather_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled bucket weather joined to station demand; every right column carries ``r_``."""
     readings, trips = load_inputs(spark, data_dir)

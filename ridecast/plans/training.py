@@ -11,7 +11,7 @@ from ridecast.operators import encoding as E
 from ridecast.operators import mlp
 from ridecast.operators import training as TR
 from ridecast.operators.windows import moving_average
-from ridecast.plans.features import feature_table, load_inputs, split_features
+from ridecast.plans.features import load_inputs, split_features, staged_feature_table
 from ridecast.session import new_work_dir
 from ridecast.sources import models
 from ridecast.sources.files import write_parquet
@@ -69,7 +69,7 @@ def train_regressor(spark: SparkSession, train_features: DataFrame, root: str,
 def fit_demand_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the feed-forward regressor on the labelled feature vectors; returns its weights."""
     root = new_work_dir(spark, "demand_regressor")
-    train_regressor(spark, feature_table(spark, data_dir), root)
+    train_regressor(spark, staged_feature_table(spark, data_dir, root), root)
     log.info("regressor stored in %s", root)
     return models.load_weights(spark, root)
 
@@ -77,7 +77,7 @@ def fit_demand_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_loss_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing mean of the per-minibatch training loss over 100 steps (full windows only)."""
     root = new_work_dir(spark, "demand_regressor")
-    train_regressor(spark, feature_table(spark, data_dir), root)
+    train_regressor(spark, staged_feature_table(spark, data_dir, root), root)
     loss_log = spark.read.parquet(f"{root}/loss_log").withColumn("run", F.lit(root))
     out = moving_average(loss_log, "loss", ["step"], ["run"], LOSS_WINDOW, "moving_loss")
     return out.select("step", "moving_loss")
@@ -135,8 +135,8 @@ def fit_count_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     from pyspark.ml.classification import MultilayerPerceptronClassifier
     from pyspark.ml.functions import array_to_vector
 
-    features = feature_table(spark, data_dir)
     root = new_work_dir(spark, "count_classifier")
+    features = staged_feature_table(spark, data_dir, root)
     vocab = E.fit_vocabulary(features)
     models.save_vocabulary(vocab, root)
     vocab = models.load_vocabulary(spark, root)

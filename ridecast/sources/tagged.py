@@ -44,6 +44,32 @@ def tagged_line(label: Column, features: Column) -> Column:
     return F.concat(F.lit("|label "), body(label), F.lit(" |features "), body(features), F.lit(" "))
 
 
+def _one_hot_text(slot: Column, n: int) -> Column:
+    """``n`` space-terminated tokens: ``1`` at ``slot``, ``0`` elsewhere; a null or out-of-range slot gives zeros."""
+    if n == 0:
+        return F.lit("")
+    ok = slot.isNotNull() & (slot >= 0) & (slot < n)
+    hot = F.concat(F.repeat(F.lit("0 "), slot), F.lit("1 "), F.repeat(F.lit("0 "), F.lit(n - 1) - slot))
+    return F.when(ok, hot).otherwise(F.lit("0 " * n) if n <= 64 else F.repeat(F.lit("0 "), F.lit(n)))
+
+
+def one_hot_line(label: Column, periods: int, days: int, stations: int, p_slot: Column, d_slot: Column,
+                 s_slot: Column, t: Column, h: Column, w: Column) -> Column:
+    """The tagged line of a one-hot example, written straight from its slots and measures.
+
+    Gives the same text as :func:`tagged_line` over the full-width vector
+    (label and measures as single-precision values, a trailing space), but
+    writes runs of zeros with ``repeat`` instead of formatting every slot.
+    A null label or measure gives a null line.
+    """
+    def value(c: Column) -> Column:
+        return F.concat(number_text(c.cast("float")), F.lit(" "))
+
+    return F.concat(F.lit("|label "), number_text(label.cast("float")), F.lit(" |features "),
+                    _one_hot_text(p_slot, periods), _one_hot_text(d_slot, days),
+                    value(t), value(h), value(w), _one_hot_text(s_slot, stations))
+
+
 def parse_tagged(lines: DataFrame, feature_width: int, label_width: int = 1,
                  line_col: str = "line") -> DataFrame:
     """Parse tagged lines into ``label``/``features`` float arrays and a ``reason`` (null when valid)."""

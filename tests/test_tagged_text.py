@@ -45,3 +45,24 @@ def test_bad_lines_are_set_aside_with_a_reason(spark):
     parsed = TG.parse_tagged(TG.readable_lines(df), feature_width=3)
     got = [r["reason"] for r in parsed.collect()]
     assert got == [None, None, TG.BAD_NAME, TG.FEATURE_WIDTH, TG.BAD_TOKEN, TG.MALFORMED, TG.LABEL_WIDTH]
+
+
+def test_one_hot_lines_equal_lines_of_the_full_vector(spark):
+    from ridecast.operators.encoding import Layout, dense_vector
+
+    layout = Layout(periods=3, days=2, stations=70)
+    rows = [(12, 0, 1, 5, 0.25, 0.6, 0.75), (1, 2, 0, None, 1e-5, 0.0, 1.0), (3, None, None, 69, -0.5, 1.0, 0.333),
+            (0, 1, 1, 70, 0.5, 0.5, 0.5), (4, 0, 0, 0, None, 0.5, 0.5), (7, 2, 1, 68, 123456.125, 2.0, 3.0)]
+    df = spark.createDataFrame(rows, "demand bigint, p int, d int, s int, t double, h double, w double")
+    vec = dense_vector(layout, F.col("p"), F.col("d"), F.col("s"), F.col("t"), F.col("h"), F.col("w"))
+    generic = TG.tagged_line(F.array(F.col("demand").cast("float")), vec)
+    fast = TG.one_hot_line(F.col("demand"), 3, 2, 70, F.col("p"), F.col("d"), F.col("s"),
+                           F.col("t"), F.col("h"), F.col("w"))
+    got = df.select(vec.alias("v"), generic.alias("a"), fast.alias("b")).collect()
+    for r, (demand, p, d, s, t, h, w) in zip(got, rows):
+        assert r["a"] == r["b"]
+        assert len(r["v"]) == layout.width
+        hot = [i for i, x in enumerate(r["v"]) if x == 1.0 and i not in (5, 6, 7)]
+        want = [p] + [3 + d for _ in [0] if d is not None] + [8 + s for _ in [0] if s is not None and s < 70]
+        assert hot == [x for x in want if x is not None]
+    assert got[4]["a"] is None and got[4]["b"] is None

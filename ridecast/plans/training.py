@@ -57,6 +57,8 @@ def train_regressor(spark: SparkSession, train_features: DataFrame, root: str,
     vocab = models.load_vocabulary(spark, root)
     enc, layout = _encode(train_features, vocab)
     compact, n = _stage_compact(spark, enc, root, "train_rows")
+    if n == 0:
+        raise ValueError("no training rows: every feature row has a null measure or the table is empty")
     TR.plan_minibatches(compact, n, s, f"{root}/minibatches")
     net = mlp.glorot_network([layout.width, *s.hidden, 1], s.seed, "relu")
     net, history = TR.train_sgd(spark, f"{root}/minibatches", net, _offsets(layout), s, on_epoch=on_epoch)
@@ -93,10 +95,12 @@ def validation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     stacked, _, _ = split_features(readings, trips)
     root = new_work_dir(spark, "validation_history")
     write_parquet(stacked, f"{root}/features", partition_by=["split"])
-    train = spark.read.parquet(f"{root}/features/split=train")
-    test = spark.read.parquet(f"{root}/features/split=test")
+    written = spark.read.parquet(f"{root}/features")
+    train = written.where(F.col("split") == "train").drop("split")
+    test = written.where(F.col("split") == "test").drop("split")
     s = TR.SgdSettings()
     rows = []
+    schema = "epoch int, samples_seen bigint, train_loss double, val_mse double, val_mae double, val_rmse double"
     state = {}
 
     def on_epoch(epoch, net, history):
@@ -119,11 +123,13 @@ def validation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     state["val"] = (spark.read.parquet(f"{root}/validation_rows"), layout)
     enc, _ = _encode(train, vocab)
     compact, n = _stage_compact(spark, enc, root, "train_rows")
+    if n == 0:
+        log.warning("no training rows before the test month; no epoch was trained")
+        return spark.createDataFrame([], schema)
     TR.plan_minibatches(compact, n, s, f"{root}/minibatches")
     net = mlp.glorot_network([layout.width, *s.hidden, 1], s.seed, "relu")
     TR.train_sgd(spark, f"{root}/minibatches", net, _offsets(layout), s, on_epoch=on_epoch)
-    return spark.createDataFrame(rows, "epoch int, samples_seen bigint, train_loss double, val_mse double, "
-                                       "val_mae double, val_rmse double")
+    return spark.createDataFrame(rows, schema)
 
 
 def fit_count_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -206,6 +206,21 @@ def full_loss(spark: SparkSession, data: DataFrame, net: mlp.Network, feature_co
     return (r["se"] or 0.0) / max(1, r["n"] or 0)
 
 
+def average_weights(parts: DataFrame, size: int) -> np.ndarray:
+    """Row-weighted mean of per-partition weight vectors ``(w array<double>, n long)``.
+
+    The mean is a Spark aggregate keyed by weight position, so the driver
+    receives one value per weight however many partitions trained.
+    """
+    rows = (parts.select(F.posexplode("w").alias("i", "v"), "n")
+            .groupBy("i").agg((F.sum(F.col("v") * F.col("n")) / F.sum("n")).alias("v"))
+            .collect())
+    out = np.zeros(size, dtype=np.float64)
+    for r in rows:
+        out[int(r["i"])] = r["v"]
+    return out
+
+
 def local_sgd(spark: SparkSession, data: DataFrame, feature_col: str, label_col: str, n_in: int, n_out: int,
               s: LocalSgdSettings) -> tuple[mlp.Network, list[dict]]:
     """Train by rounds of per-partition SGD steps and weight averaging until the loss target or step cap."""
@@ -243,10 +258,9 @@ def local_sgd(spark: SparkSession, data: DataFrame, feature_col: str, label_col:
                                     [v - rate * g for v, g in zip(local.b, db)], local.activation)
             yield pd.DataFrame({"w": [_flatten(local.A, local.b).tolist()], "n": [len(pdf)]})
 
-        parts = data.mapInPandas(task, "w array<double>, n long").collect()
+        parts = data.mapInPandas(task, "w array<double>, n long")
+        avg = average_weights(parts, sum(a.size + v.size for a, v in zip(net.A, net.b)))
         bc.unpersist()
-        weights = np.asarray([r["n"] for r in parts], dtype=np.float64)
-        avg = np.average(np.stack([np.asarray(r["w"]) for r in parts]), axis=0, weights=weights)
         A, b = _unflatten(avg, net)
         net = mlp.Network([a.copy() for a in A], [v.copy() for v in b], net.activation)
         steps += k

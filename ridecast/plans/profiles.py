@@ -170,6 +170,22 @@ DISTINCT_CATEGORIES_SQL = f"WITH f AS ({DEMAND_FEATURES_SQL})\n" + "\nUNION ALL\
 FROM f GROUP BY {c}""" for c in ["period", "weekday", "station_id"])
 
 
+# Six equal-width bins per numeric feature column, all bins present, the maximum in bin 6.
+FEATURE_HISTOGRAMS_SQL = f"WITH f AS ({DEMAND_FEATURES_SQL}),\n" + "v AS (" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, CAST({c} AS DOUBLE) AS x FROM f" for c in FEATURE_NUMERIC) + """),
+c AS (SELECT DISTINCT column_name FROM v),
+r AS (SELECT column_name, min(x) AS lo, max(x) AS hi FROM v WHERE x IS NOT NULL GROUP BY 1),
+b AS (SELECT column_name, unnest(range(1, 7)) AS bin FROM c),
+n AS (SELECT v.column_name,
+             CASE WHEN hi = lo THEN 1 ELSE least(CAST(floor((x - lo) / ((hi - lo) / 6)) AS INTEGER) + 1, 6) END AS bin,
+             count(*) AS rows
+      FROM v JOIN r USING (column_name) WHERE x IS NOT NULL GROUP BY 1, 2)
+SELECT b.column_name, CAST(b.bin AS INTEGER) AS bin, lo + (b.bin - 1) * ((hi - lo) / 6) AS lower,
+       lo + b.bin * ((hi - lo) / 6) AS upper, coalesce(n.rows, 0) AS rows
+FROM b LEFT JOIN r USING (column_name) LEFT JOIN n USING (column_name, bin)
+"""
+
+
 def _weather(spark, data_dir):
     return read_table(spark, data_dir, "weather_readings")
 

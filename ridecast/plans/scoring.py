@@ -48,13 +48,16 @@ FROM f, a
 """
 
 # Request fields and error codes (malformed, missing_field, bad_measure).
-PARSE_SCORE_REQUESTS_SQL = r"""
-WITH j0 AS (SELECT request_id, body, coalesce(json_valid(body), false) AS ok FROM score_requests),
-j1 AS (SELECT request_id, CASE WHEN ok THEN body ELSE '0' END AS body, ok FROM j0),
-j AS (SELECT request_id, CASE WHEN ok AND json_type(body) = 'OBJECT' THEN body ELSE '{}' END AS body,
+# Parsed request fields with their error codes, the common start of the request statements.
+_PARSED_REQUESTS_SQL = r"""
+WITH j0 AS (SELECT request_id, sent_at, received_at, body, coalesce(json_valid(body), false) AS ok
+            FROM score_requests),
+j1 AS (SELECT request_id, sent_at, received_at, CASE WHEN ok THEN body ELSE '0' END AS body, ok FROM j0),
+j AS (SELECT request_id, sent_at, received_at,
+             CASE WHEN ok AND json_type(body) = 'OBJECT' THEN body ELSE '{}' END AS body,
              ok AND json_type(body) = 'OBJECT' AS obj FROM j1),
 k AS (SELECT *, json_keys(body) AS keys FROM j),
-v AS (SELECT request_id, obj,
+v AS (SELECT request_id, sent_at, received_at, obj,
         obj AND NOT (list_contains(keys, 'time_bucket') AND list_contains(keys, 'day') AND list_contains(keys, 'station_id')
                      AND list_contains(keys, 'dry_bulb_temp') AND list_contains(keys, 'relative_humidity')
                      AND list_contains(keys, 'hourly_wind_speed')) AS missing,
@@ -70,12 +73,35 @@ n AS (SELECT *,
         TRY_CAST(CASE WHEN regexp_full_match(trim(h), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN trim(h) END AS DOUBLE) AS hn,
         TRY_CAST(CASE WHEN regexp_full_match(trim(w), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN trim(w) END AS DOUBLE) AS wn
       FROM v)
-SELECT request_id, time_bucket, day, station_id, tn AS dry_bulb_temp, hn AS relative_humidity, wn AS hourly_wind_speed,
+"""
+
+# The six typed request fields and an error code per request row.
+PARSE_SCORE_REQUESTS_SQL = _PARSED_REQUESTS_SQL + r"""SELECT request_id, time_bucket, day, station_id, tn AS dry_bulb_temp, hn AS relative_humidity, wn AS hourly_wind_speed,
        CASE WHEN NOT obj THEN 'malformed' WHEN missing THEN 'missing_field'
             WHEN tn IS NULL OR hn IS NULL OR wn IS NULL THEN 'bad_measure' END AS error
 FROM n
 """
 
+# A JSON number or quoted number after trimming, read as a double.
+_NUMBER_SQL = r"TRY_CAST(CASE WHEN regexp_full_match(trim({c}), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN trim({c}) END AS DOUBLE)"
+
+# Requests per outcome: parse errors, values missing from the lists, or ok.
+REQUEST_ERROR_SUMMARY_SQL = _PARSED_REQUESTS_SQL + r""",
+p AS (SELECT DISTINCT value FROM category_lists WHERE feature = 'time_bucket'),
+d AS (SELECT DISTINCT value FROM category_lists WHERE feature = 'day'),
+s AS (SELECT DISTINCT """ + _NUMBER_SQL.format(c="value") + r""" AS num FROM category_lists
+      WHERE feature = 'station_id'),
+e AS (SELECT n.request_id, n.sent_at, n.received_at,
+        CASE WHEN NOT obj THEN 'malformed' WHEN missing THEN 'missing_field'
+             WHEN tn IS NULL OR hn IS NULL OR wn IS NULL THEN 'bad_measure'
+             WHEN p.value IS NULL OR d.value IS NULL OR s.num IS NULL THEN 'unknown_value' END AS err
+      FROM n LEFT JOIN p ON n.time_bucket = p.value LEFT JOIN d ON n.day = d.value
+             LEFT JOIN s ON """ + _NUMBER_SQL.format(c="n.station_id") + r""" = s.num)
+SELECT coalesce(err, 'ok') AS outcome, count(*) AS requests, count(DISTINCT request_id) AS distinct_ids,
+       count(*) FILTER (WHERE received_at > sent_at + INTERVAL 1 HOUR) AS late
+FROM e GROUP BY 1
+"""
+
 
 def _lists(spark, data_dir):
     return E.supplied_lists(spark, read_table(spark, data_dir, "category_lists"))

@@ -43,6 +43,21 @@ SELECT starttime,
 FROM b
 """
 
+# The period label read back from each distinct date-period key: its last token.
+PERIOD_FROM_BUCKET_KEY_SQL = r"""
+WITH k AS (SELECT DISTINCT bucket_key FROM (""" + TRIP_BUCKET_KEYS_SQL + r"""))
+SELECT bucket_key, regexp_extract_all(bucket_key, '[A-Za-z0-9.\-]+')[-1] AS period FROM k
+"""
+
+# The weekday of the date written at the start of each distinct date-period key.
+WEEKDAY_FROM_BUCKET_KEY_SQL = r"""
+WITH k AS (SELECT DISTINCT bucket_key FROM (""" + TRIP_BUCKET_KEYS_SQL + r"""))
+SELECT bucket_key,
+       strftime(try_strptime(regexp_extract(bucket_key, '^([A-Za-z]{3} \d{1,2}, \d{4})', 1), '%b %d, %Y'), '%a')
+       AS weekday
+FROM k
+"""
+
 # Kept trips per start month and station, with the station's share of the month.
 MONTHLY_STATION_TRIPS_SQL = r"""
 WITH k AS (SELECT strftime(starttime, '%Y-%m') AS start_month, start_station_id FROM trip_log

@@ -53,6 +53,10 @@ CASES = [
     (examples.one_hot_demand_label, examples.ONE_HOT_DEMAND_LABEL_SQL),
     (examples.write_marked_weather, examples.WRITE_MARKED_WEATHER_SQL),
     (examples.read_feature_parts, features.DEMAND_FEATURES_SQL),
+    (profiles.feature_histograms, profiles.FEATURE_HISTOGRAMS_SQL),
+    (trips.period_from_bucket_key, trips.PERIOD_FROM_BUCKET_KEY_SQL),
+    (trips.weekday_from_bucket_key, trips.WEEKDAY_FROM_BUCKET_KEY_SQL),
+    (scoring.request_error_summary, scoring.REQUEST_ERROR_SUMMARY_SQL),
 ]
 
 

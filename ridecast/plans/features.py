@@ -13,7 +13,7 @@ from ridecast.operators import weather as W
 from ridecast.operators.scaling import stats_frame
 from ridecast.session import new_work_dir, read_table
 from ridecast.sources.files import write_parquet
-from ridecast.plans.weather import CONDITION_FEATURES_SQL
+from ridecast.plans.weather import CLEAN_WEATHER_READINGS_SQL, CONDITION_FEATURES_SQL
 from ridecast.plans.trips import STATION_DEMAND_SQL
 
 log = logging.getLogger("ridecast")
@@ -47,6 +47,39 @@ FROM f GROUP BY weekday, period
 """
 
 
+# Feature tables of a training and a test period (the latest trip month), scaled with training buckets.
+TRAIN_TEST_FEATURES_SQL = r"""
+WITH c AS (""" + CLEAN_WEATHER_READINGS_SQL + r"""),
+tm AS (SELECT max(strftime(starttime, '%Y-%m')) AS m FROM trip_log),
+cr AS (SELECT c.*, CASE WHEN strftime(reading_time, '%Y-%m') = tm.m THEN 'test' ELSE 'train' END AS split
+       FROM c CROSS JOIN tm),
+mb AS (SELECT split, date_trunc('hour', reading_time) - to_hours(CAST(hour(reading_time) % 2 AS BIGINT)) AS bucket_start,
+              avg(temp_f) AS temp_mean, avg(humidity) AS humidity_mean, avg(wind_mph) AS wind_mean
+       FROM cr GROUP BY 1, 2),
+s AS (SELECT min(temp_mean) a1, max(temp_mean) b1, min(humidity_mean) a2, max(humidity_mean) b2,
+             min(wind_mean) a3, max(wind_mean) b3 FROM mb WHERE split = 'train'),
+kt AS (SELECT CASE WHEN strftime(starttime, '%Y-%m') = tm.m THEN 'test' ELSE 'train' END AS split,
+              date_trunc('hour', starttime) - to_hours(CAST(hour(starttime) % 2 AS BIGINT)) AS bucket_start,
+              start_station_id
+       FROM trip_log CROSS JOIN tm
+       WHERE tripduration > 0 AND ln(CASE WHEN tripduration > 0 THEN tripduration END) < 9),
+d AS (SELECT split, bucket_start, start_station_id, count(*) AS trips FROM kt GROUP BY 1, 2, 3),
+j AS (SELECT mb.split, mb.bucket_start, hour(mb.bucket_start) AS h,
+             CASE WHEN b1 > a1 THEN (temp_mean - a1) / (b1 - a1) END AS n_temp,
+             CASE WHEN b2 > a2 THEN (humidity_mean - a2) / (b2 - a2) END AS n_humidity,
+             CASE WHEN b3 > a3 THEN (wind_mean - a3) / (b3 - a3) END AS n_wind,
+             d.start_station_id, d.trips
+      FROM mb JOIN d ON mb.split = d.split AND mb.bucket_start = d.bucket_start CROSS JOIN s)
+SELECT split,
+       CAST(((h + 11) % 12) + 1 AS VARCHAR) || CASE WHEN h < 12 THEN 'AM' ELSE 'PM' END || '-' ||
+       CAST((((h + 2) % 24 + 11) % 12) + 1 AS VARCHAR) || CASE WHEN (h + 2) % 24 < 12 THEN 'AM' ELSE 'PM' END
+       AS period,
+       strftime(bucket_start, '%a') AS weekday, n_temp, n_humidity, n_wind,
+       start_station_id AS station_id, trips AS demand
+FROM j
+"""
+
+
 def load_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Clean weather readings and the raw trip log."""
     readings = W.clean_readings(read_table(spark, data_dir, "weather_readings"))

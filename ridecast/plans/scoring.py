@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridecast.operators import encoding as E
 from ridecast.operators import mlp
 from ridecast.operators import requests as R
-from ridecast.plans.features import feature_table
+from ridecast.plans.features import DEMAND_FEATURES_SQL, feature_table
 from ridecast.session import new_work_dir, read_table
 from ridecast.sources import models
 
@@ -103,6 +103,29 @@ FROM e GROUP BY 1
 """
 
 
+# Feature rows as full-width vectors in the supplied layout; the first matching entry sets a slot.
+ASSEMBLE_FEATURE_VECTORS_SQL = "WITH f AS (" + DEMAND_FEATURES_SQL + r"""),
+l AS (SELECT DISTINCT feature, position, value FROM category_lists),
+r AS (SELECT feature, value, row_number() OVER (PARTITION BY feature ORDER BY position) - 1 AS slot FROM l),
+w AS (SELECT count(*) FILTER (WHERE feature = 'time_bucket') AS np, count(*) FILTER (WHERE feature = 'day') AS nd,
+             count(*) FILTER (WHERE feature = 'station_id') AS ns FROM r),
+ps AS (SELECT value, min(slot) AS slot FROM r WHERE feature = 'time_bucket' GROUP BY value),
+ds AS (SELECT value, min(slot) AS slot FROM r WHERE feature = 'day' GROUP BY value),
+ss AS (SELECT num, min(slot) AS slot
+       FROM (SELECT """ + _NUMBER_SQL.format(c="value") + r""" AS num, slot FROM r WHERE feature = 'station_id')
+       WHERE num IS NOT NULL GROUP BY num),
+e AS (SELECT f.demand, f.n_temp, f.n_humidity, f.n_wind, ps.slot AS p, ds.slot AS d, ss.slot AS s
+      FROM f LEFT JOIN ps ON f.period = ps.value LEFT JOIN ds ON f.weekday = ds.value
+             LEFT JOIN ss ON CAST(f.station_id AS DOUBLE) = ss.num)
+SELECT demand, s IS NOT NULL AS known_station,
+       list_transform(range(0, np + nd + 3 + ns), lambda i:
+         CAST(CASE WHEN i = np + nd THEN n_temp WHEN i = np + nd + 1 THEN n_humidity
+                   WHEN i = np + nd + 2 THEN n_wind
+                   WHEN i = p OR i = np + d OR i = np + nd + 3 + s THEN 1 ELSE 0 END AS FLOAT)) AS features
+FROM e CROSS JOIN w
+"""
+
+
 def _lists(spark, data_dir):
     return E.supplied_lists(spark, read_table(spark, data_dir, "category_lists"))
 

@@ -58,6 +58,7 @@ CASES = [
     (trips.weekday_from_bucket_key, trips.WEEKDAY_FROM_BUCKET_KEY_SQL),
     (scoring.request_error_summary, scoring.REQUEST_ERROR_SUMMARY_SQL),
     (features.train_test_features, features.TRAIN_TEST_FEATURES_SQL),
+    (scoring.assemble_feature_vectors, scoring.ASSEMBLE_FEATURE_VECTORS_SQL),
 ]
 
 

@@ -45,6 +45,12 @@ def to_number(text) -> Column:
     return F.when(is_plain_number(text), trimmed(text).try_cast("double"))
 
 
+def marked_number(text, na: str = "NA", error: str = "ERROR") -> Column:
+    """A measure cell for export: ``na`` when missing, ``error`` when not a number, else the number as text."""
+    return (F.when(is_blank(text), F.lit(na)).when(~is_plain_number(text), F.lit(error))
+            .otherwise(to_number(text).cast("string")))
+
+
 def json_number(text) -> Column:
     """Double from a JSON scalar given as text (number or quoted number); else null.
 

@@ -91,6 +91,22 @@ def date_text(ts) -> Column:
                     F.lit(", "), F.lpad(F.year(t).cast("string"), 4, "0"))
 
 
+# month/day/year with one- or two-digit month and day.
+DATE_TEXT_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4})$"
+
+
+def parse_date_text(text) -> Column:
+    """Parse ``M/d/yyyy`` text into a zoneless midnight timestamp; bad text or dates give null."""
+    t = _col(text)
+    m, d, y = (F.regexp_extract(t, DATE_TEXT_PATTERN, i).cast("int") for i in (1, 2, 3))
+    return F.when(t.rlike(DATE_TEXT_PATTERN), F.try_make_timestamp_ntz(y, m, d, F.lit(0), F.lit(0), F.lit(0)))
+
+
+def date_period_key(date_col, period) -> Column:
+    """``1/13/2015`` and ``2AM-4AM`` give ``Jan 13, 2015 2AM-4AM``; a date that does not parse gives null."""
+    return F.concat(date_text(parse_date_text(date_col)), F.lit(" "), _col(period))
+
+
 def bucket_key(ts, hours: int = 2) -> Column:
     """Date-period key such as ``Jan 13, 2015 2AM-4AM``; null input gives null."""
     t = _col(ts)

@@ -228,3 +228,16 @@ def grid_clusters(df: DataFrame, lat: str, lon: str, cell_deg: float, key: str |
     return (pts.groupBy(F.floor(F.col(lat) / F.lit(cell_deg)).cast("bigint").alias("cell_lat"),
                         F.floor(F.col(lon) / F.lit(cell_deg)).cast("bigint").alias("cell_lon"))
             .agg(*aggs))
+
+
+def regression_metrics(df: DataFrame, label: str, prediction: str) -> DataFrame:
+    """One row: n, mean squared error, mean absolute error and root mean squared error.
+
+    Each is a mean over rows of the per-row error, so the "error" that is a
+    per-sample root before averaging is reported as what it is, the MAE.
+    With no rows, n is 0 and the rest are null.
+    """
+    e = F.col(prediction).cast("double") - F.col(label).cast("double")
+    return (df.agg(F.count(F.lit(1)).cast("bigint").alias("n"), F.avg(e * e).alias("mse"),
+                   F.avg(F.abs(e)).alias("mae"))
+            .withColumn("rmse", F.sqrt("mse")))

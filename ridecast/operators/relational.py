@@ -29,6 +29,53 @@ def filter_text(df: DataFrame, col: str, values: list[str], keep: bool = True) -
     return df.where(cond) if keep else df.where(~F.coalesce(cond, F.lit(False)))
 
 
+def filter_valid(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Drop the whole row when any of ``cols`` holds no valid value (null after typing)."""
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & F.col(c).isNotNull()
+    return df.where(cond)
+
+
+def set_types(df: DataFrame, types: dict[str, str], formats: dict[str, list[str]] | None = None) -> DataFrame:
+    """Convert text columns in place: ``number`` to double (plain numbers only), ``datetime`` with formats.
+
+    Text that does not convert becomes null. An empty mapping changes nothing.
+    """
+    from ridecast.functions.numbers import to_number
+    from ridecast.functions.timebuckets import parse_datetime
+
+    formats = formats or {}
+    out = {}
+    for c, kind in types.items():
+        if kind == "number":
+            out[c] = to_number(c)
+        elif kind == "datetime":
+            out[c] = parse_datetime(c, formats.get(c, ["yyyy-MM-dd HH:mm:ss"]))
+        else:
+            raise ValueError(f"unknown type {kind!r} for column {c!r}")
+    return df.withColumns(out) if out else df
+
+
+def split_column(df: DataFrame, col: str, delimiter: str, n: int, prefix: str | None = None) -> DataFrame:
+    """Add ``<prefix>_1 .. <prefix>_n``: the text split on the first n - 1 delimiters.
+
+    The delimiter is dropped, missing parts are null and the source column stays.
+    """
+    from ridecast.functions.timebuckets import _regex_escape
+
+    prefix = prefix or col
+    parts = F.split(F.col(col), _regex_escape(delimiter), n)
+    return df.withColumns({f"{prefix}_{i + 1}": F.get(parts, i) for i in range(n)})
+
+
+def reconcile_counts(before: DataFrame, after: DataFrame) -> DataFrame:
+    """One row comparing the row counts of two tables (say, before a write and after reading it back)."""
+    a = before.agg(F.count(F.lit(1)).cast("bigint").alias("rows_before"))
+    b = after.agg(F.count(F.lit(1)).cast("bigint").alias("rows_after"))
+    return a.crossJoin(b).withColumn("counts_match", F.col("rows_before") == F.col("rows_after"))
+
+
 def filter_number(df: DataFrame, col: str | Column, op: str, value: float) -> DataFrame:
     """Keep rows where ``col op value`` holds; a null operand drops the row."""
     c = F.col(col) if isinstance(col, str) else col

@@ -8,7 +8,6 @@ import math
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ridecast.functions import numbers as N
 from ridecast.operators import encoding as E
 from ridecast.operators import mlp
 from ridecast.operators import weather as W
@@ -20,7 +19,8 @@ from ridecast.plans.features import (DEMAND_FEATURES_SQL, feature_table, load_in
 from ridecast.session import new_work_dir, read_table
 from ridecast.sources import models
 from ridecast.sources import tagged as TG
-from ridecast.sources.files import read_positional, refuse_inside, write_csv_parts, write_parquet
+from ridecast.sources.files import (read_positional, refuse_inside, write_csv_parts, write_marked_csv,
+                                   write_parquet)
 
 log = logging.getLogger("ridecast")
 
@@ -320,16 +320,11 @@ def read_feature_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_marked_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly weather with NA for missing and ERROR for erroneous measure cells, also written as CSV."""
     raw = W.hourly_reports(read_table(spark, data_dir, "weather_readings"))
-
-    def mark(c):
-        return (F.when(N.is_blank(c), F.lit("NA")).when(~N.is_plain_number(c), F.lit("ERROR"))
-                .otherwise(N.to_number(c).cast("string")))
-
-    marked = raw.select("date", mark("hourlydrybulbtempf").alias("temp"),
-                        mark("hourlyrelativehumidity").alias("humidity"), mark("hourlywindspeed").alias("wind"))
+    table = raw.select("date", F.col("hourlydrybulbtempf").alias("temp"),
+                       F.col("hourlyrelativehumidity").alias("humidity"), F.col("hourlywindspeed").alias("wind"))
     out = new_work_dir(spark, "marked_weather")
-    refuse_inside(out, [data_dir])
-    keep_spaces = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    marked.write.mode("overwrite").option("header", True).options(**keep_spaces).csv(out)
+    n = write_marked_csv(table, out, ["temp", "humidity", "wind"], inputs=[data_dir])
+    log.info("marked weather: %d rows written to %s", n, out)
     return (spark.read.schema("date string, temp string, humidity string, wind string")
-            .option("header", True).options(**keep_spaces).csv(out))
+            .option("header", True).option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False).csv(out))

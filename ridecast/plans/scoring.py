@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ridecast.operators import encoding as E
 from ridecast.operators import mlp
 from ridecast.operators import requests as R
+from ridecast.operators.profile import regression_metrics
 from ridecast.plans.features import DEMAND_FEATURES_SQL, feature_table
 from ridecast.session import new_work_dir, read_table
 from ridecast.sources import models
@@ -208,11 +209,7 @@ def prediction_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_demand_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """MSE, MAE and RMSE of the stored model over the feature table."""
-    rep = prediction_report(spark, data_dir)
-    e = F.col("raw_prediction") - F.col("demand")
-    return (rep.agg(F.count(F.lit(1)).cast("bigint").alias("n"), F.avg(e * e).alias("mse"),
-                    F.avg(F.abs(e)).alias("mae"))
-            .withColumn("rmse", F.sqrt("mse")))
+    return regression_metrics(prediction_report(spark, data_dir), "demand", "raw_prediction")
 
 
 def parse_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:

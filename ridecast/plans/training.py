@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ridecast.operators import encoding as E
 from ridecast.operators import mlp
 from ridecast.operators import training as TR
+from ridecast.operators.profile import regression_metrics
 from ridecast.operators.windows import moving_average
 from ridecast.plans.features import load_inputs, split_features, staged_feature_table
 from ridecast.session import new_work_dir
@@ -107,12 +108,12 @@ def validation_history(spark: SparkSession, data_dir: str) -> DataFrame:
         enc, layout = state["val"]
         predict = mlp.slot_predictor(spark, net.astype("float32"), layout.weather_offset, layout.day_offset,
                                      layout.station_offset)
-        e = predict("p_slot", "d_slot", "s_slot", "n_temp", "n_humidity", "n_wind") - F.col("demand")
-        m = enc.agg(F.avg(e * e).alias("mse"), F.avg(F.abs(e)).alias("mae")).first()
+        scored = enc.withColumn("raw_prediction",
+                                predict("p_slot", "d_slot", "s_slot", "n_temp", "n_humidity", "n_wind"))
+        m = regression_metrics(scored, "demand", "raw_prediction").first()
         losses = [h["loss"] for h in history if h["epoch"] == epoch]
-        mse = m["mse"]
         rows.append((epoch, s.epoch_size * epoch, float(sum(losses) / max(1, len(losses))),
-                     mse, m["mae"], None if mse is None else float(mse) ** 0.5))
+                     m["mse"], m["mae"], m["rmse"]))
 
     vocab = E.fit_vocabulary(train)
     models.save_vocabulary(vocab, root)

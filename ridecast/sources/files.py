@@ -48,6 +48,25 @@ def write_csv_parts(df: DataFrame, path: str, inputs: list[str] = (), sep: str =
     return int(obs.get["n"])
 
 
+def write_marked_csv(df: DataFrame, path: str, measures: list[str], na: str = "NA", error: str = "ERROR",
+                     line_sep: str = "\n", inputs: list[str] = ()) -> int:
+    """Write a headed CSV where each measure cell reads ``na`` when missing and ``error`` when unparseable.
+
+    The two tokens keep a missing reading apart from a broken one, which a
+    plain null would merge. Other columns are written as they are; returns rows written.
+    """
+    from ridecast.functions.numbers import marked_number
+
+    refuse_inside(path, list(inputs))
+    marked = df.withColumns({c: marked_number(c, na, error) for c in measures})
+    obs = Observation("marked_rows_written")
+    (marked.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("overwrite")
+     .option("header", True).option("lineSep", line_sep)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
+    return int(obs.get["n"])
+
+
 def read_positional(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """Headerless delimited files as positional string columns ``_c0 .. _cN``."""
     return (spark.read.option("header", False).option("sep", sep)

@@ -97,11 +97,17 @@ def number_lookup(slots: DataFrame, feature: str, name: str) -> DataFrame:
             .groupBy(f"{name}_value").agg(F.min("slot").alias(name)))
 
 
-def attach_slots(df: DataFrame, slots: DataFrame, period: Column, day: Column, station: Column) -> DataFrame:
+def attach_slots(df: DataFrame, slots: DataFrame, period: Column, day: Column, station: Column,
+                 on_unknown: str = "zeros") -> DataFrame:
     """Add ``p_slot``, ``d_slot`` and ``s_slot`` (within-feature slots, null when unmatched).
 
     Period and weekday match by exact text, the station by numeric value.
+    ``on_unknown`` decides what a value missing from its list does: ``zeros``
+    leaves its slot null (the vector gets no 1 there), ``raise`` fails the job.
+    A null value never raises.
     """
+    if on_unknown not in ("zeros", "raise"):
+        raise ValueError(f"on_unknown must be 'zeros' or 'raise', not {on_unknown!r}")
     out = (df.withColumn("_p", period).withColumn("_d", day)
            .withColumn("_s", station.cast("double")))
     p = text_lookup(slots, PERIOD, "p_slot")
@@ -110,6 +116,11 @@ def attach_slots(df: DataFrame, slots: DataFrame, period: Column, day: Column, s
     out = out.join(p, out["_p"] == p["p_slot_value"], "left").drop("p_slot_value")
     out = out.join(d, out["_d"] == d["d_slot_value"], "left").drop("d_slot_value")
     out = out.join(s, out["_s"] == s["s_slot_value"], "left").drop("s_slot_value")
+    if on_unknown == "raise":
+        for value, slot, name in (("_p", "p_slot", PERIOD), ("_d", "d_slot", DAY), ("_s", "s_slot", STATION)):
+            unknown = F.col(value).isNotNull() & F.col(slot).isNull()
+            message = F.concat(F.lit(f"unknown {name}: "), F.col(value).cast("string"))
+            out = out.withColumn(slot, F.when(unknown, F.raise_error(message).cast("int")).otherwise(F.col(slot)))
     return out.drop("_p", "_d", "_s")
 
 

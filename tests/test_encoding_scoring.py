@@ -138,3 +138,15 @@ def test_a_list_and_model_of_different_widths_are_refused(spark, lists):
     reqs = spark.createDataFrame(REQUESTS[:1], "request_id bigint, body string")
     with pytest.raises(ValueError):
         score_requests(spark, reqs, lists, net)
+
+
+def test_unknown_values_can_be_made_to_fail(spark, lists):
+    slots, _ = E.supplied_lists(spark, lists)
+    rows = spark.createDataFrame([("2AM-4AM", "Mon", 67), ("2AM-4AM", "Mon", None)],
+                                 "period string, weekday string, station_id bigint")
+    ok = E.attach_slots(rows, slots, F.col("period"), F.col("weekday"), F.col("station_id"), on_unknown="raise")
+    assert ok.count() == 2
+    bad = rows.union(spark.createDataFrame([("2AM-4AM", "Mon", 99)], rows.schema))
+    enc = E.attach_slots(bad, slots, F.col("period"), F.col("weekday"), F.col("station_id"), on_unknown="raise")
+    with pytest.raises(Exception, match="unknown station_id: 99"):
+        enc.collect()

@@ -80,6 +80,19 @@ FROM j
 """
 
 
+# Kept trips whose bucket has no valid weather, per start month, against all kept trips of the month.
+TRIPS_WITHOUT_WEATHER_SQL = r"""
+WITH c AS (""" + CONDITION_FEATURES_SQL + r"""), d AS (""" + STATION_DEMAND_SQL + r"""),
+m AS (SELECT strftime(bucket_start, '%Y-%m') AS start_month, count(*) AS station_buckets, sum(trips) AS kept_trips
+      FROM d GROUP BY 1),
+l AS (SELECT strftime(bucket_start, '%Y-%m') AS start_month, count(*) AS station_buckets, sum(trips) AS trips
+      FROM d WHERE bucket_start NOT IN (SELECT bucket_start FROM c) GROUP BY 1)
+SELECT m.start_month, coalesce(l.station_buckets, 0) AS lost_station_buckets, coalesce(l.trips, 0) AS lost_trips,
+       m.kept_trips, coalesce(l.trips, 0) / m.kept_trips AS lost_share
+FROM m LEFT JOIN l USING (start_month)
+"""
+
+
 def load_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Clean weather readings and the raw trip log."""
     readings = W.clean_readings(read_table(spark, data_dir, "weather_readings"))
@@ -126,6 +139,27 @@ def demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def trips_without_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per start month: kept station-bucket rows and trips that the feature table loses for lack of weather.
+
+    The feature table joins weather to demand on the bucket, so a bucket with
+    no valid hourly report drops all its trips. The demand side is already
+    aggregated per station and bucket, and the weather side is one row per
+    bucket, so the anti join compares small tables.
+    """
+    readings, trips = load_inputs(spark, data_dir)
+    demand = D.station_demand(trips).withColumn("start_month", T.month_text("bucket_start"))
+    buckets = D.bucket_means(readings).select("bucket_start")
+    lost = (demand.join(buckets, "bucket_start", "left_anti").groupBy("start_month")
+            .agg(F.count(F.lit(1)).alias("lost_station_buckets"), F.sum("trips").alias("lost_trips")))
+    kept = demand.groupBy("start_month").agg(F.sum("trips").alias("kept_trips"))
+    lost_trips = F.coalesce("lost_trips", F.lit(0)).cast("bigint")
+    return (kept.join(lost, "start_month", "left")
+            .select("start_month", F.coalesce("lost_station_buckets", F.lit(0)).cast("bigint").alias("lost_station_buckets"),
+                    lost_trips.alias("lost_trips"), F.col("kept_trips").cast("bigint").alias("kept_trips"),
+                    (lost_trips / F.col("kept_trips")).alias("lost_share")))
+
+
 def demand_by_weekday_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean station demand for each weekday and two-hour period."""
     f = feature_table(spark, data_dir)

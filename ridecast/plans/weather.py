@@ -84,6 +84,17 @@ FROM m, s
 """
 
 
+# Per report type: reports (distinct date texts), those delivered more than once, and those whose copies differ.
+WEATHER_CORRECTIONS_SQL = r"""
+WITH g AS (SELECT reporttpye, date, count(*) AS copies,
+                  count(DISTINCT {'t': hourlydrybulbtempf, 'h': hourlyrelativehumidity, 'w': hourlywindspeed}) AS versions
+           FROM weather_readings GROUP BY 1, 2)
+SELECT reporttpye, count(*) AS reports, count(*) FILTER (WHERE copies > 1) AS repeated,
+       count(*) FILTER (WHERE versions > 1) AS corrected
+FROM g GROUP BY 1
+"""
+
+
 def parse_weather_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each weather date text with its zoneless reading time (null when it does not parse)."""
     raw = read_table(spark, data_dir, "weather_readings")
@@ -108,6 +119,24 @@ def weather_drop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.weather_drop_counts(read_table(spark, data_dir, "weather_readings"))
 
 
+def weather_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a report arrives again, and how often the later copy changes a measure.
+
+    Reports are keyed by report type and date text. ``repeated`` counts keys
+    delivered more than once; ``corrected`` counts keys whose copies disagree
+    in temperature, humidity or wind text. Both feed the bucket means, so a
+    rising share of corrections is worth watching.
+    """
+    raw = read_table(spark, data_dir, "weather_readings")
+    version = F.struct("hourlydrybulbtempf", "hourlyrelativehumidity", "hourlywindspeed")
+    per_key = (raw.groupBy("reporttpye", "date")
+               .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(version).alias("versions")))
+    return (per_key.groupBy("reporttpye")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("reports"),
+                 F.count_if(F.col("copies") > 1).cast("bigint").alias("repeated"),
+                 F.count_if(F.col("versions") > 1).cast("bigint").alias("corrected")))
+
+
 def weather_bucket_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Period label and date-period key of every parseable hourly report."""
     raw = read_table(spark, data_dir, "weather_readings")

@@ -59,6 +59,8 @@ CASES = [
     (scoring.request_error_summary, scoring.REQUEST_ERROR_SUMMARY_SQL),
     (features.train_test_features, features.TRAIN_TEST_FEATURES_SQL),
     (scoring.assemble_feature_vectors, scoring.ASSEMBLE_FEATURE_VECTORS_SQL),
+    (features.trips_without_weather, features.TRIPS_WITHOUT_WEATHER_SQL),
+    (weather.weather_corrections, weather.WEATHER_CORRECTIONS_SQL),
 ]
 
 

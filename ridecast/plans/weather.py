@@ -53,6 +53,15 @@ WHERE reading_time IS NOT NULL
   AND regexp_full_match(w, '[+-]?[0-9]+(\.[0-9]+)?')
 """
 
+# Hourly FM-15 reports per measure column with an error cell and with a missing cell.
+WEATHER_DROP_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name,
+       count(*) FILTER (WHERE {c} IS NOT NULL AND trim({c}) <> ''
+                        AND NOT regexp_full_match(trim({c}), '[+-]?[0-9]+(\\.[0-9]+)?')) AS error_rows,
+       count(*) FILTER (WHERE {c} IS NULL OR trim({c}) = '') AS missing_rows
+FROM weather_readings WHERE reporttpye = 'FM-15'""" for c in ["hourlydrybulbtempf", "hourlyrelativehumidity",
+                                                              "hourlywindspeed"])
+
 # Period label and date-period key of each parsed FM-15 report.
 WEATHER_BUCKET_KEYS_SQL = r"""
 WITH t AS (

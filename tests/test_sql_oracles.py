@@ -61,6 +61,7 @@ CASES = [
     (scoring.assemble_feature_vectors, scoring.ASSEMBLE_FEATURE_VECTORS_SQL),
     (features.trips_without_weather, features.TRIPS_WITHOUT_WEATHER_SQL),
     (weather.weather_corrections, weather.WEATHER_CORRECTIONS_SQL),
+    (weather.weather_drop_counts, weather.WEATHER_DROP_COUNTS_SQL),
 ]
 
 

@@ -23,6 +23,9 @@ FITTED_NAMES = {"period": PERIOD, "weekday": DAY, "station_id": STATION}
 # Largest list the encoder accepts; a wider input layer is not a model this library trains.
 MAX_LIST_ENTRIES = 1_000_000
 
+# Lists with at most this many entries are broadcast to the lookup joins (a few tens of MB at most).
+MAX_BROADCAST_ENTRIES = 1_000_000
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -47,6 +50,10 @@ class Layout:
     def width(self) -> int:
         return self.periods + self.days + 3 + self.stations
 
+    @property
+    def entries(self) -> int:
+        return self.periods + self.days + self.stations
+
 
 def supplied_slots(lists: DataFrame) -> DataFrame:
     """Supplied lists ``(feature, position, value)`` as ``(feature, value, slot)``.
@@ -98,13 +105,19 @@ def number_lookup(slots: DataFrame, feature: str, name: str) -> DataFrame:
 
 
 def attach_slots(df: DataFrame, slots: DataFrame, period: Column, day: Column, station: Column,
-                 on_unknown: str = "zeros") -> DataFrame:
+                 on_unknown: str = "zeros", entries: int | None = None) -> DataFrame:
     """Add ``p_slot``, ``d_slot`` and ``s_slot`` (within-feature slots, null when unmatched).
 
     Period and weekday match by exact text, the station by numeric value.
     ``on_unknown`` decides what a value missing from its list does: ``zeros``
     leaves its slot null (the vector gets no 1 there), ``raise`` fails the job.
     A null value never raises.
+
+    ``entries`` is the counted size of the lists (a layout's width minus the
+    three measures). When it is known and at most ``MAX_BROADCAST_ENTRIES``,
+    the lookups are broadcast, so a value that most rows share (one busy
+    station) never concentrates rows in one shuffle partition. Otherwise the
+    optimizer picks the join from its own size estimates.
     """
     if on_unknown not in ("zeros", "raise"):
         raise ValueError(f"on_unknown must be 'zeros' or 'raise', not {on_unknown!r}")
@@ -113,6 +126,8 @@ def attach_slots(df: DataFrame, slots: DataFrame, period: Column, day: Column, s
     p = text_lookup(slots, PERIOD, "p_slot")
     d = text_lookup(slots, DAY, "d_slot")
     s = number_lookup(slots, STATION, "s_slot")
+    if entries is not None and entries <= MAX_BROADCAST_ENTRIES:
+        p, d, s = F.broadcast(p), F.broadcast(d), F.broadcast(s)
     out = out.join(p, out["_p"] == p["p_slot_value"], "left").drop("p_slot_value")
     out = out.join(d, out["_d"] == d["d_slot_value"], "left").drop("d_slot_value")
     out = out.join(s, out["_s"] == s["s_slot_value"], "left").drop("s_slot_value")

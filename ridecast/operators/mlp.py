@@ -19,8 +19,8 @@ from pyspark.sql import types as T
 
 from ridecast.session import ship_package
 
-# Largest weight table accepted for prediction (rows of the model table).
-MAX_WEIGHTS = 50_000_000
+# Largest weight table read to the driver and broadcast (rows of the model table, about 20 MB as float32).
+MAX_WEIGHTS = 5_000_000
 
 WEIGHT_SCHEMA = "layer int, out_unit int, in_unit int, weight float"
 

@@ -50,10 +50,13 @@ def parse_requests(df: DataFrame, body: str = "body") -> DataFrame:
     return out.withColumn("error", error).drop("_keys_ok", "_missing", "_j")
 
 
-def encode_requests(parsed: DataFrame, slots: DataFrame) -> DataFrame:
-    """Attach list slots to parsed requests; a failed lookup becomes ``unknown_value``."""
+def encode_requests(parsed: DataFrame, slots: DataFrame, entries: int | None = None) -> DataFrame:
+    """Attach list slots to parsed requests; a failed lookup becomes ``unknown_value``.
+
+    ``entries`` is the counted list size, which lets the lookups be broadcast.
+    """
     station_num = E.station_number(F.col("station_id"))
-    enc = E.attach_slots(parsed, slots, F.col("time_bucket"), F.col("day"), station_num)
+    enc = E.attach_slots(parsed, slots, F.col("time_bucket"), F.col("day"), station_num, entries=entries)
     unknown = F.col("p_slot").isNull() | F.col("d_slot").isNull() | F.col("s_slot").isNull()
     return enc.withColumn("error", F.coalesce(F.col("error"), F.when(unknown, F.lit(UNKNOWN_VALUE))))
 

@@ -85,7 +85,8 @@ def encode_with_vocabulary(features: DataFrame, vocab: DataFrame) -> tuple[DataF
     """Feature rows with their within-feature slots ``p_slot``, ``d_slot``, ``s_slot`` in the fitted lists."""
     slots = E.fitted_slots(vocab)
     layout = E.layout_of(slots)
-    enc = E.attach_slots(features, slots, F.col("period"), F.col("weekday"), F.col("station_id"))
+    enc = E.attach_slots(features, slots, F.col("period"), F.col("weekday"), F.col("station_id"),
+                         entries=layout.entries)
     return enc, layout
 
 

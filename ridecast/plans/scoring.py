@@ -183,7 +183,8 @@ def encoded_features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, E.L
     """Feature rows with their supplied-list slots attached."""
     slots, layout = _lists(spark, data_dir)
     f = feature_table(spark, data_dir)
-    return E.attach_slots(f, slots, F.col("period"), F.col("weekday"), F.col("station_id")), layout
+    return E.attach_slots(f, slots, F.col("period"), F.col("weekday"), F.col("station_id"),
+                          entries=layout.entries), layout
 
 
 def assemble_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,7 +222,7 @@ def parse_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model input vectors of the valid, fully matched requests."""
     slots, layout = _lists(spark, data_dir)
-    enc = R.encode_requests(R.parse_requests(read_table(spark, data_dir, "score_requests")), slots)
+    enc = R.encode_requests(R.parse_requests(read_table(spark, data_dir, "score_requests")), slots, layout.entries)
     vec = E.dense_vector(layout, F.col("p_slot"), F.col("d_slot"), F.col("s_slot"),
                          F.col("dry_bulb_temp"), F.col("relative_humidity"), F.col("hourly_wind_speed"))
     return enc.where(F.col("error").isNull()).select("request_id", "received_at", vec.alias("features"))
@@ -232,7 +233,7 @@ def score_requests(spark: SparkSession, requests: DataFrame, lists: DataFrame, n
     slots, layout = E.supplied_lists(spark, lists)
     if net.input_width != layout.width:
         raise ValueError(f"model input width {net.input_width} does not match list width {layout.width}")
-    enc = R.encode_requests(R.parse_requests(requests), slots)
+    enc = R.encode_requests(R.parse_requests(requests), slots, layout.entries)
     predict = mlp.slot_predictor(spark, net, layout.weather_offset, layout.day_offset, layout.station_offset)
     raw = predict("p_slot", "d_slot", "s_slot", "dry_bulb_temp", "relative_humidity", "hourly_wind_speed")
     return R.respond(enc, raw)

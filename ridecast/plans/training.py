@@ -35,7 +35,8 @@ def compact_rows(vectors: DataFrame) -> DataFrame:
 def _encode(features: DataFrame, vocab: DataFrame) -> tuple[DataFrame, E.Layout]:
     slots = E.fitted_slots(vocab)
     layout = E.layout_of(slots)
-    enc = E.attach_slots(features, slots, F.col("period"), F.col("weekday"), F.col("station_id"))
+    enc = E.attach_slots(features, slots, F.col("period"), F.col("weekday"), F.col("station_id"),
+                         entries=layout.entries)
     return enc, layout
 
 

@@ -54,3 +54,15 @@ def test_relational_jobs_stay_in_the_jvm_and_partitioned(spark, small_dir, job):
 def test_window_specs_are_found(spark, small_dir):
     specs = window_partition_specs(plan_text(reports.running_station_demand(spark, small_dir)))
     assert len(specs) == 1 and "start_station_id" in specs[0]
+
+
+def test_request_lookups_are_broadcast_by_their_counted_size(spark, small_dir):
+    from ridecast.plans import scoring
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(scoring.score_request_batch(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert text.count("BroadcastHashJoin") >= 3
+    assert "SortMergeJoin" not in text

@@ -106,6 +106,22 @@ def transform_table(df: DataFrame, fn, by: list[str] | None = None, schema=None)
     return df.groupBy(*by).applyInPandas(fn, schema=schema)
 
 
+# Largest row count of a join side that is broadcast after counting it.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when a count shows at most ``max_rows`` rows; otherwise ``df`` as it is.
+
+    Meant for dimension-like sides (a station list) joined to a large, possibly
+    skewed fact table: broadcasting them means no shuffle by a hot key. A
+    larger side is left to the optimizer, whose adaptive skew handling splits
+    hot partitions of a shuffle join.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
 def join_prefixed(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                   prefix: str = "r_", how: str = "inner") -> DataFrame:
     """Equi-join where every right column is renamed with ``prefix`` so both keys survive.

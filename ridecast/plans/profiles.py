@@ -9,6 +9,7 @@ from ridecast.functions import numbers as N
 from ridecast.operators import profile as P
 from ridecast.operators import weather as W
 from ridecast.operators.demand import LOG_DURATION_LIMIT
+from ridecast.operators.relational import broadcast_if_small
 from ridecast.plans.features import DEMAND_FEATURES_SQL, feature_table
 from ridecast.plans.weather import CLEAN_WEATHER_READINGS_SQL
 from ridecast.session import read_table
@@ -207,11 +208,12 @@ def trip_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid, missing and error counts for every trip column.
 
     Station ids are checked against the distinct ids of the station list with
-    two left joins (the list is small and is broadcast once its size is known).
+    two left joins; the list is broadcast when its counted size allows, so the
+    trip side is never shuffled by a busy station.
     """
     trips = _trips(spark, data_dir)
-    known = read_table(spark, data_dir, "stations").select("station_id").where(
-        F.col("station_id").isNotNull()).distinct()
+    known = broadcast_if_small(read_table(spark, data_dir, "stations").select("station_id").where(
+        F.col("station_id").isNotNull()).distinct())
     t = (trips.join(known.select(F.col("station_id").alias("_s"), F.lit(True).alias("_start_known")),
                     F.col("start_station_id") == F.col("_s"), "left").drop("_s")
          .join(known.select(F.col("station_id").alias("_e"), F.lit(True).alias("_end_known")),

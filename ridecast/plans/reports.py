@@ -13,6 +13,7 @@ from ridecast.functions import timebuckets as T
 from ridecast.operators import demand as D
 from ridecast.operators import profile as P
 from ridecast.operators import windows as Wn
+from ridecast.operators.relational import broadcast_if_small
 from ridecast.plans.trips import STATION_DEMAND_SQL
 from ridecast.session import new_work_dir, read_table
 from ridecast.sources.files import write_parquet
@@ -144,15 +145,16 @@ def sample_trip_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _known_station_ids(spark, data_dir) -> DataFrame:
-    return (read_table(spark, data_dir, "stations").select("station_id")
-            .where(F.col("station_id").isNotNull()).distinct())
+    """Distinct listed station ids, broadcast when their counted size allows."""
+    return broadcast_if_small(read_table(spark, data_dir, "stations").select("station_id")
+                              .where(F.col("station_id").isNotNull()).distinct())
 
 
 def unknown_station_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips whose start station is missing or unlisted, grouped by the raw id.
 
     An anti join keeps null ids (they match nothing); the station list side
-    is deduplicated first and broadcast once its runtime size is known small.
+    is deduplicated first and broadcast when its counted size allows.
     """
     trips = _trips(spark, data_dir)
     unknown = trips.join(_known_station_ids(spark, data_dir),

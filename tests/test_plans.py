@@ -66,3 +66,22 @@ def test_request_lookups_are_broadcast_by_their_counted_size(spark, small_dir):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert text.count("BroadcastHashJoin") >= 3
     assert "SortMergeJoin" not in text
+
+
+@pytest.mark.parametrize("job", [reports.unknown_station_trips, profiles.trip_quality_profile],
+                         ids=lambda f: f.__name__)
+def test_station_list_is_broadcast_by_its_counted_size(spark, small_dir, job):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan_text(job(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
+def test_broadcast_only_below_the_limit(spark):
+    from ridecast.operators.relational import broadcast_if_small
+
+    small = spark.range(10)
+    assert "broadcast" in str(broadcast_if_small(small, 10)._jdf.queryExecution().logical()).lower()
+    assert broadcast_if_small(small, 9) is small

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -24,13 +26,45 @@ def moving_average(df: DataFrame, col: str, order: list[str], by: list[str], n:
     return out.where(F.col("_pos") >= n).drop("_pos")
 
 
-def first_n(df: DataFrame, n: int, order: list[Column], rank: str = "rank") -> DataFrame:
+# Inputs with at most this many rows per wanted row go straight to a bounded top-k.
+_PREFILTER_RATIO = 4
+
+# Largest number of rows a sorted limit may merge in its final task (partitions x n).
+MAX_MERGE_ROWS = 20_000_000
+
+
+def _merge_rows(df: DataFrame, n: int) -> int:
+    """Rows a sorted limit of ``n`` would merge in one task: n from every input partition."""
+    return df.rdd.getNumPartitions() * n
+
+
+def first_n(df: DataFrame, n: int, order: list[Column], rank: str = "rank",
+            lead: str | None = None, max_merge_rows: int = MAX_MERGE_ROWS) -> DataFrame:
     """The first ``n`` rows in ``order`` with their 1-based rank.
 
-    The top ``n`` are taken per partition and merged (a bounded top-k), and
-    only those ``n`` rows are ranked.
+    A plain sorted limit keeps ``n`` rows per partition and merges them all in
+    one task, which grows with the partition count. When ``lead`` names the
+    leading ascending sort column (nulls first) and that merge would exceed
+    ``max_merge_rows``, rows are first cut to those whose ``lead`` is at most
+    an approximate quantile just past rank ``2n``.
+    The cut is checked by counting and widened until it holds at least ``n``
+    rows, so the result is exact; only those few candidates are then sorted
+    and ranked.
     """
-    top = df.orderBy(*order).limit(n)
+    candidates = df
+    if lead is not None and _merge_rows(df, n) > max_merge_rows:
+        total = df.count()
+        if total > _PREFILTER_RATIO * n:
+            key = F.col(lead)
+            p = min(1.0, (2 * n + 1000) / total)
+            while p < 1.0:
+                cut = df.agg(F.percentile_approx(key, p, 10000).alias("t")).first()["t"]
+                trial = df.where(key.isNull() | (key <= F.lit(cut)))
+                if cut is not None and trial.count() >= n:
+                    candidates = trial
+                    break
+                p = min(1.0, p * 4)
+    top = candidates.orderBy(*order).limit(n)
     return top.withColumn(rank, F.row_number().over(Window.orderBy(*order)).cast("bigint"))
 
 
@@ -60,9 +94,28 @@ def sample_fraction(df: DataFrame, p: float, seed: int, key: list[Column] | None
     return df.where(seeded_uniform(seed, key) < F.lit(p))
 
 
-def sample_n(df: DataFrame, n: int, seed: int, key: list[Column] | None = None) -> DataFrame:
-    """``min(n, N)`` rows drawn without replacement, the same rows for the same seed."""
+def sample_n(df: DataFrame, n: int, seed: int, key: list[Column] | None = None,
+             max_merge_rows: int = MAX_MERGE_ROWS) -> DataFrame:
+    """``min(n, N)`` rows drawn without replacement, the same rows for the same seed.
+
+    The draw keeps the ``n`` rows with the smallest seeded uniform numbers.
+    When a sorted limit would merge more than ``max_merge_rows`` rows in one
+    task, rows are first cut to those whose number lies below a threshold that
+    should keep about ``n + 6 sqrt(n)`` of them; a count confirms at least
+    ``n`` survive (else the threshold is raised), so the final bounded top-k
+    only sees those candidates and the result equals a full sort's.
+    """
     key = key if key is not None else row_identity()
     u = seeded_uniform(seed, key)
-    return df.withColumn("_u", u).withColumn("_k1", key[0]).withColumn("_k2", key[1]) \
-        .orderBy("_u", "_k1", "_k2").limit(n).drop("_u", "_k1", "_k2")
+    drawn = df.withColumn("_u", u).withColumn("_k1", key[0]).withColumn("_k2", key[1])
+    candidates = drawn
+    total = drawn.count() if _merge_rows(drawn, n) > max_merge_rows else 0
+    if total > _PREFILTER_RATIO * n:
+        q = min(1.0, (n + 6 * math.sqrt(n) + 100) / total)
+        while q < 1.0:
+            trial = drawn.where(F.col("_u") < F.lit(q))
+            if trial.count() >= n:
+                candidates = trial
+                break
+            q = min(1.0, q * 2)
+    return candidates.orderBy("_u", "_k1", "_k2").limit(n).drop("_u", "_k1", "_k2")

@@ -127,7 +127,7 @@ def first_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     order = [F.asc("starttime"), F.asc("bikeid"), F.asc_nulls_first("start_station_id"),
              F.asc("tripduration"), F.asc("source_file"), F.asc_nulls_first("end_station_id")]
     cols = ["starttime", "bikeid", "start_station_id", "tripduration", "source_file", "end_station_id"]
-    top = Wn.first_n(_trips(spark, data_dir).select(*cols), 10000, order)
+    top = Wn.first_n(_trips(spark, data_dir).select(*cols), 10000, order, lead="starttime")
     return top.select("rank", *cols)
 
 

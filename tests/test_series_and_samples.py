@@ -42,3 +42,22 @@ def test_weather_sample_takes_each_row_at_most_as_often_as_it_occurs(spark, odd_
     got = Counter(tuple(r) for r in reports.sample_weather_rows(spark, odd_dir).collect())
     assert sum(got.values()) == min(10000, sum(raw.values()))
     assert all(raw[k] >= n for k, n in got.items())
+
+
+def test_prefiltered_first_rows_equal_a_full_sort(spark):
+    rows = [(i % 97, i) for i in range(5000)] + [(None, -1), (None, -2)]
+    df = spark.createDataFrame(rows, "a int, b int").repartition(7)
+    order = [F.asc_nulls_first("a"), F.asc("b")]
+    got = [(r["rank"], r["a"], r["b"]) for r in Wn.first_n(df, 60, order, lead="a", max_merge_rows=0).collect()]
+    want = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1]))[:60]
+    assert got == [(i + 1, a, b) for i, (a, b) in enumerate(want)]
+
+
+def test_prefiltered_sample_equals_a_full_sort(spark, small_dir):
+    df = spark.read.parquet(f"{small_dir}/trip_log.parquet")
+    key = Wn.row_identity()
+    got = Counter(tuple(r) for r in Wn.sample_n(df, 50, 3, key, max_merge_rows=0).collect())
+    u = Wn.seeded_uniform(3, key)
+    full = (df.withColumn("_u", u).withColumn("_k1", key[0]).withColumn("_k2", key[1])
+            .orderBy("_u", "_k1", "_k2").limit(50).drop("_u", "_k1", "_k2"))
+    assert got == Counter(tuple(r) for r in full.collect())

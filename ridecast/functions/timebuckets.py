@@ -51,9 +51,20 @@ def parse_reading_time(text) -> Column:
 
 
 def parse_datetime(text, formats: list[str]) -> Column:
-    """Parse text with the first matching of several datetime patterns (zoneless)."""
+    """Parse text with the first matching of several zoneless datetime patterns.
+
+    Each pattern is tried with an explicit ``+0000`` offset, so the text is
+    read as a UTC instant, and the instant's microseconds are added to a
+    zoneless epoch. No step consults the session time zone, so a wall time
+    in a daylight-saving gap or overlap of that zone keeps its value. The
+    patterns themselves must not contain a zone.
+    """
     t = _col(text)
-    tries = [F.try_to_timestamp(t, F.lit(fmt)).cast("timestamp_ntz") for fmt in formats]
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    tries = []
+    for fmt in formats:
+        instant = F.try_to_timestamp(F.concat(t, F.lit(" +0000")), F.lit(fmt + " Z"))
+        tries.append(F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch))
     return F.coalesce(*tries)
 
 

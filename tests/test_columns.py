@@ -113,3 +113,14 @@ def test_json_numbers(spark):
 def test_month_text(spark):
     assert one(spark, T.month_text("v"), dt.datetime(2022, 3, 31, 23, 59), "v timestamp_ntz") == "2022-03"
     assert one(spark, F.lit(None).cast("string"), None) is None
+
+
+def test_pattern_parsing_keeps_wall_times_in_any_session_zone(spark):
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2015-03-08 02:54:00",), ("2015-11-01 01:30:5",), ("bad",), (None,)], "v string")
+        got = [r["t"] for r in df.select(
+            T.parse_datetime("v", ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd HH:mm:s"]).alias("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [dt.datetime(2015, 3, 8, 2, 54), dt.datetime(2015, 11, 1, 1, 30, 5), None, None]

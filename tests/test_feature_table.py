@@ -112,3 +112,36 @@ def test_feature_table_does_not_depend_on_partitioning(spark, small_dir, partiti
     scaled = table.agg(*[F.min(c).alias(c + "_lo") for c in ("n_temp", "n_humidity", "n_wind")],
                        *[F.max(c).alias(c + "_hi") for c in ("n_temp", "n_humidity", "n_wind")]).first()
     assert all(0.0 <= v <= 1.0 for v in scaled)
+
+
+def test_worked_example_from_raw_csv(spark, scratch):
+    import os
+
+    from ridecast.operators.relational import rename_columns, set_types
+    from ridecast.sources.files import read_delimited
+
+    weather_csv = "DATE,REPORTTPYE,HOURLYDRYBULBTEMPF,HOURLYRelativeHumidity,HOURLYWindSpeed\n" + "".join(
+        ",".join(r) + "\n" for r in WEATHER)
+    trips_csv = "tripduration,starttime,start station id\n" + "".join(
+        f"{int(d)},{t:%Y-%m-%d %H:%M:%S},{s}\n" for d, t, s in TRIPS)
+    os.makedirs(os.path.join(scratch, "weather"))
+    os.makedirs(os.path.join(scratch, "trips"))
+    with open(os.path.join(scratch, "weather", "weather.csv"), "w") as fh:
+        fh.write(weather_csv)
+    with open(os.path.join(scratch, "trips", "trips.csv"), "w") as fh:
+        fh.write(trips_csv)
+
+    raw_weather = read_delimited(spark, os.path.join(scratch, "weather"))
+    weather = raw_weather.select(*[F.col(c).alias(c.lower()) for c in raw_weather.columns])
+    raw_trips = rename_columns(read_delimited(spark, os.path.join(scratch, "trips")),
+                               {"start station id": "start_station_id"})
+    trips = set_types(raw_trips, {"tripduration": "number", "starttime": "datetime", "start_station_id": "number"},
+                      {"starttime": ["yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd HH:mm:s"]})
+    trips = (trips.withColumn("start_station_id", F.col("start_station_id").cast("bigint"))
+             .withColumn("starttime", F.col("starttime").cast("timestamp_ntz")))
+    table, _ = D.demand_features(W.clean_readings(weather), trips)
+    assert rows(table) == sorted([
+        ("12AM-2AM", "Sun", 0.25, 0.6, 0.75, 67, 2),
+        ("2AM-4AM", "Sun", 0.5, 0.2, 0.1, 36, 1),
+        ("10PM-12AM", "Sun", 0.0, 1.0, 1.0, 67, 1),
+    ])

@@ -115,3 +115,10 @@ def test_local_sgd_with_averaging_lowers_the_loss(spark):
     _, history = TR.local_sgd(spark, df, "features", "label", 3, 1, s)
     assert history[-1]["loss"] < 0.5 * history[0]["loss"]
     assert history[-1]["steps"] <= s.max_steps
+
+
+def test_rate_schedule_steps_down_by_epoch():
+    s = TR.SgdSettings(rate=0.01, rate_schedule=[0.01, 0.001, 0.0001])
+    assert [s.rate_at(e) for e in (0, 1, 2, 5)] == [0.01, 0.001, 0.0001, 0.0001]
+    assert TR.SgdSettings(rate=0.05).rate_at(7) == 0.05
+    assert TR.SgdSettings().steps == 50

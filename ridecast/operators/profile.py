@@ -53,9 +53,7 @@ def quality_profile(df: DataFrame, rules: dict[str, tuple[Column, Column]]) -> D
 def numeric_profile(df: DataFrame, cols: list[str]) -> DataFrame:
     """Count, min, exact linear-interpolated quartiles, max, mean and sample deviation per column.
 
-    Moments come from one wide aggregate. Quartiles come from Spark's exact
-    ``percentile`` weighted by pre-aggregated (column, value) counts, so a
-    column's task holds its distinct values rather than its rows.
+    Moments come from one wide aggregate; quartiles from :func:`exact_quantiles`.
     """
     spark = df.sparkSession
     moments = df.agg(*[e for c in cols for e in (
@@ -70,10 +68,7 @@ def numeric_profile(df: DataFrame, cols: list[str]) -> DataFrame:
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols
     ])).alias("x")).select("x.*").where(F.col("v").isNotNull())
-    counts = long.groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("w"))
-    quart = (counts.groupBy("column_name")
-             .agg(F.percentile(F.col("v"), F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)),
-                               F.col("w")).alias("q")))
+    quart = exact_quantiles(long, [0.25, 0.5, 0.75])
     names = spark.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, _o int")
     out = (names.join(mom, "column_name", "left").join(quart, "column_name", "left")
            .select("column_name", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
@@ -83,6 +78,120 @@ def numeric_profile(df: DataFrame, cols: list[str]) -> DataFrame:
     return out
 
 
+def _order_statistics(n: int, ps: list[float]) -> list[tuple[int, int, float]]:
+    """For each p: the 1-based ranks around position 1 + p(n - 1) and the fraction between them."""
+    out = []
+    for p in ps:
+        pos = 1 + p * (n - 1)
+        k = int(math.floor(pos))
+        frac = pos - k
+        out.append((k, min(k + 1, n), frac))
+    return out
+
+
+def exact_quantiles(long: DataFrame, ps: list[float], accuracy: int = 10_000, max_values: int = 50_000,
+                    max_rounds: int = 8) -> DataFrame:
+    """Exact linear-interpolated quantiles of ``v`` per ``column_name`` in a long table of non-null values.
+
+    Returns ``(column_name, q array<double>)``, one value per p: the p-quantile of
+    sorted x1..xn sits at position 1 + p(n - 1), between two order statistics.
+
+    Each wanted order statistic is first bracketed: approximate quantiles of
+    the rows inside the current bracket propose a narrower one, and exact
+    counts below and up to its bounds confirm that it still holds the wanted
+    rank (a failed proposal is widened and tried again). Once a bracket holds
+    at most ``max_values`` distinct values (or only one), the (value, count)
+    pairs inside it are collected and the order statistic is read off. Every
+    pass is a distributed aggregate; the driver never holds more than the
+    values of those narrow brackets.
+    """
+    spark = long.sparkSession
+    stats = {r["column_name"]: (int(r["n"]), int(r["d"])) for r in long.groupBy("column_name").agg(
+        F.count(F.lit(1)).alias("n"), F.approx_count_distinct("v", 0.05).alias("d")).collect()}
+    # bracket per (column, rank): [lo, hi, rows below lo, rows inside, distinct inside (estimate)]
+    brackets: dict[tuple[str, int], list] = {}
+    for c, (n, d) in stats.items():
+        for k, k1, _ in _order_statistics(n, ps):
+            for r in {k, k1}:
+                brackets[(c, r)] = [None, None, 0, n, d]
+    widen = {t: 1.0 for t in brackets}
+
+    def inside(c: str, lo, hi) -> Column:
+        cond = F.col("column_name") == F.lit(c)
+        if lo is not None:
+            cond = cond & (F.col("v") >= F.lit(lo))
+        if hi is not None:
+            cond = cond & (F.col("v") <= F.lit(hi))
+        return cond
+
+    for _ in range(max_rounds):
+        open_ = [t for t, b in brackets.items()
+                 if b[4] > max_values and not (b[0] is not None and b[0] == b[1])]
+        if not open_:
+            break
+        proposals = []
+        for i, (c, r) in enumerate(open_):
+            lo, hi, below, rows, _ = brackets[(c, r)]
+            rel = (r - below) / rows
+            eps = 3.0 * widen[(c, r)] / accuracy
+            probs = F.array(F.lit(max(0.0, rel - eps)), F.lit(min(1.0, rel + eps)))
+            proposals.append(F.percentile_approx(F.when(inside(c, lo, hi), F.col("v")), probs, accuracy)
+                             .alias(f"b{i}"))
+        bounds = long.agg(*proposals).first()
+        checks = []
+        for i, (c, _) in enumerate(open_):
+            lo2, hi2 = bounds[f"b{i}"]
+            is_c = F.col("column_name") == F.lit(c)
+            checks += [F.count_if(is_c & (F.col("v") < F.lit(lo2))).alias(f"lt{i}"),
+                       F.count_if(is_c & (F.col("v") <= F.lit(hi2))).alias(f"le{i}"),
+                       F.approx_count_distinct(F.when(inside(c, lo2, hi2), F.col("v")), 0.05).alias(f"d{i}")]
+        counts = long.agg(*checks).first()
+        for i, t in enumerate(open_):
+            lo2, hi2 = bounds[f"b{i}"]
+            lt, le = counts[f"lt{i}"], counts[f"le{i}"]
+            if lt < t[1] <= le:
+                brackets[t] = [lo2, hi2, lt, le - lt, counts[f"d{i}"]]
+            else:
+                widen[t] *= 4.0
+
+    values: dict[tuple[str, int], float] = {}
+    pending = []
+    for t, (lo, hi, below, _, _) in brackets.items():
+        if lo is not None and lo == hi:
+            values[t] = float(lo)
+        else:
+            pending.append(t)
+    if pending:
+        cond = F.lit(False)
+        for c, r in pending:
+            lo, hi = brackets[(c, r)][:2]
+            cond = cond | inside(c, lo, hi)
+        pairs: dict[str, list] = {}
+        for row in long.where(cond).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("w")).collect():
+            pairs.setdefault(row["column_name"], []).append((row["v"], row["w"]))
+        for c in pairs:
+            pairs[c].sort()
+        for c, r in pending:
+            lo, hi, below = brackets[(c, r)][:3]
+            seen = below
+            for v, w in pairs.get(c, []):
+                if (lo is not None and v < lo) or (hi is not None and v > hi):
+                    continue
+                seen += w
+                if seen >= r:
+                    values[(c, r)] = float(v)
+                    break
+
+    rows = []
+    for c, (n, _) in stats.items():
+        qs = []
+        for k, k1, frac in _order_statistics(n, ps):
+            lo_v, hi_v = values[(c, k)], values[(c, k1)]
+            qs.append(lo_v if frac == 0 else lo_v + frac * (hi_v - lo_v))
+        rows.append((c, qs))
+    return spark.createDataFrame(rows, "column_name string, q array<double>")
+
+
 def approx_quantiles(df: DataFrame, col: str, ps: list[float], accuracy: int = 10000) -> DataFrame:
     """Approximate quantiles (rank error about n / accuracy), one row per p; values are actual data."""
     one = df.agg(F.percentile_approx(F.col(col).cast("double"), [float(p) for p in ps], accuracy).alias("q"))

@@ -225,6 +225,8 @@ def top_values(df: DataFrame, cols: list[str], k: int = 6, numeric: set[str] = f
 
     Ties go to the smaller value (numeric order for columns in ``numeric``,
     code-point order otherwise), null last. Values are returned as text.
+    Counts are combined map-side, and the rank filter lets the optimizer keep
+    only ``k`` rows per column in every task before the ranking shuffle.
     """
     long = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"),

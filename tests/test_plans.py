@@ -85,3 +85,9 @@ def test_broadcast_only_below_the_limit(spark):
     small = spark.range(10)
     assert "broadcast" in str(broadcast_if_small(small, 10)._jdf.queryExecution().logical()).lower()
     assert broadcast_if_small(small, 9) is small
+
+
+def test_top_values_limit_each_task_before_the_shuffle(spark, small_dir):
+    text = plan_text(profiles.top_start_stations(spark, small_dir))
+    limits = [line for line in text.splitlines() if "WindowGroupLimit" in line and "(" in line]
+    assert len(limits) >= 2

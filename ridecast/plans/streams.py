@@ -8,6 +8,9 @@ from ridecast.operators import mlp
 from ridecast.session import new_work_dir, read_table
 from ridecast.streaming.scoring import run_until_caught_up
 
+# Request files per micro-batch: a large backlog is scored in several bounded batches.
+MAX_FILES_PER_TRIGGER = 1000
+
 
 def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the request files as a stream; each request is kept beside its response.
@@ -19,4 +22,4 @@ def score_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     net = mlp.load_network(read_table(spark, data_dir, "model_weights"))
     root = new_work_dir(spark, "request_stream")
     return run_until_caught_up(spark, data_dir, lists, net, f"{root}/sink", f"{root}/checkpoint",
-                               file_pattern="score_requests.parquet")
+                               max_files_per_trigger=MAX_FILES_PER_TRIGGER, file_pattern="score_requests.parquet")

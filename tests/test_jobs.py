@@ -182,3 +182,15 @@ def test_running_demand_ends_at_each_stations_total(spark, small_dir):
     run = reports.running_station_demand(spark, small_dir)
     last = run.groupBy("start_station_id").agg(F.max("cumulative_trips").alias("c"), F.sum("trips").alias("t"))
     assert last.where("c <> t").count() == 0
+
+
+def test_request_stream_equals_batch_scoring(spark, odd_dir):
+    from ridecast.plans import streams
+    from ridecast.streaming.scoring import STREAM_COLUMNS
+
+    streamed = streams.score_request_stream(spark, odd_dir).select(*STREAM_COLUMNS)
+    lists = table(spark, odd_dir, "category_lists")
+    net = mlp.load_network(table(spark, odd_dir, "model_weights"))
+    batch = scoring.score_requests(spark, table(spark, odd_dir, "score_requests"), lists, net).select(*STREAM_COLUMNS)
+    key = lambda r: repr(tuple(r))
+    assert sorted(map(tuple, streamed.collect()), key=key) == sorted(map(tuple, batch.collect()), key=key)

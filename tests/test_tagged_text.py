@@ -37,6 +37,7 @@ def test_bad_lines_are_set_aside_with_a_reason(spark):
         ("part-00000", "|label 1 |features 1 ERROR 0.5 "),
         ("part-00000", "|label 1  |features 1 0 0.5"),
         ("part-00000", "|label 1 2 |features 1 0 0.5"),
+        ("part-00000", "|label 1 |labels 2 |features 1 0 0.5 "),
         ("part-00001", ""),
         ("part-00001", "   "),
         ("_SUCCESS", "|label 1 |features 1 0 0.5 "),
@@ -44,7 +45,8 @@ def test_bad_lines_are_set_aside_with_a_reason(spark):
     df = spark.createDataFrame(lines, "file_name string, line string")
     parsed = TG.parse_tagged(TG.readable_lines(df), feature_width=3)
     got = [r["reason"] for r in parsed.collect()]
-    assert got == [None, None, TG.BAD_NAME, TG.FEATURE_WIDTH, TG.BAD_TOKEN, TG.MALFORMED, TG.LABEL_WIDTH]
+    assert got == [None, None, TG.BAD_NAME, TG.FEATURE_WIDTH, TG.BAD_TOKEN, TG.MALFORMED, TG.LABEL_WIDTH,
+                   TG.BAD_NAME]
 
 
 def test_one_hot_lines_equal_lines_of_the_full_vector(spark):

@@ -55,15 +55,22 @@ def station_demand(trips: DataFrame, hours: int = 2, limit: float = LOG_DURATION
             .agg(F.count(F.lit(1)).alias("trips")))
 
 
-def join_conditions_demand(conditions: DataFrame, demand: DataFrame) -> DataFrame:
-    """Inner join of scaled bucket weather to station demand, right columns prefixed ``r_``."""
-    left = conditions.select("bucket_start", "n_temp", "n_humidity", "n_wind")
+def join_conditions_demand(conditions: DataFrame, demand: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Inner join of scaled bucket weather to station demand, right columns prefixed ``r_``.
+
+    ``extra`` names further columns of the weather side to keep.
+    """
+    left = conditions.select("bucket_start", "n_temp", "n_humidity", "n_wind", *extra)
     return join_prefixed(left, demand, "bucket_start", "bucket_start", prefix="r_")
 
 
-def label_features(joined: DataFrame, hours: int = 2) -> DataFrame:
-    """The feature table from a weather-demand join: labels, scaled measures, station, demand."""
+def label_features(joined: DataFrame, hours: int = 2, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The feature table from a weather-demand join: labels, scaled measures, station, demand.
+
+    ``extra`` names columns of the join kept in front of the feature columns.
+    """
     return joined.select(
+        *extra,
         period_label("bucket_start", hours).alias("period"),
         weekday_label("bucket_start").alias("weekday"),
         "n_temp", "n_humidity", "n_wind",

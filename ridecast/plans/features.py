@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ridecast.functions import timebuckets as T
 from ridecast.operators import demand as D
 from ridecast.operators import weather as W
-from ridecast.operators.scaling import stats_frame
+from ridecast.operators.scaling import apply_minmax, fit_minmax, stats_frame
 from ridecast.session import new_work_dir, read_table
 from ridecast.sources.files import write_parquet
 from ridecast.plans.weather import CLEAN_WEATHER_READINGS_SQL, CONDITION_FEATURES_SQL
@@ -174,25 +174,23 @@ def split_features(readings: DataFrame, trips: DataFrame, test_month: str | None
                    hours: int = 2) -> tuple[DataFrame, dict, str]:
     """Feature tables of a training and a test period, stacked with a ``split`` column.
 
-    Trips starting in ``test_month`` (``yyyy-MM``; default the latest month with
-    trips) are the test input, all others the training input. Scaling statistics
-    come from training buckets only and are applied to both splits; weather
-    buckets join only the trips of their own split.
+    Trips starting in ``test_month`` (``yyyy-MM``; default the latest month of
+    any trip) are the test input, all others the training input. Scaling
+    statistics come from training buckets only and are applied to both splits.
+    A bucket lies in one calendar month, so its weather and its trips always
+    fall in the same split: the trips are aggregated and joined once, and each
+    row takes the split of its bucket's month.
     """
     month = T.month_text
     if test_month is None:
         test_month = trips.agg(F.max(month("starttime")).alias("m")).first()["m"]
-    r = readings.withColumn("_m", month("reading_time"))
-    t = trips.withColumn("_m", month("starttime"))
-    is_test_r = F.col("_m") == F.lit(test_month)
-    _, stats = D.condition_features(r.where(~is_test_r), None, hours)
-    parts = []
-    for name, rcond, tcond in (("train", ~is_test_r, F.col("_m") != F.lit(test_month)),
-                               ("test", is_test_r, F.col("_m") == F.lit(test_month))):
-        cond, _ = D.condition_features(r.where(rcond), stats, hours)
-        joined = D.join_conditions_demand(cond, D.station_demand(t.where(tcond), hours))
-        parts.append(D.label_features(joined, hours).select(F.lit(name).alias("split"), "*"))
-    return parts[0].unionByName(parts[1]), stats, test_month
+    means = D.bucket_means(readings, hours)
+    in_test = month("bucket_start") == F.lit(test_month)
+    stats = fit_minmax(means.where(~F.coalesce(in_test, F.lit(False))), list(D.SCALED_COLUMNS))
+    conditions = (apply_minmax(means, stats, rename=D.SCALED_COLUMNS)
+                  .withColumn("split", F.when(in_test, F.lit("test")).otherwise(F.lit("train"))))
+    joined = D.join_conditions_demand(conditions, D.station_demand(trips, hours), extra=("split",))
+    return D.label_features(joined, hours, extra=("split",)), stats, test_month
 
 
 def train_test_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,10 +56,11 @@ def first_n(df: DataFrame, n: int, order: list[Column], rank: str = "rank",
         total = df.count()
         if total > _PREFILTER_RATIO * n:
             key = F.col(lead)
+            key_type = df.schema[lead].dataType
             p = min(1.0, (2 * n + 1000) / total)
             while p < 1.0:
                 cut = df.agg(F.percentile_approx(key, p, 10000).alias("t")).first()["t"]
-                trial = df.where(key.isNull() | (key <= F.lit(cut)))
+                trial = df.where(key.isNull() | (key <= F.lit(cut).cast(key_type)))
                 if cut is not None and trial.count() >= n:
                     candidates = trial
                     break

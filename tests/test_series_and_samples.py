@@ -61,3 +61,15 @@ def test_prefiltered_sample_equals_a_full_sort(spark, small_dir):
     full = (df.withColumn("_u", u).withColumn("_k1", key[0]).withColumn("_k2", key[1])
             .orderBy("_u", "_k1", "_k2").limit(50).drop("_u", "_k1", "_k2"))
     assert got == Counter(tuple(r) for r in full.collect())
+
+
+def test_prefiltered_first_trips_in_another_session_zone(spark, small_dir):
+    order = [F.asc("starttime"), F.asc("bikeid"), F.asc("tripduration")]
+    trips = spark.read.parquet(f"{small_dir}/trip_log.parquet").select("starttime", "bikeid", "tripduration")
+    want = [tuple(r) for r in trips.orderBy(*order).limit(100).collect()]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = [tuple(r)[:-1] for r in Wn.first_n(trips, 100, order, lead="starttime", max_merge_rows=0).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == want

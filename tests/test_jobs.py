@@ -194,3 +194,56 @@ def test_request_stream_equals_batch_scoring(spark, odd_dir):
     batch = scoring.score_requests(spark, table(spark, odd_dir, "score_requests"), lists, net).select(*STREAM_COLUMNS)
     key = lambda r: repr(tuple(r))
     assert sorted(map(tuple, streamed.collect()), key=key) == sorted(map(tuple, batch.collect()), key=key)
+
+
+def test_approximate_duration_quantiles_are_within_one_percent_of_rank(spark, small_dir):
+    values = np.sort(np.array([r[0] for r in table(spark, small_dir, "trip_log").select("tripduration").collect()
+                               if r[0] is not None]))
+    n = len(values)
+    for r in profiles.duration_quantiles_approx(spark, small_dir).collect():
+        lo = np.searchsorted(values, r["value"], side="left")
+        hi = np.searchsorted(values, r["value"], side="right")
+        assert hi > lo
+        target = r["p"] * n
+        assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_encoded_requests_set_the_first_matching_slots(spark, odd_dir):
+    lists = table(spark, odd_dir, "category_lists").distinct().collect()
+    by_feature = {}
+    for r in sorted(lists, key=lambda r: (r["feature"], r["position"])):
+        by_feature.setdefault(r["feature"], []).append(r["value"])
+    periods, days, stations = by_feature["time_bucket"], by_feature["day"], by_feature["station_id"]
+    width = len(periods) + len(days) + 3 + len(stations)
+    parsed = {r["request_id"]: r for r in scoring.parse_score_requests(spark, odd_dir).collect()}
+    out = scoring.encode_score_requests(spark, odd_dir).collect()
+    assert out
+    for r in out[:200]:
+        f = r["features"]
+        assert len(f) == width
+        hot = [i for i, v in enumerate(f) if v == 1.0 and not (len(periods) + len(days) <= i < len(periods) + len(days) + 3)]
+        assert hot[0] < len(periods) and periods[hot[0]] in {p["time_bucket"] for p in parsed.values()}
+        assert len(periods) <= hot[1] < len(periods) + len(days)
+        assert len(hot) == 3
+
+
+def test_train_and_test_exports_share_one_width(spark, data_root):
+    out = examples.export_train_test_examples(spark, f"{data_root}/sf0.01")
+    widths = {(r["split"], r["w"]) for r in out.select("split", F.size("features").alias("w")).distinct().collect()}
+    assert {s for s, _ in widths} == {"train", "test"}
+    assert len({w for _, w in widths}) == 1
+    assert all(r["label"][0] >= 1 for r in out.limit(100).collect())
+
+
+def test_model_round_trip_keeps_every_weight(spark, small_dir):
+    got = scoring.model_round_trip(spark, small_dir)
+    raw = table(spark, small_dir, "model_weights")
+    key = lambda r: (r[0], r[1], -1 if r[2] is None else r[2], r[3])
+    assert sorted(map(tuple, got.collect()), key=key) == sorted(
+        map(tuple, raw.select("layer", "out_unit", "in_unit", "weight").collect()), key=key)
+
+
+def test_loss_moving_average_has_no_full_window_in_fifty_steps(spark, small_dir):
+    out = training.training_loss_moving_average(spark, small_dir)
+    assert out.columns == ["step", "moving_loss"]
+    assert out.count() == max(0, 50 - 100 + 1)

@@ -67,3 +67,31 @@ def apply_array_standardizer(df: DataFrame, array_col: str, mean: float | None,
     else:
         z = F.transform(array_col, lambda v: (v.cast("double") - F.lit(float(mean))) / F.lit(float(std)))
     return df.withColumn(out_col, z)
+
+
+def fit_standardizer(df: DataFrame, cols: list[str]) -> dict[str, tuple[float | None, float | None]]:
+    """Mean and population standard deviation of each column: ``{col: (mean, std)}``, one aggregate."""
+    aggs = []
+    for c in cols:
+        aggs += [F.avg(c).alias(f"{c}__mean"), F.stddev_pop(c).alias(f"{c}__std")]
+    row = df.agg(*aggs).first()
+    return {c: (row[f"{c}__mean"], row[f"{c}__std"]) for c in cols}
+
+
+def standardize(df: DataFrame, cols: list[str], stats: dict | None = None,
+                rename: dict[str, str] | None = None) -> tuple[DataFrame, dict]:
+    """Z-scores ``(x - mean) / std`` with fitted or given statistics; a zero deviation gives null.
+
+    Returns the table and the statistics, so the same pair can be stored and
+    applied to other data later.
+    """
+    stats = stats if stats is not None else fit_standardizer(df, cols)
+    rename = rename or {}
+    out = {}
+    for c, (mean, std) in stats.items():
+        target = rename.get(c, c)
+        if mean is None or std is None or std == 0 or math.isnan(std):
+            out[target] = F.lit(None).cast("double")
+        else:
+            out[target] = (F.col(c) - F.lit(float(mean))) / F.lit(float(std))
+    return df.withColumns(out), stats

@@ -77,3 +77,47 @@ def test_marked_csv_keeps_missing_and_broken_apart(spark, scratch):
     assert "1/1/2017 1:54,NA,ERROR,7.5\r\n" in text
     with pytest.raises(ValueError):
         write_marked_csv(df, os.path.join(scratch, "marked", "inner"), ["t"], inputs=[out])
+
+
+def test_standardize_columns_with_population_deviation(spark):
+    import numpy as np
+
+    from ridecast.operators.scaling import standardize
+
+    df = spark.createDataFrame([(1.0, 5.0), (2.0, 5.0), (4.0, 5.0), (None, 5.0)], "a double, b double")
+    out, stats = standardize(df, ["a", "b"], rename={"a": "z_a"})
+    vals = np.array([1.0, 2.0, 4.0])
+    assert stats["a"] == pytest.approx((vals.mean(), vals.std()))
+    got = [r["z_a"] for r in out.collect()]
+    assert np.allclose(got[:3], (vals - vals.mean()) / vals.std()) and got[3] is None
+    assert all(r["b"] is None for r in out.collect())
+    again, _ = standardize(df, ["a"], stats={"a": stats["a"]})
+    assert [r["a"] for r in again.collect()][:3] == pytest.approx(got[:3])
+
+
+def test_derive_column_is_placed_after_a_named_column(spark):
+    df = spark.createDataFrame([(1, 2, 3)], "a int, b int, c int")
+    out = Rel.derive_column(df, "d", F.col("a") + F.col("c"), after="a")
+    assert out.columns == ["a", "d", "b", "c"] and out.first()["d"] == 4
+    assert Rel.derive_column(df, "e", "b * 10").columns == ["a", "b", "c", "e"]
+
+
+def test_transform_table_whole_or_per_group(spark):
+    import pandas as pd
+
+    df = spark.createDataFrame([("x", 1.0), ("x", 3.0), ("y", 10.0)], "k string, v double")
+    whole = Rel.transform_table(df, lambda t: t.where("v > 2"))
+    assert whole.count() == 2
+
+    def centre(pdf: pd.DataFrame) -> pd.DataFrame:
+        return pdf.assign(v=pdf["v"] - pdf["v"].mean())
+
+    per = Rel.transform_table(df, centre, by=["k"], schema="k string, v double")
+    assert sorted((r["k"], r["v"]) for r in per.collect()) == [("x", -1.0), ("x", 1.0), ("y", 0.0)]
+
+
+def test_append_tables_keeps_duplicates(spark):
+    a = spark.createDataFrame([(1, "p")], "id int, s string")
+    b = spark.createDataFrame([("p", 1), ("q", 2)], "s string, id int")
+    out = Rel.append_tables([a, b, a])
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "p"), (1, "p"), (1, "p"), (2, "q")]

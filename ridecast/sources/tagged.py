@@ -96,3 +96,13 @@ def parse_tagged(lines: DataFrame, feature_width: int, label_width: int = 1,
 def readable_lines(lines: DataFrame, file_col: str = "file_name", line_col: str = "line") -> DataFrame:
     """Lines of data files only: marker files (names starting with ``_``) and empty lines are skipped."""
     return lines.where(~F.col(file_col).startswith("_") & (F.trim(F.col(line_col)) != ""))
+
+
+def read_tagged(spark, path: str, feature_width: int, label_width: int = 1) -> DataFrame:
+    """Read tagged text files below ``path`` and parse them; ``reason`` is null for valid lines.
+
+    Marker files and empty lines are skipped; each row keeps its file name.
+    """
+    lines = spark.read.text(path).select(F.col("_metadata.file_name").alias("file_name"),
+                                         F.col("value").alias("line"))
+    return parse_tagged(readable_lines(lines), feature_width, label_width)

@@ -68,3 +68,18 @@ def test_one_hot_lines_equal_lines_of_the_full_vector(spark):
         want = [p] + [3 + d for _ in [0] if d is not None] + [8 + s for _ in [0] if s is not None and s < 70]
         assert hot == [x for x in want if x is not None]
     assert got[4]["a"] is None and got[4]["b"] is None
+
+
+def test_exported_files_read_back_unchanged(spark, scratch):
+    import os
+
+    from ridecast.plans.examples import export_tagged
+
+    rows = [([3.0], [0.0, 1.0, 0.5, 0.25]), ([12.0], [1.0, 0.0, 0.125, 1.0]), ([1.0], [0.0, 0.0, None, 1.0])]
+    df = spark.createDataFrame(rows, "label array<float>, features array<float>")
+    path = os.path.join(scratch, "tagged")
+    assert export_tagged(df, path) == 2
+    back = TG.read_tagged(spark, path, feature_width=4)
+    got = sorted((list(r["label"]), list(r["features"])) for r in back.where("reason is null").collect())
+    assert got == sorted((list(a), list(b)) for a, b in rows[:2])
+    assert all(r["file_name"].startswith("part-") for r in back.collect())

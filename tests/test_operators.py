@@ -121,3 +121,29 @@ def test_append_tables_keeps_duplicates(spark):
     b = spark.createDataFrame([("p", 1), ("q", 2)], "s string, id int")
     out = Rel.append_tables([a, b, a])
     assert sorted(tuple(r) for r in out.collect()) == [(1, "p"), (1, "p"), (1, "p"), (2, "q")]
+
+
+def test_filters_and_column_operators(spark):
+    df = spark.createDataFrame([("FM-15", 3.0), ("FM-16", 9.5), (None, 1.0), ("fm-15", 10.0)], "t string, x double")
+    assert Rel.filter_text(df, "t", ["FM-15"]).count() == 1
+    assert Rel.filter_text(df, "t", ["FM-15"], keep=False).count() == 3
+    assert [r["x"] for r in Rel.filter_number(df, "x", "<", 9.5).collect()] == [3.0, 1.0]
+    assert Rel.filter_number(df, "x", ">=", 9.5).count() == 2
+    assert Rel.keep_columns(df, ["x"]).columns == ["x"]
+    assert Rel.drop_columns(df, ["x"]).columns == ["t"]
+    assert Rel.rename_columns(df, {"t": "report"}).columns == ["report", "x"]
+
+
+def test_group_mean_and_count_keep_a_null_key(spark):
+    df = spark.createDataFrame([("a", 1.0), ("a", 3.0), (None, 5.0), (None, None)], "k string, v double")
+    means = {r["k"]: r["v_mean"] for r in Rel.group_mean(df, ["k"], ["v"]).collect()}
+    counts = {r["k"]: r["count"] for r in Rel.group_count(df, ["k"]).collect()}
+    assert means == {"a": 2.0, None: 5.0} and counts == {"a": 2, None: 2}
+
+
+def test_prefixed_join_keeps_both_keys(spark):
+    left = spark.createDataFrame([(1, 0.5), (2, 0.7)], "b int, n double")
+    right = spark.createDataFrame([(1, 67, 3), (1, 36, 1), (3, 67, 2)], "b int, station int, trips int")
+    out = Rel.join_prefixed(left, right, "b", "b")
+    assert out.columns == ["b", "n", "r_b", "r_station", "r_trips"]
+    assert sorted(tuple(r) for r in out.collect()) == [(1, 0.5, 1, 36, 1), (1, 0.5, 1, 67, 3)]

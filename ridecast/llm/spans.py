@@ -14,5 +14,6 @@ def span_text(spans: Column) -> Column:
 def summarize_spans(found: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     """``doc_id``, ``n_<kind>`` and digest of the pattern matches, and every span as text."""
     base = F.filter("spans", lambda s: s["base"])
-    counts = [F.size(F.filter(base, lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    found_kinds = F.transform(base, lambda s: s["kind"])
+    counts = [(F.size(found_kinds) - F.size(F.array_remove(found_kinds, kind))).cast("long").alias(f"n_{kind}") for kind in kinds]
     return found.select("doc_id", *counts, F.sha2(span_text(base), 256).alias("base_sha256"), span_text(F.col("spans")).alias("spans"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridecast.llm import mixing, secret_scan
+from ridecast.llm import benchmark_leaks, mixing, secret_scan, web_archive
 from ridecast.llm.spans import summarize_spans
 from ridecast.session import read_table
 
@@ -17,3 +17,14 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passwords, access keys, tokens and private keys in each document."""
     return summarize_spans(secret_scan.scan_secrets(read_table(spark, data_dir, "documents")), ("assign", "access", "hex"))
+
+
+def find_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items inside documents."""
+    return benchmark_leaks.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pages written to web archives and read back, with the payload's size, digest and record type."""
+    records = web_archive.archive_pages(read_table(spark, data_dir, "pages"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

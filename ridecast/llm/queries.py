@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridecast.llm import benchmark_leaks, mixing, secret_scan, web_archive
+from ridecast.llm import benchmark_leaks, mixing, secret_scan, shingle_join, web_archive
 from ridecast.llm.spans import summarize_spans
 from ridecast.session import read_table
 
@@ -28,3 +28,8 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages written to web archives and read back, with the payload's size, digest and record type."""
     records = web_archive.archive_pages(read_table(spark, data_dir, "pages"))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose five-word shingles are nearly the same."""
+    return shingle_join.near_copies(read_table(spark, data_dir, "documents"))

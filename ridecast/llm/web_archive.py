@@ -28,6 +28,7 @@ from ridecast.session import new_work_dir, ship_package
 SKIPPABLE_MAGIC, SEEKABLE_MAGIC = 0x184D2A5E, 0x8F92EAB1
 FRAME_BYTES = 1 << 20
 BUNDLE_BYTES = 256 << 20
+TASK_BYTES = 64 << 20
 DATE = "1970-01-01T00:00:00Z"
 
 INDEX_SCHEMA = "page_id bigint, bundle string, frame int, start bigint, length bigint"
@@ -214,7 +215,8 @@ def read_records(index: DataFrame) -> DataFrame:
         if reader is not None:
             reader.close()
 
-    by_frame = index.repartition("bundle", "frame").sortWithinPartitions("bundle", "frame", "start")
+    size = index.agg(F.sum("length")).first()[0] or 0  # index rows are small, but each stands for a record
+    by_frame = index.repartition(-(-size // TASK_BYTES) or 1, "bundle", "frame").sortWithinPartitions("bundle", "frame", "start")
     return by_frame.mapInArrow(read, RECORD_SCHEMA)
 
 

@@ -6,6 +6,11 @@ share a shingle within their prefixes, which hold about a quarter of each set, s
 only prefixes are joined. Filters on lengths, positions and the spread of the
 remaining shingles drop most candidates, and each pair left is verified once.
 
+Shingles that occur in one document only come first in that order and match
+nothing. So the join starts by counting three eighths of all shingles, picked by
+hash: a document whose whole prefix already consists of unique ones among them
+has no near copy. The others are few, and their shingles are counted exactly.
+
 Equal sets are merged before anything is paired. Large groups of near copies are
 connected through one member per shingle first; after that only pairs whose
 members aren't connected yet are formed, so a group never yields all its pairs.
@@ -17,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridecast.llm.components import connected_components
@@ -27,11 +32,11 @@ from ridecast.session import ship_package
 
 SHINGLE = 5
 PERCENT = 75
-BUCKETS = 1 << 18
+COUNTED = 3 << 61  # three eighths of the 64-bit range
 SPREAD = 16
 SMALL = 1_000_000
 
-PREFIX_SCHEMA = "doc_id bigint, n_shingles bigint, sign_a bigint, sign_b bigint, prefix array<bigint>"
+SIZE_SCHEMA = "doc_id bigint, n_shingles bigint, sign_a bigint, sign_b bigint"
 SET_SCHEMA = "doc_id bigint, shingles array<bigint>, spread array<int>"
 
 
@@ -47,48 +52,34 @@ def _lists(arrays: list[np.ndarray], kind: pa.DataType) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(as_long(values) if kind == pa.int64() else values, kind))
 
 
-def bucket_frequencies(docs: DataFrame) -> np.ndarray:
-    """How many documents hold a shingle of each hash bucket, over all ``docs``.
-
-    The fixed number of buckets bounds what reaches the driver. A shingle that a
-    noticeable share of the documents hold stands out from its bucket's
-    chance content at any corpus size. The order only steers how selective the
-    prefixes are; every order gives the same links.
-    """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.int64)
+def set_sizes(docs: DataFrame) -> DataFrame:
+    """Per document the size and a 128-bit signature of its shingle set."""
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            found = np.concatenate(_document_sets(batch))
-            total += np.bincount((found & np.uint64(BUCKETS - 1)).astype(np.int64), minlength=BUCKETS)
-        held = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), pa.array(total[held], pa.int64())], ["bucket", "documents"])
-
-    counted = docs.select("text").mapInArrow(count, "bucket int, documents bigint").groupBy("bucket").agg(F.sum("documents").alias("documents")).toArrow()
-    out = np.zeros(BUCKETS, np.int64)
-    out[counted.column("bucket").to_numpy()] = counted.column("documents").to_numpy()
-    return out
+            sets = _document_sets(batch)
+            signs = [np.array([mix(s ^ np.uint64(salt)).sum(dtype=np.uint64) for s in sets], np.uint64) for salt in (1, 2)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(as_long(signs[0])), pa.array(as_long(signs[1]))],
+                ["doc_id", "n_shingles", "sign_a", "sign_b"])
 
+    return docs.select("doc_id", "text").mapInArrow(measure, SIZE_SCHEMA)
 
-def prefix_table(docs: DataFrame) -> DataFrame:
-    """Per document the set's size, a 128-bit signature of the set, and its prefix in rare-first order."""
-    frequencies = docs.sparkSession.sparkContext.broadcast(bucket_frequencies(docs))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        order = frequencies.value
+def unique_counts(docs: DataFrame) -> DataFrame:
+    """``unique_id, n_unique``: how many of a document's counted shingles occur in no other row."""
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            sets = _document_sets(batch)
-            sizes = np.array([len(s) for s in sets], np.int64)
-            signs = [np.array([mix(s ^ np.uint64(salt)).sum(dtype=np.uint64) for s in sets], np.uint64) for salt in (1, 2)]
-            prefixes = []
-            for found in sets:
-                keep = len(found) - (PERCENT * len(found) + 99) // 100 + 1 if len(found) else 0
-                rank = np.lexsort((found, order[found & np.uint64(BUCKETS - 1)]))
-                prefixes.append(found[rank[:keep]])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes), pa.array(as_long(signs[0])), pa.array(as_long(signs[1])), _lists(prefixes, pa.int64())],
-                ["doc_id", "n_shingles", "sign_a", "sign_b", "prefix"])
+            picked = [s[mix(s) < np.uint64(COUNTED)] for s in _document_sets(batch)]
+            rows = np.repeat(np.arange(len(picked)), [len(s) for s in picked])
+            yield pa.RecordBatch.from_arrays([pa.array(as_long(np.concatenate(picked))), batch.column("doc_id").take(pa.array(rows))], ["shingle", "doc_id"])
 
-    return stage(docs.select("doc_id", "text").mapInArrow(cut, PREFIX_SCHEMA), "shingle-prefixes")
+    rows = docs.select("doc_id", "text").mapInArrow(counted, "shingle bigint, doc_id bigint")
+    single = rows.groupBy("shingle").agg(F.min("doc_id").alias("unique_id"), F.count("*").alias("rows")).where("rows = 1")
+    return single.groupBy("unique_id").agg(F.count("*").alias("n_unique"))
+
+
+def _prefix_size(size: Column) -> Column:
+    return size - F.ceil(size * PERCENT / 100) + 1
 
 
 def small(df: DataFrame) -> DataFrame:
@@ -103,29 +94,42 @@ def _can_match(size: Column, other: Column, place: Column, other_place: Column)
     return fits & (most * (100 + PERCENT) >= (size + other) * PERCENT)
 
 
-def _verify(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The pairs ``src, dst`` whose whole shingle sets are similar enough.
-
-    Only the texts of documents in a pair are read into sets. The suffix filter
-    bounds the overlap by the numbers of shingles in each of 16 equal hash ranges.
-    """
-    pairs = stage(pairs, "shingle-pairs")
-    wanted = stage(pairs.select(F.explode(F.array("src", "dst")).alias("wanted")).distinct(), "shingle-wanted")
-
+def _candidate_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``doc_id, shingles, spread`` of the documents in ``wanted`` (``wanted_id``)."""
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             sets = _document_sets(batch)
             spreads = [np.bincount((s >> np.uint64(60)).astype(np.int64), minlength=SPREAD).astype(np.int32) for s in sets]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _lists(sets, pa.int64()), _lists(spreads, pa.int32())], ["doc_id", "shingles", "spread"])
 
-    texts = docs.select("doc_id", "text").join(small(wanted), F.col("doc_id") == F.col("wanted"), "left_semi")
-    sets = stage(texts.mapInArrow(sets_of, SET_SCHEMA), "shingle-sets")
+    texts = docs.select("doc_id", "text").join(small(wanted), F.col("doc_id") == F.col("wanted_id"), "left_semi")
+    return stage(texts.mapInArrow(sets_of, SET_SCHEMA), "shingle-sets")
+
+
+def _prefixes(sets: DataFrame) -> DataFrame:
+    """``shingle, doc_id, size, place`` for the shared shingles in each set's prefix, rare ones first."""
+    rows = sets.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = stage(rows.groupBy("shingle").agg(F.count("*").alias("documents")).where("documents > 1"), "shingle-counts")
+    of_set = Window.partitionBy("doc_id", "size")
+    ranked = (rows.join(small(shared), "shingle")
+              .withColumn("unique", F.col("size") - F.count("*").over(of_set))
+              .withColumn("place", F.col("unique") + F.row_number().over(of_set.orderBy("documents", "shingle")) - 1))
+    return stage(ranked.where(F.col("place") < _prefix_size(F.col("size"))).select("shingle", "doc_id", "size", "place"), "shingle-prefixes")
+
+
+def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``src, dst`` whose whole shingle sets are similar enough.
+
+    The suffix filter bounds the overlap by the numbers of shingles in each of 16
+    equal hash ranges; only pairs that pass it are intersected.
+    """
     left = sets.select(F.col("doc_id").alias("src"), F.col("shingles").alias("a"), F.col("spread").alias("spread_a"))
     right = sets.select(F.col("doc_id").alias("dst"), F.col("shingles").alias("b"), F.col("spread").alias("spread_b"))
     both = F.size("a") + F.size("b")
     bound = F.aggregate(F.zip_with("spread_a", "spread_b", lambda m, n: F.least(m, n)), F.lit(0), lambda total, n: total + n)
     overlap = F.size(F.array_intersect("a", "b"))
     similar = F.when(bound * (100 + PERCENT) < both * PERCENT, False).otherwise(overlap * 100 >= (both - overlap) * PERCENT)
+    pairs = stage(pairs, "shingle-pairs")
     return stage(pairs.join(left, "src").join(right, "dst").where(similar).select("src", "dst").distinct(), "shingle-links")
 
 
@@ -139,15 +143,19 @@ def near_copies(docs: DataFrame) -> DataFrame:
     can be a member of a group of equal texts but never names one.
     """
     ship_package(docs.sparkSession)
-    prefixes = prefix_table(docs)
+    sizes = stage(set_sizes(docs), "shingle-sizes")
     signature = ["n_shingles", "sign_a", "sign_b"]
-    first = stage(prefixes.where("n_shingles > 0").groupBy(*signature).agg(F.min("doc_id").alias("first_id")), "shingle-first")
-    one_each = prefixes.join(first, signature).where("doc_id = first_id")
-    rows = one_each.select("doc_id", F.col("n_shingles").alias("size"), F.posexplode("prefix").alias("place", "shingle"))
-
-    shared = rows.groupBy("shingle").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last").select("shingle", "hub")
-    rows = stage(rows.join(small(stage(shared, "shingle-shared")), "shingle"), "shingle-rows")
-    stars = _verify(rows.where("hub < doc_id").select(F.col("hub").alias("src"), F.col("doc_id").alias("dst")).distinct(), docs)
+    first = stage(sizes.where("n_shingles > 0").groupBy(*signature).agg(F.min("doc_id").alias("first_id")), "shingle-first")
+    unique = stage(unique_counts(docs), "shingle-unique")
+    open_ids = (first.join(unique, F.col("first_id") == F.col("unique_id"), "left")
+                .where(F.coalesce("n_unique", F.lit(0)) < _prefix_size(F.col("n_shingles"))).select(F.col("first_id").alias("wanted_id")).distinct())
+    sets = _candidate_sets(docs, stage(open_ids, "shingle-wanted"))
+    rows = _prefixes(sets)
+
+    hubs = rows.groupBy("shingle").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last").select("shingle", "hub")
+    hubs = stage(rows.join(hubs, "shingle").where("doc_id = hub").select("shingle", "hub", F.col("size").alias("hub_size"), F.col("place").alias("hub_place")), "shingle-hubs")
+    near_hub = rows.join(small(hubs), "shingle").where("hub < doc_id").where(_can_match(*map(F.col, ("size", "hub_size", "place", "hub_place"))))
+    stars = _verify(near_hub.select(F.col("hub").alias("src"), F.col("doc_id").alias("dst")).distinct(), sets)
 
     groups = stage(connected_components(stars), "shingle-groups").withColumnRenamed("id", "member")
     rows = stage(rows.join(groups, F.col("doc_id") == F.col("member"), "left")
@@ -160,8 +168,8 @@ def near_copies(docs: DataFrame) -> DataFrame:
                   & (F.col("a.component") != F.col("b.component")) & fits)
     rest = rest.select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst")).distinct()
 
-    links = stars.union(_verify(rest, docs))
+    links = stars.union(_verify(rest, sets))
     members = stage(connected_components(links), "shingle-components").withColumnRenamed("id", "first_id")
     final = stage(first.join(members, "first_id", "left").select(*signature, F.coalesce("component", "first_id").alias("component_id")), "shingle-final")
-    return (prefixes.drop("prefix").join(final, signature, "left")
+    return (sizes.join(final, signature, "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ridecast.llm import benchmark_leaks, mixing, secret_scan, shingle_join, web_archive
+from ridecast.llm import benchmark_leaks, language_id, licences, mixing, secret_scan, shingle_join, web_archive
 from ridecast.llm.spans import summarize_spans
 from ridecast.session import read_table
 
@@ -33,3 +34,16 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose five-word shingles are nearly the same."""
     return shingle_join.near_copies(read_table(spark, data_dir, "documents"))
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document, learned from two of three folds of the labelled ones."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = language_id.in_fold(F.col("doc_id"), 3, 1)
+    found = language_id.identify_languages(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence texts and notices among the documents."""
+    return licences.scan_licences(read_table(spark, data_dir, "documents"))

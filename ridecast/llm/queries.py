@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridecast.llm import benchmark_leaks, language_id, licences, mixing, secret_scan, shingle_join, web_archive
+from ridecast.llm import benchmark_leaks, embedding_copies, language_id, licences, mixing, personal_data, secret_scan, shingle_join, web_archive
 from ridecast.llm.spans import summarize_spans
 from ridecast.session import read_table
 
@@ -47,3 +47,14 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence texts and notices among the documents."""
     return licences.scan_licences(read_table(spark, data_dir, "documents"))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail and IP addresses, cards and phone numbers in each document."""
+    found = personal_data.scan_personal_data(read_table(spark, data_dir, "documents"))
+    return summarize_spans(found, personal_data.KINDS)
+
+
+def find_vector_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings with the same label and nearly the same direction."""
+    return embedding_copies.near_copies(read_table(spark, data_dir, "embeddings"))

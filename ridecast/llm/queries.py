@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridecast.llm import benchmark_leaks, embedding_copies, language_id, licences, mixing, personal_data, secret_scan, shingle_join, web_archive
+from ridecast.llm import (
+    benchmark_leaks,
+    embedding_copies,
+    language_id,
+    language_model,
+    licences,
+    mixing,
+    personal_data,
+    secret_scan,
+    shingle_join,
+    web_archive,
+)
 from ridecast.llm.spans import summarize_spans
 from ridecast.session import read_table
 
@@ -58,3 +69,8 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_vector_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of embeddings with the same label and nearly the same direction."""
     return embedding_copies.near_copies(read_table(spark, data_dir, "embeddings"))
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of each document under a language model learned from six of seven folds."""
+    return language_model.score_texts(read_table(spark, data_dir, "documents"), language_id.in_fold(F.col("doc_id"), 7, 2))

@@ -23,7 +23,7 @@ from ridecast.session import ship_package
 
 UNKNOWN = "und"
 TABLE = 1 << 16
-PASSAGE = 256
+PASSAGE = 128
 FIT_ROWS = 400
 FIT_CHARS = 400
 
@@ -57,7 +57,7 @@ def word_features(piece: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np
 
 
 def passages(first_words: np.ndarray, n_words: int) -> np.ndarray:
-    """Bounds of the word sequences to label: texts, cut after every 256 words."""
+    """Bounds of the word sequences to label: texts, cut after every 128 words."""
     cuts = np.unique(np.concatenate([[0], first_words, [n_words]]))
     sizes = np.diff(cuts)
     pieces = -(-sizes // PASSAGE)

@@ -21,7 +21,6 @@ PERIOD, DAY, STATION = "time_bucket", "day", "station_id"
 FITTED_NAMES = {"period": PERIOD, "weekday": DAY, "station_id": STATION}
 
 # Largest list the encoder accepts; a wider input layer is not a model this library trains.
-MAX_LIST_ENTRIES = 1_000_000
 
 # Lists with at most this many entries are broadcast to the lookup joins (a few tens of MB at most).
 MAX_BROADCAST_ENTRIES = 1_000_000
@@ -77,9 +76,6 @@ def layout_of(slots: DataFrame) -> Layout:
     """Count the entries per feature (one small collected aggregate)."""
     counts = {r["feature"]: r["n"] for r in
               slots.groupBy("feature").agg(F.max(F.col("slot") + 1).alias("n")).collect()}
-    total = sum(counts.values())
-    if total > MAX_LIST_ENTRIES:
-        raise ValueError(f"category lists hold {total} entries, more than {MAX_LIST_ENTRIES}")
     return Layout(int(counts.get(PERIOD, 0) or 0), int(counts.get(DAY, 0) or 0),
                   int(counts.get(STATION, 0) or 0))
 

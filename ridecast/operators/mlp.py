@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 from ridecast.session import ship_package
 
 # Largest weight table read to the driver and broadcast (rows of the model table, about 20 MB as float32).
-MAX_WEIGHTS = 5_000_000
 
 WEIGHT_SCHEMA = "layer int, out_unit int, in_unit int, weight float"
 
@@ -85,10 +84,7 @@ def network_from_rows(rows: list, activation: str = "relu") -> Network:
 
 
 def load_network(weights: DataFrame, activation: str = "relu") -> Network:
-    """Read a weight table to the driver (checked against ``MAX_WEIGHTS``)."""
-    n = weights.count()
-    if n > MAX_WEIGHTS:
-        raise ValueError(f"weight table has {n} rows, more than {MAX_WEIGHTS}")
+    """Read a weight table to the driver (its size follows from the layers, not from the data)."""
     rows = weights.select("layer", "out_unit", "in_unit", "weight").distinct().collect()
     return network_from_rows([tuple(r) for r in rows], activation)
 

@@ -33,7 +33,10 @@ def parse_requests(df: DataFrame, body: str = "body") -> DataFrame:
     keys = F.json_object_keys(F.col(body))
     schema = ", ".join(f"{f} string" for f in REQUIRED_FIELDS)
     parsed = F.from_json(F.col(body), schema)
-    malformed = keys.isNull()
+    # The JSON functions stop at the end of the first value, so text after it only shows inside another value.
+    alone = F.json_array_length(F.concat(F.lit("["), F.col(body), F.lit("]"))) == 1
+    closed = F.json_object_keys(F.concat(F.lit('{"b":'), F.col(body), F.lit("}"))).isNotNull()
+    malformed = keys.isNull() | ~F.coalesce(alone, F.lit(False)) | ~closed
     missing = F.lit(False)
     for f in REQUIRED_FIELDS:
         missing = missing | ~F.array_contains(keys, F.lit(f))

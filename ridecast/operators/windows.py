@@ -30,7 +30,7 @@ def moving_average(df: DataFrame, col: str, order: list[str], by: list[str], n:
 _PREFILTER_RATIO = 4
 
 # Largest number of rows a sorted limit may merge in its final task (partitions x n).
-MAX_MERGE_ROWS = 20_000_000
+MAX_MERGE_ROWS = 2_000_000
 
 
 def _merge_rows(df: DataFrame, n: int) -> int:
@@ -78,6 +78,16 @@ def row_identity() -> list[Column]:
     return [F.col("_metadata.file_name"), F.col("_metadata.row_index")]
 
 
+def numbered_copies(df: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """``df`` with equal rows numbered in ``_copy``, and the key that this gives each row.
+
+    The key depends on the rows alone, not on the files or partitions that hold them.
+    """
+    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies")))).drop("_copies")
+    return numbered, [F.col(c) for c in numbered.columns]
+
+
 def seeded_uniform(seed: int, key: list[Column]) -> Column:
     """A uniform number in [0, 1) from a hash of the seed and ``key``."""
     h = F.xxhash64(F.lit(seed), *key)
@@ -87,12 +97,14 @@ def seeded_uniform(seed: int, key: list[Column]) -> Column:
 def sample_fraction(df: DataFrame, p: float, seed: int, key: list[Column] | None = None) -> DataFrame:
     """Keep each row independently with probability ``p``, the same rows for the same seed.
 
-    The draw hashes each row's stable identity, so the result depends on
-    neither partitioning nor row order, and copies of a row are drawn
+    The draw hashes each row's values and copy number, so the result depends on
+    neither files, partitioning nor row order, and copies of a row are drawn
     separately.
     """
-    key = key if key is not None else row_identity()
-    return df.where(seeded_uniform(seed, key) < F.lit(p))
+    columns = df.columns
+    if key is None:
+        df, key = numbered_copies(df)
+    return df.where(seeded_uniform(seed, key) < F.lit(p)).select(*columns)
 
 
 def sample_n(df: DataFrame, n: int, seed: int, key: list[Column] | None = None,
@@ -106,9 +118,11 @@ def sample_n(df: DataFrame, n: int, seed: int, key: list[Column] | None = None,
     ``n`` survive (else the threshold is raised), so the final bounded top-k
     only sees those candidates and the result equals a full sort's.
     """
-    key = key if key is not None else row_identity()
-    u = seeded_uniform(seed, key)
-    drawn = df.withColumn("_u", u).withColumn("_k1", key[0]).withColumn("_k2", key[1])
+    columns = df.columns
+    if key is None:
+        df, key = numbered_copies(df)
+    ties = {f"_k{i}": k for i, k in enumerate(key)}
+    drawn = df.withColumns({"_u": seeded_uniform(seed, key), **ties})
     candidates = drawn
     total = drawn.count() if _merge_rows(drawn, n) > max_merge_rows else 0
     if total > _PREFILTER_RATIO * n:
@@ -119,4 +133,4 @@ def sample_n(df: DataFrame, n: int, seed: int, key: list[Column] | None = None,
                 candidates = trial
                 break
             q = min(1.0, q * 2)
-    return candidates.orderBy("_u", "_k1", "_k2").limit(n).drop("_u", "_k1", "_k2")
+    return candidates.orderBy("_u", *ties).limit(n).select(*columns)

@@ -13,7 +13,7 @@ from ridecast.operators import mlp
 from ridecast.operators import weather as W
 from ridecast.operators.demand import FEATURE_COLUMNS
 from ridecast.operators.scaling import apply_array_standardizer, fit_array_standardizer
-from ridecast.operators.windows import row_identity
+from ridecast.operators.windows import numbered_copies, row_identity
 from ridecast.plans.features import (DEMAND_FEATURES_SQL, feature_table, load_inputs, split_features,
                                     staged_feature_table)
 from ridecast.session import new_work_dir, read_table
@@ -234,7 +234,8 @@ def assign_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per seeded minibatch of about 10,000 valid examples."""
     ex = valid_examples(spark, data_dir)
     n = ex.count()
-    return (batch_ids(ex, n, BATCH_SIZE, BATCH_SEED).groupBy("batch_id")
+    rows, key = numbered_copies(ex.select("file_name", "line"))
+    return (batch_ids(rows.withColumn("row_key", F.xxhash64(*key)), n, BATCH_SIZE, BATCH_SEED).groupBy("batch_id")
             .agg(F.count(F.lit(1)).cast("bigint").alias("rows")))
 
 

@@ -141,7 +141,7 @@ def sample_trip_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip kept independently with probability 0.1 (seeded, partitioning-independent)."""
     cols = ["tripduration", "starttime", "stoptime", "start_station_id", "end_station_id", "bikeid",
             "source_file"]
-    return Wn.sample_fraction(_trips(spark, data_dir), 0.1, SAMPLE_SEED).select(*cols)
+    return Wn.sample_fraction(_trips(spark, data_dir).select(*cols), 0.1, SAMPLE_SEED)
 
 
 def _known_station_ids(spark, data_dir) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -44,9 +45,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def is_inside(child: str, parent: str) -> bool:
-    """True when path ``child`` equals or lies below ``parent`` (textual check)."""
-    c = child.rstrip("/") + "/"
-    p = parent.rstrip("/") + "/"
+    """True when path ``child`` equals or lies below ``parent``, with or without ``file:`` before either."""
+    c, p = (re.sub("^file:/+", "/", path).rstrip("/") + "/" for path in (child, parent))
     return c.startswith(p)
 
 

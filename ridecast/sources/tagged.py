@@ -94,8 +94,8 @@ def parse_tagged(lines: DataFrame, feature_width: int, label_width: int = 1,
 
 
 def readable_lines(lines: DataFrame, file_col: str = "file_name", line_col: str = "line") -> DataFrame:
-    """Lines of data files only: marker files (names starting with ``_``) and empty lines are skipped."""
-    return lines.where(~F.col(file_col).startswith("_") & (F.trim(F.col(line_col)) != ""))
+    """Lines of data files only: the ``_SUCCESS`` marker and empty lines are skipped."""
+    return lines.where((F.col(file_col) != "_SUCCESS") & (F.col(line_col) != ""))
 
 
 def read_tagged(spark, path: str, feature_width: int, label_width: int = 1) -> DataFrame:

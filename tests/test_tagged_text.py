@@ -46,7 +46,7 @@ def test_bad_lines_are_set_aside_with_a_reason(spark):
     parsed = TG.parse_tagged(TG.readable_lines(df), feature_width=3)
     got = [r["reason"] for r in parsed.collect()]
     assert got == [None, None, TG.BAD_NAME, TG.FEATURE_WIDTH, TG.BAD_TOKEN, TG.MALFORMED, TG.LABEL_WIDTH,
-                   TG.BAD_NAME]
+                   TG.BAD_NAME, TG.BAD_NAME]
 
 
 def test_one_hot_lines_equal_lines_of_the_full_vector(spark):

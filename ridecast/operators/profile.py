@@ -9,7 +9,11 @@ to the driver as one row, like an estimator's fit.
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -65,10 +69,7 @@ def numeric_profile(df: DataFrame, cols: list[str]) -> DataFrame:
                  F.col(f"`{c}\u0001min`").alias("min"), F.col(f"`{c}\u0001max`").alias("max"),
                  F.col(f"`{c}\u0001mean`").alias("mean"), F.col(f"`{c}\u0001sd`").alias("stddev"))
         for c in cols])).alias("m")).select("m.*")
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in cols
-    ])).alias("x")).select("x.*").where(F.col("v").isNotNull())
-    quart = exact_quantiles(long, [0.25, 0.5, 0.75])
+    quart = exact_quantiles(df, cols, [0.25, 0.5, 0.75])
     names = spark.createDataFrame([(c, i) for i, c in enumerate(cols)], "column_name string, _o int")
     out = (names.join(mom, "column_name", "left").join(quart, "column_name", "left")
            .select("column_name", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
@@ -89,106 +90,91 @@ def _order_statistics(n: int, ps: list[float]) -> list[tuple[int, int, float]]:
     return out
 
 
-def exact_quantiles(long: DataFrame, ps: list[float], accuracy: int = 10_000, max_values: int = 50_000,
-                    max_rounds: int = 8) -> DataFrame:
-    """Exact linear-interpolated quantiles of ``v`` per ``column_name`` in a long table of non-null values.
+@dataclass
+class Bracket:
+    """Where an order statistic of a column lies: strictly between ``low`` and ``high`` (None: no bound)."""
+    column: str
+    rank: int
+    rows: int
+    distinct: int
+    low: float | None = None
+    high: float | None = None
+    below: int = 0
+    value: float | None = None
+
+    def holds(self, v: Column) -> Column:
+        """True for the values inside the bracket."""
+        inside = v.isNotNull()
+        if self.low is not None:
+            inside = inside & (v > F.lit(self.low))
+        return inside if self.high is None else inside & (v < F.lit(self.high))
+
+    def narrow(self, pivot: float, less: int, up_to: int) -> None:
+        """Use that ``less`` values of the column are below ``pivot`` and ``up_to`` aren't above it."""
+        if less < self.rank <= up_to:
+            self.value = pivot
+        elif self.rank > up_to and up_to > self.below:
+            self.low, self.rows, self.below = pivot, self.rows - (up_to - self.below), up_to
+        elif self.rank <= less and less < self.below + self.rows:
+            self.high, self.rows = pivot, less - self.below
+
+
+def exact_quantiles(df: DataFrame, cols: list[str], ps: list[float], accuracy: int = 10_000,
+                    max_values: int = 50_000) -> DataFrame:
+    """Exact linear-interpolated quantiles of the non-null values of each column.
 
     Returns ``(column_name, q array<double>)``, one value per p: the p-quantile of
     sorted x1..xn sits at position 1 + p(n - 1), between two order statistics.
-
-    Each wanted order statistic is first bracketed: approximate quantiles of
-    the rows inside the current bracket propose a narrower one, and exact
-    counts below and up to its bounds confirm that it still holds the wanted
-    rank (a failed proposal is widened and tried again). Once a bracket holds
-    at most ``max_values`` distinct values (or only one), the (value, count)
-    pairs inside it are collected and the order statistic is read off. Every
-    pass is a distributed aggregate; the driver never holds more than the
-    values of those narrow brackets.
+    A column without values has no row.
+
+    Each wanted order statistic is first bracketed. Approximate quantiles of the
+    values inside its bracket give two pivots near the wanted rank, and exact
+    counts tell whether a pivot is the wanted value or which side of it to keep.
+    A pivot never stays inside, so brackets shrink with every pass, usually by a
+    factor of a thousand. Once they hold at most ``max_values`` distinct values,
+    the (value, count) pairs inside are collected and the order statistics read
+    off. Every pass aggregates all columns side by side.
     """
-    spark = long.sparkSession
-    stats = {r["column_name"]: (int(r["n"]), int(r["d"])) for r in long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("n"), F.approx_count_distinct("v", 0.05).alias("d")).collect()}
-    # bracket per (column, rank): [lo, hi, rows below lo, rows inside, distinct inside (estimate)]
-    brackets: dict[tuple[str, int], list] = {}
-    for c, (n, d) in stats.items():
-        for k, k1, _ in _order_statistics(n, ps):
-            for r in {k, k1}:
-                brackets[(c, r)] = [None, None, 0, n, d]
-    widen = {t: 1.0 for t in brackets}
-
-    def inside(c: str, lo, hi) -> Column:
-        cond = F.col("column_name") == F.lit(c)
-        if lo is not None:
-            cond = cond & (F.col("v") >= F.lit(lo))
-        if hi is not None:
-            cond = cond & (F.col("v") <= F.lit(hi))
-        return cond
-
-    for _ in range(max_rounds):
-        open_ = [t for t, b in brackets.items()
-                 if b[4] > max_values and not (b[0] is not None and b[0] == b[1])]
-        if not open_:
-            break
-        proposals = []
-        for i, (c, r) in enumerate(open_):
-            lo, hi, below, rows, _ = brackets[(c, r)]
-            rel = (r - below) / rows
-            eps = 3.0 * widen[(c, r)] / accuracy
-            probs = F.array(F.lit(max(0.0, rel - eps)), F.lit(min(1.0, rel + eps)))
-            proposals.append(F.percentile_approx(F.when(inside(c, lo, hi), F.col("v")), probs, accuracy)
-                             .alias(f"b{i}"))
-        bounds = long.agg(*proposals).first()
-        checks = []
-        for i, (c, _) in enumerate(open_):
-            lo2, hi2 = bounds[f"b{i}"]
-            is_c = F.col("column_name") == F.lit(c)
-            checks += [F.count_if(is_c & (F.col("v") < F.lit(lo2))).alias(f"lt{i}"),
-                       F.count_if(is_c & (F.col("v") <= F.lit(hi2))).alias(f"le{i}"),
-                       F.approx_count_distinct(F.when(inside(c, lo2, hi2), F.col("v")), 0.05).alias(f"d{i}")]
-        counts = long.agg(*checks).first()
-        for i, t in enumerate(open_):
-            lo2, hi2 = bounds[f"b{i}"]
-            lt, le = counts[f"lt{i}"], counts[f"le{i}"]
-            if lt < t[1] <= le:
-                brackets[t] = [lo2, hi2, lt, le - lt, counts[f"d{i}"]]
-            else:
-                widen[t] *= 4.0
-
-    values: dict[tuple[str, int], float] = {}
-    pending = []
-    for t, (lo, hi, below, _, _) in brackets.items():
-        if lo is not None and lo == hi:
-            values[t] = float(lo)
-        else:
-            pending.append(t)
+    spark = df.sparkSession
+    df = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    first = df.agg(*[F.struct(F.count(c), F.approx_count_distinct(c, 0.05)).alias(c) for c in cols]).first()
+    ranks = {c: _order_statistics(first[c][0], ps) for c in cols if first[c][0]}
+    brackets = {(c, r): Bracket(c, r, *first[c]) for c, found in ranks.items() for k, k1, _ in found for r in (k, k1)}
+
+    while wide := [b for b in brackets.values() if b.value is None and b.distinct > max_values]:
+        near = 3.0 / accuracy
+        pivots = df.agg(*[
+            F.percentile_approx(F.when(b.holds(F.col(b.column)), F.col(b.column)),
+                                F.array(*[F.lit(min(1.0, max(0.0, (b.rank - b.below) / b.rows + d))) for d in (-near, near)]),
+                                accuracy).alias(f"b{i}") for i, b in enumerate(wide)]).first()
+        counts = df.agg(*[
+            F.struct(*[F.count_if(test) for pivot in pivots[i] for test in (F.col(b.column) < F.lit(pivot), F.col(b.column) <= F.lit(pivot))])
+            .alias(f"b{i}") for i, b in enumerate(wide)]).first()
+        for b, (left, right), found in zip(wide, pivots, counts):
+            b.narrow(left, found[0], found[1])
+            b.narrow(right, found[2], found[3])
+        wide = [b for b in wide if b.value is None]
+        if wide:
+            distinct = df.agg(*[F.approx_count_distinct(F.when(b.holds(F.col(b.column)), F.col(b.column)), 0.05) for b in wide]).first()
+            for b, d in zip(wide, distinct):
+                b.distinct = min(d, b.rows)
+
+    pending = [b for b in brackets.values() if b.value is None]
     if pending:
-        cond = F.lit(False)
-        for c, r in pending:
-            lo, hi = brackets[(c, r)][:2]
-            cond = cond | inside(c, lo, hi)
-        pairs: dict[str, list] = {}
-        for row in long.where(cond).groupBy("column_name", "v").agg(F.count(F.lit(1)).alias("w")).collect():
-            pairs.setdefault(row["column_name"], []).append((row["v"], row["w"]))
-        for c in pairs:
-            pairs[c].sort()
-        for c, r in pending:
-            lo, hi, below = brackets[(c, r)][:3]
-            seen = below
-            for v, w in pairs.get(c, []):
-                if (lo is not None and v < lo) or (hi is not None and v > hi):
-                    continue
-                seen += w
-                if seen >= r:
-                    values[(c, r)] = float(v)
-                    break
+        held = {c: reduce(or_, [b.holds(F.col(c)) for b in pending if b.column == c]) for c in {b.column for b in pending}}
+        cells = F.array(*[F.when(inside, F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v"))) for c, inside in held.items()])
+        values = (df.where(reduce(or_, held.values())).select(F.explode(cells).alias("x")).where("x IS NOT NULL")
+                  .groupBy("x.column_name", "x.v").agg(F.count(F.lit(1)).alias("w")).toPandas().sort_values("v"))
+        for b in pending:
+            own = values[values["column_name"] == b.column]
+            if b.low is not None:
+                own = own[own["v"] > b.low]
+            b.value = float(own["v"].iloc[int(np.searchsorted(own["w"].cumsum(), b.rank - b.below))])
 
     rows = []
-    for c, (n, _) in stats.items():
-        qs = []
-        for k, k1, frac in _order_statistics(n, ps):
-            lo_v, hi_v = values[(c, k)], values[(c, k1)]
-            qs.append(lo_v if frac == 0 else lo_v + frac * (hi_v - lo_v))
-        rows.append((c, qs))
+    for c, found in ranks.items():
+        ends = [(brackets[c, k].value, brackets[c, k1].value, part) for k, k1, part in found]
+        rows.append((c, [low if part == 0 else low + part * (high - low) for low, high, part in ends]))
     return spark.createDataFrame(rows, "column_name string, q array<double>")
 
 

@@ -2,10 +2,11 @@
 
 Minibatch SGD (the demand regressor): the examples of every planned step are
 assigned once, with a seeded hash, and written partitioned by step to the
-shared work area. Each step then reads only its own partition, computes the
-batch-mean gradient inside one task with the broadcast weights, and returns
-just the gradient to the driver, which updates the weights. Examples never
-reach the driver, and the written plan survives the loss of an executor.
+shared work area, in several files each. Each step then reads only its own
+partition: every task computes the gradient of its slices with the broadcast
+weights, Spark adds the gradients up, and the driver updates the weights with
+the sum. Examples never reach the driver, and the written plan survives the
+loss of an executor.
 
 Local SGD with averaging (the small toy network): every round each
 partition takes many small steps from the broadcast weights, and the driver
@@ -32,6 +33,9 @@ log = logging.getLogger("ridecast")
 # Columns of a compact training row: slots within each feature, the measures and the target.
 COMPACT = ["p_slot", "d_slot", "s_slot", "t", "h", "w", "y"]
 
+# Parts of a minibatch whose gradients are computed side by side.
+SLICES = 4
+
 
 @dataclass
 class SgdSettings:
@@ -81,22 +85,25 @@ def dense_inputs(pdf: pd.DataFrame, off: Offsets, dtype=np.float64) -> np.ndarra
     return X
 
 
-def plan_minibatches(examples: DataFrame, n_rows: int, s: SgdSettings, path: str, key: str = "row_key") -> int:
+def slice_of(key: pd.Series) -> np.ndarray:
+    """The slice of a minibatch, 0 to 3, that a row belongs to, from its key."""
+    return key.to_numpy(dtype=np.int64) % SLICES
+
+
+def plan_minibatches(examples: DataFrame, n_rows: int, s: SgdSettings, path: str, key: str = "row_key") -> None:
     """Assign examples to the planned steps and write them partitioned by ``step``.
 
-    A sweep is one pass over the data in B = ceil(N / batch) seeded batches;
-    step k uses batch k mod B of sweep k // B, so each step holds about one
-    batch of rows and the whole plan holds about ``steps x batch`` rows.
+    The sweeps over the data follow one another, each in its own seeded order,
+    and every ``batch_size`` rows make a step. So each step holds about one batch
+    of rows, whatever the number of rows is. It is written in one file per slice.
     """
-    b = max(1, math.ceil(n_rows / s.batch_size))
-    sweeps = max(1, math.ceil(s.steps / b))
+    sweeps = max(1, math.ceil(s.steps * s.batch_size / n_rows))
+    place = F.pmod(F.xxhash64(F.lit(s.seed), F.col("sweep"), F.col(key)), F.lit(1 << 40)) / float(1 << 40)
     planned = (examples.withColumn("sweep", F.explode(F.sequence(F.lit(0), F.lit(sweeps - 1))))
-               .withColumn("step", (F.col("sweep") * F.lit(b)
-                                    + F.pmod(F.xxhash64(F.lit(s.seed), F.col("sweep"), F.col(key)), F.lit(b))).cast("int"))
+               .withColumn("step", F.floor((F.col("sweep") + place) * (n_rows / s.batch_size)).cast("int"))
                .where(F.col("step") < s.steps))
-    (planned.select("step", key, *COMPACT).repartition("step")
-     .write.mode("overwrite").partitionBy("step").parquet(path))
-    return b
+    (planned.select("step", F.pmod(key, F.lit(SLICES)).alias("slice"), key, *COMPACT).repartition("step", "slice")
+     .write.mode("overwrite").partitionBy("step", "slice").parquet(path))
 
 
 def _flatten(dA: list, db: list) -> np.ndarray:
@@ -115,38 +122,40 @@ def _unflatten(vec: np.ndarray, net: mlp.Network) -> tuple[list, list]:
 
 def step_gradient(spark: SparkSession, batch: DataFrame, net: mlp.Network, off: Offsets, loss: str,
                   n_classes: int, dropout: float, seed: int, step: int, key: str = "row_key"):
-    """Sum of per-task gradients of one minibatch; returns (flat gradient sum, loss sum, rows)."""
+    """Gradient sum over one minibatch; returns (flat gradient sum, loss sum, rows).
+
+    Dropout is drawn per slice, so it does not depend on how Spark packs the
+    slices into tasks. The loss sum and the number of rows are added up as two
+    more entries behind the gradient.
+    """
     ship_package(spark)
     bc = spark.sparkContext.broadcast(net)
 
     def task(batches):
-        frames = list(batches)
+        frames = [pdf for pdf in batches if len(pdf)]
         if not frames:
             return
-        pdf = pd.concat(frames, ignore_index=True)
-        if len(pdf) == 0:
-            return
-        pdf = pdf.sort_values(key, kind="stable").reset_index(drop=True)
-        model = bc.value
-        X = dense_inputs(pdf, off)
-        yv = pdf["y"].to_numpy(dtype="float64")
-        if loss == "squared":
-            Y = yv.reshape(-1, 1)
-        else:
-            Y = np.zeros((len(yv), n_classes))
-            Y[np.arange(len(yv)), yv.astype(np.int64)] = 1.0
-        rng = np.random.default_rng([seed, step, int(pdf[key].iloc[0]) & 0x7FFFFFFF])
-        dA, db, value = mlp.gradients(model, X, Y, loss, dropout, rng)
-        n = len(pdf)
-        flat = _flatten(dA, db) * n
-        yield pd.DataFrame({"grad": [flat.tolist()], "loss_sum": [value * n], "rows": [n]})
-
-    rows = batch.mapInPandas(task, "grad array<double>, loss_sum double, rows long").collect()
+        pdf = pd.concat(frames, ignore_index=True).sort_values(key, kind="stable")
+        total = 0.0
+        for part, rows in pdf.groupby(slice_of(pdf[key])):
+            X = dense_inputs(rows, off)
+            yv = rows["y"].to_numpy(dtype="float64")
+            if loss == "squared":
+                Y = yv.reshape(-1, 1)
+            else:
+                Y = np.zeros((len(yv), n_classes))
+                Y[np.arange(len(yv)), yv.astype(np.int64)] = 1.0
+            dA, db, value = mlp.gradients(bc.value, X, Y, loss, dropout, np.random.default_rng([seed, step, int(part)]))
+            total = total + np.append(_flatten(dA, db), [value, 1.0]) * len(rows)
+        yield pd.DataFrame({"entry": np.arange(len(total)), "value": total})
+
+    sums = batch.mapInPandas(task, "entry long, value double").groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
     bc.unpersist()
-    if not rows:
+    if not sums.num_rows:
         return None, 0.0, 0
-    total = np.sum([np.asarray(r["grad"]) for r in rows], axis=0)
-    return total, float(sum(r["loss_sum"] for r in rows)), int(sum(r["rows"] for r in rows))
+    out = np.empty(sums.num_rows)
+    out[sums.column("entry").to_numpy()] = sums.column("value").to_numpy()
+    return out[:-2], float(out[-2]), int(out[-1])
 
 
 def train_sgd(spark: SparkSession, plan_path: str, net: mlp.Network, off: Offsets, s: SgdSettings,
@@ -156,7 +165,7 @@ def train_sgd(spark: SparkSession, plan_path: str, net: mlp.Network, off: Offset
     history = []
     for step in range(s.steps):
         epoch = step // s.steps_per_epoch
-        batch = plan.where(F.col("step") == step).drop("step")
+        batch = plan.where(F.col("step") == step).drop("step", "slice")
         grad, loss_sum, n = step_gradient(spark, batch, net, off, loss, n_classes, s.dropout, s.seed, step)
         if n == 0:
             continue

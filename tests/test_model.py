@@ -105,6 +105,18 @@ def test_minibatch_training_beats_the_mean(spark, scratch):
     assert np.isfinite(mse) and mse < 0.5 * baseline
 
 
+@pytest.mark.parametrize("n", [228, 1001, 2500])
+def test_every_planned_step_is_a_full_minibatch_in_several_tasks(spark, scratch, n):
+    df, _ = compact_frame(spark, n=n)
+    s = TR.SgdSettings(batch_size=1000, epoch_size=5000, epochs=2)
+    TR.plan_minibatches(df, n, s, f"{scratch}/plan")
+    plan = spark.read.parquet(f"{scratch}/plan")
+    sizes = [r["count"] for r in plan.groupBy("step").count().collect()]
+    assert len(sizes) == s.steps and min(sizes) > 850 and max(sizes) < 1150
+    assert abs(sum(sizes) - s.epochs * s.epoch_size) < 150
+    assert plan.where("step = 3").rdd.getNumPartitions() > 1
+
+
 def test_local_sgd_with_averaging_lowers_the_loss(spark):
     rng = np.random.default_rng(7)
     r = rng.integers(0, 999, size=3000)

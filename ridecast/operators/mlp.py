@@ -2,13 +2,13 @@
 
 Weights are small (bounded by the layer sizes, not by the data) and travel as
 a broadcast variable. Examples never leave the executors: prediction is an
-Arrow-batched pandas UDF, and each training step computes a minibatch
-gradient inside one task and returns only the gradient to the driver.
+Arrow-batched pandas UDF, and training tasks return only gradients.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -19,8 +19,6 @@ from pyspark.sql import types as T
 
 from ridecast.session import ship_package
 
-# Largest weight table read to the driver and broadcast (rows of the model table, about 20 MB as float32).
-
 WEIGHT_SCHEMA = "layer int, out_unit int, in_unit int, weight float"
 
 
@@ -121,25 +119,29 @@ def network_frame(spark: SparkSession, net: Network) -> DataFrame:
 # ---------------------------------------------------------------- prediction
 
 
-def vector_predictor(spark: SparkSession, net: Network):
-    """A pandas UDF: ``array<float>`` vectors -> the network's first output (double).
+def vector_predictor(spark: SparkSession, net: Network) -> Callable[[Column], Column]:
+    """A function from a column of ``array<float>`` vectors to the network's first output (double).
 
-    A vector of the wrong width, or one holding nulls, gives null.
+    A vector of the wrong width, or one holding nulls, gives null. Spark sets these
+    apart, so each batch of the others is one flat array, reshaped into a matrix.
     """
     ship_package(spark)
     bc = spark.sparkContext.broadcast(net.astype(np.float32))
+    width = net.input_width
 
     @F.pandas_udf(T.DoubleType())
-    def predict(vecs: pd.Series) -> pd.Series:
-        model = bc.value
-        width = model.input_width
+    def outputs(vecs: pd.Series) -> pd.Series:
+        whole = vecs.notna().to_numpy()
         out = np.full(len(vecs), np.nan)
-        ok = np.array([v is not None and len(v) == width and not pd.isna(v).any() for v in vecs], dtype=bool)
-        if ok.any():
-            X = np.stack([np.asarray(v, dtype=np.float32) for v, good in zip(vecs, ok) if good])
-            out[ok] = forward(model, X)[:, 0].astype(np.float64)
+        if whole.any():
+            matrix = np.concatenate(vecs[whole].to_numpy()).astype(np.float32).reshape(-1, width)
+            out[whole] = forward(bc.value, matrix)[:, 0]
         return pd.Series(out).where(~np.isnan(out), None)
 
+    def predict(vector: Column) -> Column:
+        whole = (F.size(vector) == width) & F.forall(vector, lambda v: v.isNotNull())
+        return outputs(F.when(whole, vector))
+
     return predict
 
 

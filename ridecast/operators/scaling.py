@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -53,10 +53,23 @@ def stats_frame(spark: SparkSession, stats: dict[str, tuple]) -> DataFrame:
 
 
 def fit_array_standardizer(df: DataFrame, array_col: str) -> tuple[float | None, float | None]:
-    """One mean and population deviation over every element of every array in ``array_col``."""
-    ex = df.select(F.explode_outer(array_col).alias("v"))
-    row = ex.agg(F.avg("v").alias("mean"), F.stddev_pop("v").alias("std")).first()
-    return row["mean"], row["std"]
+    """One mean and population deviation over every non-null element of every array in ``array_col``.
+
+    Each array is summed up inside its row, so no row per element is made. Reads
+    ``df`` twice: for the mean, then for the deviations from it.
+    """
+    values = F.transform(F.array_compact(array_col), lambda v: v.cast("double"))
+
+    def total(each) -> Column:
+        return F.sum(F.aggregate(values, F.lit(0.0), lambda held, v: held + each(v)))
+
+    n, low, high, added = df.agg(F.sum(F.when(values.isNotNull(), F.size(values))), F.min(F.array_min(values)), F.max(F.array_max(values)), total(lambda v: v)).first()
+    if not n:
+        return None, None
+    if low == high:
+        return low, 0.0
+    mean = added / n
+    return mean, math.sqrt(df.agg(total(lambda v: (v - mean) * (v - mean))).first()[0] / n)
 
 
 def apply_array_standardizer(df: DataFrame, array_col: str, mean: float | None, std: float | None,

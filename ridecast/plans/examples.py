@@ -19,7 +19,7 @@ from ridecast.plans.features import (DEMAND_FEATURES_SQL, feature_table, load_in
 from ridecast.session import new_work_dir, read_table
 from ridecast.sources import models
 from ridecast.sources import tagged as TG
-from ridecast.sources.files import (read_positional, refuse_inside, write_csv_parts, write_marked_csv,
+from ridecast.sources.files import (fill_up_parts, read_positional, refuse_inside, write_csv_parts, write_marked_csv,
                                    write_parquet)
 
 log = logging.getLogger("ridecast")
@@ -215,11 +215,12 @@ def predict_example_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Z-scores of example vectors with one mean and population deviation; the pair is stored."""
-    ex = valid_examples(spark, data_dir)
+    root = new_work_dir(spark, "standardizer")
+    write_parquet(valid_examples(spark, data_dir).select("file_name", "label", "features"), f"{root}/examples")
+    ex = spark.read.parquet(f"{root}/examples")
     mean, std = fit_array_standardizer(ex, "features")
-    path = new_work_dir(spark, "standardizer")
-    write_parquet(spark.createDataFrame([(mean, std)], "mean double, std double"), path)
-    log.info("standardizer mean=%s std=%s stored in %s", mean, std, path)
+    write_parquet(spark.createDataFrame([(mean, std)], "mean double, std double"), f"{root}/statistics")
+    log.info("standardizer mean=%s std=%s stored in %s", mean, std, root)
     z = apply_array_standardizer(ex, "features", mean, std, "z_features")
     return z.select("file_name", F.col("label")[0].cast("double").alias("label"), "z_features")
 
@@ -255,6 +256,7 @@ def compact_lines(lines: DataFrame, output: str, n_files: int = 1, inputs: list[
         raise ValueError(f"output {output!r} matches the input pattern {input_pattern!r}")
     data = lines.where(~F.col("file_name").startswith("_")).select(F.col("line").alias("value"))
     data.repartition(n_files).write.mode("overwrite").text(output)
+    fill_up_parts(output, n_files)
     return data.sparkSession.read.text(output).select(F.col("value").alias("line"))
 
 

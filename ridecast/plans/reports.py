@@ -168,22 +168,25 @@ def unknown_station_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per monthly extract: rows, late trips, exact repeats and trips also in another extract.
 
-    Rows are first collapsed to (content, file) counts with map-side partial
-    aggregation, so a group of many identical copies shrinks before any
-    shuffle; the files-per-content window then runs over those small groups.
+    Only a 128-bit fingerprint of a row's content and its file name are shuffled.
+    Rows are collapsed to (fingerprint, file) counts with map-side partial
+    aggregation, so a group of many identical copies shrinks before any shuffle.
     """
     trips = _trips(spark, data_dir)
     content = [c for c in trips.columns if c != "source_file"]
-    g = trips.groupBy(*content, "source_file").agg(F.count(F.lit(1)).alias("c"))
-    files = F.size(F.collect_set("source_file").over(Window.partitionBy(*content)))
-    g = g.withColumn("files", files)
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in content])  # hashing skips nulls
     file_month = F.regexp_extract("source_file", r"trips-([0-9]{4}-[0-9]{2})\.csv", 1)
-    late = T.month_text("starttime") != file_month
-    return (g.groupBy("source_file")
+    rows = trips.select("source_file", (T.month_text("starttime") != file_month).alias("late"),
+                        *[F.xxhash64(F.lit(seed), nulls, *content).alias(f"print_{seed}") for seed in (1, 2)])
+    groups = (rows.groupBy("print_1", "print_2", "source_file")
+              .agg(F.count(F.lit(1)).alias("c"), F.count_if("late").alias("late")))
+    same = Window.partitionBy("print_1", "print_2")
+    groups = groups.withColumn("shared", F.min("source_file").over(same) < F.max("source_file").over(same))
+    return (groups.groupBy("source_file")
             .agg(F.sum("c").cast("bigint").alias("rows"),
-                 F.sum(F.when(late, F.col("c")).otherwise(0)).cast("bigint").alias("late"),
+                 F.sum("late").cast("bigint").alias("late"),
                  F.sum(F.col("c") - 1).cast("bigint").alias("repeats"),
-                 F.sum(F.when(F.col("files") > 1, F.col("c")).otherwise(0)).cast("bigint").alias("cross_file")))
+                 F.sum(F.when(F.col("shared"), F.col("c")).otherwise(0)).cast("bigint").alias("cross_file")))
 
 
 def station_table(stations: DataFrame) -> DataFrame:

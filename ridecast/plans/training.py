@@ -7,10 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridecast.operators import demand as D
 from ridecast.operators import encoding as E
 from ridecast.operators import mlp
 from ridecast.operators import training as TR
 from ridecast.operators.profile import regression_metrics
+from ridecast.operators.scaling import standardize
 from ridecast.operators.windows import moving_average
 from ridecast.plans.features import load_inputs, split_features, staged_feature_table
 from ridecast.session import new_work_dir
@@ -173,16 +175,27 @@ def fit_count_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce("predicted", F.lit(0)).cast("bigint").alias("predicted")))
 
 
-def fit_small_network(spark: SparkSession, examples: DataFrame, feature_col: str = "features",
-                      label_col: str = "label", settings: TR.LocalSgdSettings | None = None) -> DataFrame:
-    """Train the small tanh network until the loss target or step cap; returns the loss per round.
+def weather_trip_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per two-hour bucket: the three scaled weather measures as ``features``, standardized trips as ``label``."""
+    readings, trips = load_inputs(spark, data_dir)
+    conditions, _ = D.condition_features(readings)
+    demand = D.station_demand(trips).groupBy("bucket_start").agg(F.sum("trips").alias("trips"))
+    rows, _ = standardize(conditions.join(demand, "bucket_start"), ["trips"])
+    measures = list(D.SCALED_COLUMNS.values())
+    return rows.dropna(subset=[*measures, "trips"]).select(F.array(*measures).alias("features"), F.array("trips").alias("label"))
+
 
-    ``examples`` holds fixed-width ``array<double>`` features and labels.
+def fit_until_converged(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a bucket's trips from its weather with the small tanh network; returns the loss per round.
+
+    Training ends when the loss is below its target or after the most steps. The
+    examples, one per bucket, are written once and read in every round.
     """
-    s = settings or TR.LocalSgdSettings()
-    first = examples.select(F.size(feature_col).alias("i"), F.size(label_col).alias("o")).first()
-    if first is None:
-        return spark.createDataFrame([], "round int, steps bigint, loss double")
-    _, history = TR.local_sgd(spark, examples, feature_col, label_col, int(first["i"]), int(first["o"]), s)
-    return spark.createDataFrame([(h["round"], h["steps"], h["loss"]) for h in history],
-                                 "round int, steps bigint, loss double")
+    path = new_work_dir(spark, "small_network")
+    write_parquet(weather_trip_examples(spark, data_dir), path)
+    examples = spark.read.parquet(path)
+    schema = "round int, steps bigint, loss double"
+    if examples.isEmpty():
+        return spark.createDataFrame([], schema)
+    _, history = TR.local_sgd(spark, examples, "features", "label", len(D.SCALED_COLUMNS), 1, TR.LocalSgdSettings())
+    return spark.createDataFrame([(h["round"], h["steps"], h["loss"]) for h in history], schema)

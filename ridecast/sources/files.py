@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +36,14 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return n
 
 
+def fill_up_parts(folder: str, n_files: int) -> None:
+    """Add empty text files until ``folder`` holds ``n_files`` part files; Spark writes none for an empty partition."""
+    store, inner = fs.FileSystem.from_uri(folder)
+    parts = [f for f in store.get_file_info(fs.FileSelector(inner)) if f.base_name.startswith("part-")]
+    for number in range(len(parts), n_files):
+        store.open_output_stream(f"{inner}/part-empty-{number:05d}.txt").close()
+
+
 def write_csv_parts(df: DataFrame, path: str, inputs: list[str] = (), sep: str = ",",
                     null_value: str = "") -> int:
     """Overwrite ``path`` with headerless delimited part files; returns rows written."""

@@ -78,3 +78,10 @@ def test_extract_loading_is_idempotent_and_rejects_foreign_headers(spark, scratc
     assert twice == once
     months = {r["start_month"] for r in X.read_trip_table(spark, table).select("start_month").collect()}
     assert months == {"2024-01", "2024-02"}
+
+
+def test_compaction_adds_empty_files_when_lines_are_few(spark, scratch):
+    lines = spark.createDataFrame([("part-0", "a"), ("part-1", "b")], "file_name string, line string")
+    out = os.path.join(scratch, "few")
+    assert sorted(r["line"] for r in compact_lines(lines, out, n_files=4).collect()) == ["a", "b"]
+    assert len([f for f in os.listdir(out) if f.startswith("part-")]) == 4

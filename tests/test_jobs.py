@@ -247,3 +247,9 @@ def test_loss_moving_average_has_no_full_window_in_fifty_steps(spark, small_dir)
     out = training.training_loss_moving_average(spark, small_dir)
     assert out.columns == ["step", "moving_loss"]
     assert out.count() == max(0, 50 - 100 + 1)
+
+
+def test_small_network_learns_trips_from_weather(spark, small_dir):
+    out = training.fit_until_converged(spark, small_dir).orderBy("round").collect()
+    assert out[-1]["loss"] < 0.95 * out[0]["loss"]
+    assert out[-1]["loss"] < 0.0015 or out[-1]["steps"] == 10_000

@@ -55,12 +55,12 @@ def test_vector_predictions_equal_a_local_forward_pass(spark):
     net = mlp.glorot_network([4, 3, 1], seed=4)
     rng = np.random.default_rng(1)
     X = rng.normal(size=(30, 4)).astype(np.float32)
-    df = spark.createDataFrame([(i, [float(v) for v in X[i]]) for i in range(30)] + [(30, [1.0, 2.0])],
+    df = spark.createDataFrame([(i, [float(v) for v in X[i]]) for i in range(30)] + [(30, [1.0, 2.0]), (31, [1.0, None, 2.0, 3.0]), (32, None)],
                                "i int, f array<float>")
     pred = mlp.vector_predictor(spark, net)
-    got = {r["i"]: r["p"] for r in df.select("i", pred("f").alias("p")).collect()}
+    got = {r["i"]: r["p"] for r in df.select("i", pred(F.col("f")).alias("p")).collect()}
     want = mlp.forward(net.astype(np.float32), X)[:, 0]
-    assert got[30] is None
+    assert got[30] is None and got[31] is None and got[32] is None
     assert np.allclose([got[i] for i in range(30)], want, rtol=1e-6, atol=1e-6)
 
 

@@ -9,6 +9,7 @@ only if its digits or parts are possible for that kind.
 from __future__ import annotations
 
 import re
+import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -28,7 +29,7 @@ LABELS = ["other"] + [f"{part}-{kind}" for kind in KINDS for part in ("first", "
 FEATURES = 1 << 13
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-_LOCAL = "".join(map(chr, [*range(48, 58), *range(65, 91), *range(97, 123)])) + "._%+-"
+_LOCAL = frozenset(string.ascii_letters + string.digits + "._%+-")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9]+(?:[ -][0-9]+)*")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
@@ -61,8 +62,9 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     found, end = [], 0
     if "@" in text:
         for m in _DOMAIN.finditer(text):
-            before = text[end:m.start()]
-            start = end + len(before.rstrip(_LOCAL))
+            start = m.start()
+            while start > end and text[start - 1] in _LOCAL:
+                start -= 1
             if start < m.start():
                 found.append((start, m.end(), "email"))
                 end = m.end()

@@ -106,7 +106,7 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
 
 def confirmed_spans(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of encoded private keys and signed tokens that parse."""
-    found, end = [], 0
+    found = []
     if "PRIVATE KEY-----" in text:
         for m in _PEM.finditer(text):
             if is_private_key(from_base64(re.sub(r"\\[nr]|\s", "", m[1]))):

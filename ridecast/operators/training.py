@@ -8,7 +8,7 @@ weights, Spark adds the gradients up, and the driver updates the weights with
 the sum. Examples never reach the driver, and the written plan survives the
 loss of an executor.
 
-Local SGD with averaging (the small toy network): every round each
+Local SGD with averaging (the small network): every round each
 partition takes many small steps from the broadcast weights, and the driver
 averages the partition models (parallel SGD in the style of Zinkevich et
 al., 2010), stopping once the full-data loss falls below a threshold.

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.functions import timebuckets as T
 from ridecast.operators import demand as D
 from ridecast.operators import weather as W
+from ridecast.operators.relational import derive_column, transform_table
 from ridecast.operators.scaling import apply_minmax, fit_minmax, stats_frame
-from ridecast.session import new_work_dir, read_table
+from ridecast.session import new_work_dir, read_table, ship_package
 from ridecast.sources.files import write_parquet
 from ridecast.plans.weather import CLEAN_WEATHER_READINGS_SQL, CONDITION_FEATURES_SQL
 from ridecast.plans.trips import STATION_DEMAND_SQL
@@ -92,6 +95,15 @@ SELECT m.start_month, coalesce(l.station_buckets, 0) AS lost_station_buckets, co
 FROM m LEFT JOIN l USING (start_month)
 """
 
+# Least-squares slope of log demand over each scaled measure, per station.
+STATION_WEATHER_RESPONSE_SQL = "WITH f AS (" + DEMAND_FEATURES_SQL + r"""),
+m AS (SELECT station_id, ln(demand) AS y, unnest(['n_temp', 'n_humidity', 'n_wind']) AS measure,
+             unnest([n_temp, n_humidity, n_wind]) AS x FROM f WHERE station_id IS NOT NULL),
+g AS (SELECT station_id, measure, count(x) AS rows, count(DISTINCT x) AS places, regr_slope(y, x) AS slope FROM m GROUP BY 1, 2)
+SELECT station_id, measure, rows, CASE WHEN places >= 2 THEN CASE WHEN abs(slope) < 1e-9 THEN 0 ELSE slope END END AS slope
+FROM g
+"""
+
 
 def load_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Clean weather readings and the raw trip log."""
@@ -206,3 +218,30 @@ def train_test_features(spark: SparkSession, data_dir: str) -> DataFrame:
     log.info("train/test features (test month %s) written to %s", test_month, root)
     out = spark.read.parquet(f"{root}/features")
     return out.select("split", *D.FEATURE_COLUMNS)
+
+
+def weather_slopes(rows: pd.DataFrame) -> pd.DataFrame:
+    """Slope of the least-squares line of ``log_demand`` over each scaled measure of one station's rows."""
+    out = []
+    for measure in D.SCALED_COLUMNS.values():
+        known = rows[[measure, "log_demand"]].dropna().to_numpy(dtype="float64")
+        slope = None
+        if len(np.unique(known[:, 0])) > 1:
+            x, y = (known - known.mean(axis=0)).T
+            slope = float(x @ y / (x @ x))
+            slope = 0.0 if abs(slope) < 1e-9 else slope
+        out.append((rows["station_id"].iloc[0], measure, len(known), slope))
+    return pd.DataFrame(out, columns=["station_id", "measure", "rows", "slope"])
+
+
+def station_weather_response(spark: SparkSession, data_dir: str, expression: Column | str = "ln(demand)", name: str = "log_demand",
+                             per_station=weather_slopes,
+                             schema: str = "station_id long, measure string, rows long, slope double") -> DataFrame:
+    """Add a column by ``expression``, then apply ``per_station`` to all feature rows of each station.
+
+    By default it estimates how demand follows the weather. A station has at
+    most one row per two-hour bucket, so its rows fit into a task.
+    """
+    ship_package(spark)
+    rows = derive_column(feature_table(spark, data_dir).where(F.col("station_id").isNotNull()), name, expression)
+    return transform_table(rows, per_station, ["station_id"], schema)

@@ -94,6 +94,12 @@ SELECT station_id, docks,
 FROM stations
 """
 
+# Distinct (name, docks, status) versions of each listed station.
+STATION_CHANGES_SQL = """
+SELECT station_id, station_name, docks, status, count(*) AS listings, count(*) OVER (PARTITION BY station_id) AS versions
+FROM stations GROUP BY 1, 2, 3, 4
+"""
+
 
 def _trips(spark, data_dir):
     return read_table(spark, data_dir, "trip_log")
@@ -217,6 +223,13 @@ def station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/stations")
 
 
+def station_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listed versions of each station (name spelling, docks, status), to track renames and removals."""
+    versions = (read_table(spark, data_dir, "stations").groupBy("station_id", "station_name", "docks", "status")
+                .agg(F.count(F.lit(1)).alias("listings")))
+    return versions.withColumn("versions", F.count(F.lit(1)).over(Window.partitionBy("station_id")))
+
+
 def dock_char_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's dock count as the character codes of its digits, left-padded to three."""
     stations = read_table(spark, data_dir, "stations")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridecast.operators import encoding as E
@@ -14,6 +14,7 @@ from ridecast.operators.profile import regression_metrics
 from ridecast.plans.features import DEMAND_FEATURES_SQL, feature_table
 from ridecast.session import new_work_dir, read_table
 from ridecast.sources import models
+from ridecast.sources.files import write_parquet
 
 log = logging.getLogger("ridecast")
 
@@ -126,6 +127,22 @@ SELECT demand, s IS NOT NULL AS known_station,
 FROM e CROSS JOIN w
 """
 
+# How often each category value occurs in the feature table and in valid requests.
+REQUEST_MIX_DRIFT_SQL = "WITH f AS (" + DEMAND_FEATURES_SQL + r"""),
+r AS (SELECT * FROM (""" + PARSE_SCORE_REQUESTS_SQL + r""") WHERE error IS NULL),
+v AS (SELECT 'period' AS feature, period AS value, 1 AS f, 0 AS r FROM f
+      UNION ALL SELECT 'weekday', weekday, 1, 0 FROM f
+      UNION ALL SELECT 'station_id', CAST(station_id AS VARCHAR), 1, 0 FROM f
+      UNION ALL SELECT 'period', time_bucket, 0, 1 FROM r
+      UNION ALL SELECT 'weekday', day, 0, 1 FROM r
+      UNION ALL SELECT 'station_id', regexp_replace(station_id, '^0*([0-9]+)(\.0+)?$', '\1'), 0, 1 FROM r),
+c AS (SELECT feature, value, sum(f) AS feature_rows, sum(r) AS requests FROM v WHERE value IS NOT NULL GROUP BY 1, 2)
+SELECT feature, value, feature_rows, requests,
+       feature_rows / nullif(sum(feature_rows) OVER (PARTITION BY feature), 0) AS feature_share,
+       requests / nullif(sum(requests) OVER (PARTITION BY feature), 0) AS request_share
+FROM c
+"""
+
 
 def _lists(spark, data_dir):
     return E.supplied_lists(spark, read_table(spark, data_dir, "category_lists"))
@@ -267,3 +284,29 @@ def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_dir(spark, "model_round_trip")
     models.save_weights(weights, path)
     return models.load_weights(spark, path)
+
+
+def request_mix_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shares of each period, weekday and station in scoring requests and in the feature table.
+
+    Shares that drift apart show that the model meets other cases than it was
+    trained on. The counts per value are written once; the totals per feature,
+    three rows, are joined to them.
+    """
+    def counted(rows: DataFrame, period: str, day: str, station: Column, name: str) -> DataFrame:
+        pairs = F.array(*[F.struct(F.lit(feature).alias("feature"), value.alias("value"))
+                          for feature, value in (("period", F.col(period)), ("weekday", F.col(day)), ("station_id", station))])
+        return rows.select(F.inline(pairs)).where(F.col("value").isNotNull()).groupBy("feature", "value").agg(F.count(F.lit(1)).alias(name))
+
+    requests = parse_score_requests(spark, data_dir).where(F.col("error").isNull())
+    number = F.regexp_replace("station_id", r"^0*([0-9]+)(\.0+)?\z", "$1")
+    seen = counted(requests, "time_bucket", "day", number, "requests")
+    known = counted(feature_table(spark, data_dir), "period", "weekday", F.col("station_id").cast("string"), "feature_rows")
+    path = new_work_dir(spark, "request_mix")
+    write_parquet(known.join(seen, ["feature", "value"], "full").fillna(0, ["feature_rows", "requests"]), path)
+    counts = spark.read.parquet(path)
+    totals = counts.groupBy("feature").agg(F.sum("feature_rows").alias("all_rows"), F.sum("requests").alias("all_requests"))
+    return (counts.join(F.broadcast(totals), "feature")
+            .select("feature", "value", "feature_rows", "requests",
+                    F.try_divide("feature_rows", "all_rows").alias("feature_share"),
+                    F.try_divide("requests", "all_requests").alias("request_share")))

@@ -103,6 +103,12 @@ SELECT reporttpye, count(*) AS reports, count(*) FILTER (WHERE copies > 1) AS re
 FROM g GROUP BY 1
 """
 
+# The last delivery of each report.
+LATEST_WEATHER_REPORTS_SQL = """
+SELECT * FROM weather_deliveries
+QUALIFY row_number() OVER (PARTITION BY station, date, reporttpye ORDER BY delivery_seq DESC) = 1
+"""
+
 
 def parse_weather_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each weather date text with its zoneless reading time (null when it does not parse)."""
@@ -146,6 +152,14 @@ def weather_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count_if(F.col("versions") > 1).cast("bigint").alias("corrected")))
 
 
+def latest_weather_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per weather report: its last delivery, which wins as a whole, blank cells included."""
+    feed = read_table(spark, data_dir, "weather_deliveries")
+    report = ["station", "date", "reporttpye"]
+    version = F.struct("delivery_seq", *[c for c in feed.columns if c not in [*report, "delivery_seq"]])
+    return feed.groupBy(*report).agg(F.max(version).alias("last")).select(*report, "last.*").select(*feed.columns)
+
+
 def weather_bucket_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Period label and date-period key of every parseable hourly report."""
     raw = read_table(spark, data_dir, "weather_readings")

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from ridecast.plans import examples, features, profiles, reports, scoring, trips, weather
+from ridecast.plans import examples, features, fleet, profiles, reports, scoring, trips, weather
 from ridecast.testing import compare_with_sql
 
 CASES = [
@@ -62,6 +62,13 @@ CASES = [
     (features.trips_without_weather, features.TRIPS_WITHOUT_WEATHER_SQL),
     (weather.weather_corrections, weather.WEATHER_CORRECTIONS_SQL),
     (weather.weather_drop_counts, weather.WEATHER_DROP_COUNTS_SQL),
+    (weather.latest_weather_reports, weather.LATEST_WEATHER_REPORTS_SQL),
+    (fleet.deduplicate_trips, fleet.DEDUPLICATE_TRIPS_SQL),
+    (fleet.station_net_flow, fleet.STATION_NET_FLOW_SQL),
+    (fleet.bike_relocations, fleet.BIKE_RELOCATIONS_SQL),
+    (features.station_weather_response, features.STATION_WEATHER_RESPONSE_SQL),
+    (reports.station_changes, reports.STATION_CHANGES_SQL),
+    (scoring.request_mix_drift, scoring.REQUEST_MIX_DRIFT_SQL),
 ]
 
 

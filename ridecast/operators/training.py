@@ -159,11 +159,15 @@ def step_gradient(spark: SparkSession, batch: DataFrame, net: mlp.Network, off:
 
 
 def train_sgd(spark: SparkSession, plan_path: str, net: mlp.Network, off: Offsets, s: SgdSettings,
-              loss: str = "squared", n_classes: int = 1, on_epoch=None) -> tuple[mlp.Network, list[dict]]:
-    """Run the planned minibatch steps; returns the trained network and the per-step loss log."""
+              loss: str = "squared", n_classes: int = 1, on_epoch=None, history: list[dict] = (),
+              last_step: int | None = None) -> tuple[mlp.Network, list[dict]]:
+    """Run the planned minibatch steps; returns the trained network and the per-step loss log.
+
+    Goes on behind the steps in ``history``, and stops early after ``last_step``.
+    """
     plan = spark.read.parquet(plan_path)
-    history = []
-    for step in range(s.steps):
+    history = list(history)
+    for step in range(history[-1]["step"] if history else 0, s.steps if last_step is None else last_step):
         epoch = step // s.steps_per_epoch
         batch = plan.where(F.col("step") == step).drop("step", "slice")
         grad, loss_sum, n = step_gradient(spark, batch, net, off, loss, n_classes, s.dropout, s.seed, step)
@@ -180,6 +184,34 @@ def train_sgd(spark: SparkSession, plan_path: str, net: mlp.Network, off: Offset
     return net, history
 
 
+CHECKPOINT_SCHEMA = "weights array<double>, history array<struct<step int, epoch int, rows long, loss double>>"
+
+
+def resume_sgd(spark: SparkSession, plan_path: str, net: mlp.Network, off: Offsets, s: SgdSettings, path: str,
+               samples: int = 500_000, last_step: int | None = None) -> tuple[mlp.Network, list[dict], int]:
+    """:func:`train_sgd` that can be stopped: it goes on from the last checkpoint in ``path``, if there is one.
+
+    A checkpoint is one row with all weights and the loss log, so it is either
+    complete or absent. One is stored at the end of an epoch after every
+    ``samples`` samples. Also returns the step from which the run went on.
+    """
+    def store(rows: list[tuple]) -> None:
+        spark.createDataFrame(rows, CHECKPOINT_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+
+    def on_epoch(epoch: int, net: mlp.Network, history: list[dict]) -> None:
+        if epoch * s.epoch_size // samples > (epoch - 1) * s.epoch_size // samples:
+            store([(_flatten(net.A, net.b).tolist(), [(h["step"], h["epoch"], h["rows"], h["loss"]) for h in history])])
+
+    store([])  # makes the folder, so that a first run can read it
+    last = spark.read.schema(CHECKPOINT_SCHEMA).parquet(path).orderBy(F.size("history").desc()).first()
+    history = [h.asDict() for h in last["history"]] if last else []
+    if last:
+        net = mlp.Network(*_unflatten(np.array(last["weights"]), net), net.activation)
+    start = history[-1]["step"] if history else 0
+    net, history = train_sgd(spark, plan_path, net, off, s, on_epoch=on_epoch, history=history, last_step=last_step)
+    return net, history, start
+
+
 # ---------------------------------------------------------------- local SGD with averaging
 
 

@@ -148,6 +148,31 @@ def training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return vectors_of(encoded, layout).select("label", "features")
 
 
+def raw_and_standardized_examples(spark: SparkSession, data_dir: str,
+                                  names: tuple[str, str, str, str] = ("labels", "features", "rawlabels", "rawfeatures")) -> DataFrame:
+    """Each example's standardized and raw label and vector, written on one tagged line and read back.
+
+    ``names`` are the fields of the line: standardized label and vector, then the
+    raw ones. The means and deviations are stored, to undo the scaling later.
+    """
+    root = new_work_dir(spark, "named_examples")
+    features = staged_feature_table(spark, data_dir, root)
+    encoded, layout = stage_encoded(spark, features.dropna(subset=["n_temp", "n_humidity", "n_wind"]),
+                                    E.fit_vocabulary(features), f"{root}/encoded")
+    vectors = vectors_of(encoded, layout)
+    scaled, statistics = {}, []
+    for column in ("label", "features"):
+        mean, std = fit_array_standardizer(vectors, column)
+        statistics.append((column, mean, std))
+        vectors = apply_array_standardizer(vectors, column, mean, std, f"z_{column}")
+        scaled[column] = F.transform(f"z_{column}", lambda v: F.coalesce(v, F.lit(0.0)).cast("float"))
+    write_parquet(spark.createDataFrame(statistics, "name string, mean double, std double"), f"{root}/statistics")
+    columns = [scaled["label"], scaled["features"], F.col("label"), F.col("features")]
+    n = _write_lines(vectors.select(TG.named_line(dict(zip(names, columns))).alias("value")), f"{root}/tagged")
+    log.info("exported %d lines with raw and standardized vectors to %s/tagged", n, root)
+    return TG.named_vectors(spark.read.text(f"{root}/tagged"), list(names), "value")
+
+
 def one_hot_demand_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct demand value as a class in ascending order, with its one-hot array."""
     classes, n = E.one_hot_classes(feature_table(spark, data_dir), "demand")

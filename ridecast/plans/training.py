@@ -14,6 +14,7 @@ from ridecast.operators import training as TR
 from ridecast.operators.profile import regression_metrics
 from ridecast.operators.scaling import standardize
 from ridecast.operators.windows import moving_average
+from ridecast.plans.examples import encode_with_vocabulary, labelled_vectors
 from ridecast.plans.features import load_inputs, split_features, staged_feature_table
 from ridecast.session import new_work_dir
 from ridecast.sources import models
@@ -34,14 +35,6 @@ def compact_rows(vectors: DataFrame) -> DataFrame:
                     F.col("demand").cast("double").alias("y")))
 
 
-def _encode(features: DataFrame, vocab: DataFrame) -> tuple[DataFrame, E.Layout]:
-    slots = E.fitted_slots(vocab)
-    layout = E.layout_of(slots)
-    enc = E.attach_slots(features, slots, F.col("period"), F.col("weekday"), F.col("station_id"),
-                         entries=layout.entries)
-    return enc, layout
-
-
 def _offsets(layout: E.Layout) -> TR.Offsets:
     return TR.Offsets(layout.day_offset, layout.weather_offset, layout.station_offset, layout.width)
 
@@ -52,23 +45,33 @@ def _stage_compact(spark: SparkSession, enc: DataFrame, root: str, name: str) ->
     return spark.read.parquet(f"{root}/{name}"), n
 
 
-def train_regressor(spark: SparkSession, train_features: DataFrame, root: str,
-                    settings: TR.SgdSettings | None = None, on_epoch=None):
-    """Fit lists on the training rows, plan minibatches and run SGD; stores model, lists and loss log."""
-    s = settings or TR.SgdSettings()
-    vocab = E.fit_vocabulary(train_features)
-    models.save_vocabulary(vocab, root)
+def prepare_training(spark: SparkSession, train_features: DataFrame, root: str, s: TR.SgdSettings):
+    """Fit and store the lists, plan the minibatches below ``root``; returns rows, lists, layout and the first network."""
+    models.save_vocabulary(E.fit_vocabulary(train_features), root)
     vocab = models.load_vocabulary(spark, root)
-    enc, layout = _encode(train_features, vocab)
+    enc, layout = encode_with_vocabulary(train_features, vocab)
     compact, n = _stage_compact(spark, enc, root, "train_rows")
-    if n == 0:
-        raise ValueError("no training rows: every feature row has a null measure or the table is empty")
-    TR.plan_minibatches(compact, n, s, f"{root}/minibatches")
-    net = mlp.glorot_network([layout.width, *s.hidden, 1], s.seed, "relu")
-    net, history = TR.train_sgd(spark, f"{root}/minibatches", net, _offsets(layout), s, on_epoch=on_epoch)
+    if n:
+        TR.plan_minibatches(compact, n, s, f"{root}/minibatches")
+    return n, vocab, layout, mlp.glorot_network([layout.width, *s.hidden, 1], s.seed, "relu")
+
+
+def store_model(spark: SparkSession, net: mlp.Network, history: list[dict], root: str) -> None:
+    """Write the weights and the loss of every step below ``root``."""
     models.save_weights(mlp.network_frame(spark, net), root)
     models.save_table(spark.createDataFrame([(h["step"], h["epoch"], h["rows"], h["loss"]) for h in history],
                                             "step bigint, epoch int, rows bigint, loss double"), root, "loss_log")
+
+
+def train_regressor(spark: SparkSession, train_features: DataFrame, root: str,
+                    settings: TR.SgdSettings | None = None):
+    """Fit lists on the training rows, plan minibatches and run SGD; stores model, lists and loss log."""
+    s = settings or TR.SgdSettings()
+    n, vocab, layout, net = prepare_training(spark, train_features, root, s)
+    if n == 0:
+        raise ValueError("no training rows: every feature row has a null measure or the table is empty")
+    net, history = TR.train_sgd(spark, f"{root}/minibatches", net, _offsets(layout), s)
+    store_model(spark, net, history, root)
     return net, history, vocab, layout
 
 
@@ -80,13 +83,41 @@ def fit_demand_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.load_weights(spark, root)
 
 
-def training_loss_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trailing mean of the per-minibatch training loss over 100 steps (full windows only)."""
+# A long training run: 100 epochs of 50,000 samples, 500 steps.
+LONG_RUN = TR.SgdSettings(epochs=100)
+
+
+def training_loss_moving_average(spark: SparkSession, data_dir: str, settings: TR.SgdSettings = LONG_RUN,
+                                 window: int = LOSS_WINDOW) -> DataFrame:
+    """Trailing mean of the per-minibatch loss over 100 steps of a long training run (full windows only)."""
     root = new_work_dir(spark, "demand_regressor")
-    train_regressor(spark, staged_feature_table(spark, data_dir, root), root)
+    n, _, layout, net = prepare_training(spark, staged_feature_table(spark, data_dir, root), root, settings)
+    if n == 0:
+        return spark.createDataFrame([], "step bigint, moving_loss double")
+    store_model(spark, *TR.train_sgd(spark, f"{root}/minibatches", net, _offsets(layout), settings), root)
     loss_log = spark.read.parquet(f"{root}/loss_log").withColumn("run", F.lit(root))
-    out = moving_average(loss_log, "loss", ["step"], ["run"], LOSS_WINDOW, "moving_loss")
-    return out.select("step", "moving_loss")
+    return moving_average(loss_log, "loss", ["step"], ["run"], window, "moving_loss").select("step", "moving_loss")
+
+
+def resume_regressor_training(spark: SparkSession, data_dir: str, settings: TR.SgdSettings = LONG_RUN,
+                              samples: int = 500_000, stop_epoch: int = 56) -> DataFrame:
+    """Stop a long training run during ``stop_epoch`` and finish it from its last checkpoint.
+
+    Returns the loss of every epoch and the run, 1 or 2, that it comes from.
+    Both runs use the minibatches that were planned and written once.
+    """
+    root = new_work_dir(spark, "resumed_regressor")
+    schema = "epoch int, samples_seen bigint, run int, train_loss double"
+    n, _, layout, net = prepare_training(spark, staged_feature_table(spark, data_dir, root), root, settings)
+    if n == 0:
+        return spark.createDataFrame([], schema)
+    job = (spark, f"{root}/minibatches", net, _offsets(layout), settings, f"{root}/checkpoints", samples)
+    TR.resume_sgd(*job, last_step=(stop_epoch - 1) * settings.steps_per_epoch + 1)
+    net, history, start = TR.resume_sgd(*job)
+    store_model(spark, net, history, root)
+    return (spark.read.parquet(f"{root}/loss_log").groupBy("epoch")
+            .agg(F.avg("loss").alias("train_loss"), F.max(F.when(F.col("step") > start, 2).otherwise(1)).alias("run"))
+            .select("epoch", (F.col("epoch").cast("bigint") * settings.epoch_size).alias("samples_seen"), "run", "train_loss"))
 
 
 def validation_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,20 +149,13 @@ def validation_history(spark: SparkSession, data_dir: str) -> DataFrame:
         rows.append((epoch, s.epoch_size * epoch, float(sum(losses) / max(1, len(losses))),
                      m["mse"], m["mae"], m["rmse"]))
 
-    vocab = E.fit_vocabulary(train)
-    models.save_vocabulary(vocab, root)
-    vocab = models.load_vocabulary(spark, root)
-    val_enc, layout = _encode(test.where(F.col("n_temp").isNotNull() & F.col("n_humidity").isNotNull()
-                                         & F.col("n_wind").isNotNull()), vocab)
-    write_parquet(val_enc, f"{root}/validation_rows")
-    state["val"] = (spark.read.parquet(f"{root}/validation_rows"), layout)
-    enc, _ = _encode(train, vocab)
-    compact, n = _stage_compact(spark, enc, root, "train_rows")
+    n, vocab, layout, net = prepare_training(spark, train, root, s)
     if n == 0:
         log.warning("no training rows before the test month; no epoch was trained")
         return spark.createDataFrame([], schema)
-    TR.plan_minibatches(compact, n, s, f"{root}/minibatches")
-    net = mlp.glorot_network([layout.width, *s.hidden, 1], s.seed, "relu")
+    val_enc, _ = encode_with_vocabulary(test.dropna(subset=["n_temp", "n_humidity", "n_wind"]), vocab)
+    write_parquet(val_enc, f"{root}/validation_rows")
+    state["val"] = (spark.read.parquet(f"{root}/validation_rows"), layout)
     TR.train_sgd(spark, f"{root}/minibatches", net, _offsets(layout), s, on_epoch=on_epoch)
     return spark.createDataFrame(rows, schema)
 
@@ -151,7 +175,6 @@ def fit_count_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     models.save_vocabulary(vocab, root)
     vocab = models.load_vocabulary(spark, root)
     classes, n_classes = E.one_hot_classes(features, "demand")
-    from ridecast.plans.examples import labelled_vectors
     vectors, layout = labelled_vectors(features, vocab)
     data = (vectors.where(F.forall("features", lambda x: x.isNotNull()))
             .join(classes, "demand")

@@ -32,16 +32,35 @@ def number_text(v: Column) -> Column:
             .otherwise(exact))
 
 
-def tagged_line(label: Column, features: Column) -> Column:
-    """``|label <l...> |features <f...> `` with single spaces and a trailing space.
+def named_line(vectors: dict[str, Column]) -> Column:
+    """``|name <values>`` for each named vector, separated by single spaces.
 
-    A null anywhere in either vector gives a null line (the row is not exportable).
+    A null anywhere in a vector gives a null line (the row is not exportable).
     """
     def body(arr):
         parts = F.transform(arr, number_text)
         ok = F.forall(arr, lambda x: x.isNotNull()) & arr.isNotNull()
         return F.when(ok, F.array_join(parts, " "))
-    return F.concat(F.lit("|label "), body(label), F.lit(" |features "), body(features), F.lit(" "))
+
+    fields = [F.concat(F.lit(f"|{name} "), body(vector)) for name, vector in vectors.items()]
+    return F.when(F.forall(F.array(*fields), lambda field: field.isNotNull()), F.array_join(F.array(*fields), " "))
+
+
+def named_vectors(lines: DataFrame, names: list[str], line_col: str = "line") -> DataFrame:
+    """The vectors written under ``names``, as float arrays, whatever else a line holds and in any order.
+
+    A field that a line lacks gives null, and so does a value that is no number.
+    """
+    def vector(name: str) -> Column:
+        values = F.rtrim(F.regexp_extract(line_col, rf"(?:^| )\|\Q{name}\E ([^|]*)", 1))
+        return F.when(values != "", F.transform(F.split(values, " "), lambda v: v.try_cast("float")))
+
+    return lines.select(*[vector(name).alias(name) for name in names])
+
+
+def tagged_line(label: Column, features: Column) -> Column:
+    """``|label <l...> |features <f...> `` with single spaces and a trailing space; null if either holds a null."""
+    return F.concat(named_line({"label": label, "features": features}), F.lit(" "))
 
 
 def _one_hot_text(slot: Column, n: int) -> Column:

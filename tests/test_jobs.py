@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ridecast.operators import mlp
+from ridecast.operators.training import SgdSettings
 from ridecast.plans import examples, features, profiles, reports, scoring, training, trips
 
 
@@ -243,10 +244,31 @@ def test_model_round_trip_keeps_every_weight(spark, small_dir):
         map(tuple, raw.select("layer", "out_unit", "in_unit", "weight").collect()), key=key)
 
 
-def test_loss_moving_average_has_no_full_window_in_fifty_steps(spark, small_dir):
-    out = training.training_loss_moving_average(spark, small_dir)
-    assert out.columns == ["step", "moving_loss"]
-    assert out.count() == max(0, 50 - 100 + 1)
+def test_loss_moving_average_follows_full_windows_of_the_loss(spark, small_dir):
+    short = SgdSettings(hidden=(4,), batch_size=500, epoch_size=1000, epochs=3)
+    out = training.training_loss_moving_average(spark, small_dir, short, window=4).orderBy("step").collect()
+    assert [r["step"] for r in out] == [4, 5, 6]
+    assert all(0 <= r["moving_loss"] < float("inf") for r in out)
+
+
+def test_a_stopped_training_run_goes_on_from_its_last_checkpoint(spark, small_dir):
+    short = SgdSettings(hidden=(4,), batch_size=500, epoch_size=1000, epochs=6)
+    stopped = training.resume_regressor_training(spark, small_dir, short, samples=2000, stop_epoch=4).orderBy("epoch").collect()
+    assert [(r["epoch"], r["samples_seen"], r["run"]) for r in stopped] == [(e, 1000 * e, 1 if e <= 2 else 2) for e in range(1, 7)]
+    # Stopped in its first epoch, before any checkpoint, the second run does all the work.
+    whole = training.resume_regressor_training(spark, small_dir, short, samples=2000, stop_epoch=1).orderBy("epoch").collect()
+    assert {r["run"] for r in whole} == {2}
+    assert all(abs(a["train_loss"] - b["train_loss"]) < 1e-6 for a, b in zip(stopped, whole))
+
+
+def test_raw_and_standardized_vectors_return_from_one_line(spark, small_dir):
+    rows = examples.raw_and_standardized_examples(spark, small_dir).collect()
+    want = examples.training_examples(spark, small_dir).where("forall(features, v -> v is not null)")
+    assert Counter((tuple(r["rawlabels"]), tuple(r["rawfeatures"])) for r in rows) == Counter(
+        (tuple(r["label"]), tuple(r["features"])) for r in want.collect())
+    for raw, scaled in (("rawlabels", "labels"), ("rawfeatures", "features")):
+        values = np.array([r[raw] for r in rows], dtype="float64")
+        assert np.allclose([r[scaled] for r in rows], (values - values.mean()) / values.std(), atol=1e-4)
 
 
 def test_small_network_learns_trips_from_weather(spark, small_dir):

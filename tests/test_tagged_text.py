@@ -7,6 +7,12 @@ from pyspark.sql import functions as F
 from ridecast.sources import tagged as TG
 
 
+def test_named_fields_are_found_in_any_order_and_by_their_whole_name(spark):
+    lines = spark.createDataFrame([("|rawlabels 5 |labels 1 -0.5",), ("|labels 2 |other 9 |rawlabels x ",), ("",)], "line string")
+    got = [tuple(r) for r in TG.named_vectors(lines, ["labels", "rawlabels"]).collect()]
+    assert got == [([1.0, -0.5], [5.0]), ([2.0], [None]), (None, None)]
+
+
 def test_whole_label_and_plain_numbers_are_written(spark):
     df = spark.createDataFrame([([12.0], [1.0, 0.0, 0.25, 1e-5, 12345678.5, -2.0])],
                                "label array<double>, features array<double>")

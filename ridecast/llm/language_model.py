@@ -1,11 +1,16 @@
 """Log-probabilities of texts under a log-bilinear language model.
 
-The model predicts a word's place in a small vocabulary from the two words
-before it: each context word has a matrix row, their sum is compared with the
-word's own row, and a bias is added. It is trained by noise-contrastive
-estimation on the counts of all word triples of the training texts. Words
-outside the vocabulary share one place, and the model multiplies that place's
-probability by the word's smoothed share of all such words.
+The model predicts a word from the two words before it: each context word has a
+vector, and their sum is compared with the word's own vector. The most frequent
+words, up to ``FREQUENT``, have vectors of their own. The others share one place,
+and the model multiplies that place's probability by the word's smoothed share
+of all such words.
+
+Words are dealt into classes by frequency. A word's probability is that of its
+class times that of the word within the class, so exact normalization compares a
+context with a few hundred vectors and not with all of them. The vectors are
+trained by noise-contrastive estimation on every word of the training texts.
+Each task trains on its own texts, and after each round the results are averaged.
 
 Word counts cover every training text. The most frequent words are looked up
 inside the scoring tasks, from a table of fixed size; the others are joined.
@@ -26,10 +31,14 @@ from ridecast.llm.words import as_long, word_codes
 from ridecast.session import ship_package
 
 END = np.uint64(0)
-VOCABULARY = 128
-OTHER = VOCABULARY - 1
 FREQUENT = 1 << 17
 WIDTH = 16
+NOISE = 8
+DRAWS = 32
+STEP = 2048
+RATE = 0.1
+LONGEST = 5  # of a vector; a context's two then give scores below 50, whose exponentials single precision holds
+ENOUGH = 2_000_000
 
 PART_SCHEMA = ("row_id bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, log_counts double, "
                "log_model double, rare array<bigint>")
@@ -52,90 +61,161 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 class Vocabulary:
-    """The most frequent words with their counts, the first ones with a place in the model."""
+    """The most frequent words with their counts and places; place 0 is the text end, the last one all other words."""
 
-    def __init__(self, words: np.ndarray, uses: np.ndarray):
-        places = np.full(len(words), OTHER)
-        ranked = np.argsort(words != END, kind="stable")  # the text end always has a place
-        places[ranked[:OTHER]] = np.arange(min(OTHER, len(words)))
+    def __init__(self, words: np.ndarray, uses: np.ndarray, n_uses: int):
+        ranked = np.argsort(words != END, kind="stable")  # the text end comes first
+        places = np.empty(len(words), np.int64)
+        places[ranked] = np.arange(len(words))
+        self.shares = np.append(uses[ranked], n_uses - uses.sum()) + 1.0
+        self.shares /= self.shares.sum()
         order = np.argsort(words)
         self.words, self.uses, self.places = words[order], uses[order], places[order]
 
     def look_up(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Count and model place of each token; a count of 0 marks a word that isn't here."""
         if not len(self.words):
-            return np.zeros(len(tokens), np.int64), np.full(len(tokens), OTHER)
+            return np.zeros(len(tokens), np.int64), np.zeros(len(tokens), np.int64)
         at = np.minimum(np.searchsorted(self.words, tokens), len(self.words) - 1)
         here = self.words[at] == tokens
-        return np.where(here, self.uses[at], 0), np.where(here, self.places[at], OTHER)
+        return np.where(here, self.uses[at], 0), np.where(here, self.places[at], len(self.words))
 
 
-def contexts(places: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The two places before each token as one number; a text begins after two text ends (place 0)."""
+def contexts(places: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places two before and one before each token; a text begins after two text ends (place 0)."""
     one, two = np.zeros_like(places), np.zeros_like(places)
     one[1:], two[2:] = places[:-1], places[:-2]
     first = bounds[:-1]
     one[first] = two[first] = 0
     second = first + 1
     two[second[second < len(places)]] = 0
-    return two * VOCABULARY + one
+    return two, one
 
 
-def count_triples(docs: DataFrame, vocabulary) -> np.ndarray:
-    """Uses of every place after every context, over all of ``docs``: at most ``VOCABULARY`` cubed numbers."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(VOCABULARY ** 3, np.int64)
-        for batch in slices(batches, "text"):
-            tokens, bounds = text_tokens(batch.column("text"))
-            places = vocabulary.value.look_up(tokens)[1]
-            total += np.bincount(contexts(places, bounds) * VOCABULARY + places, minlength=len(total))
-        held = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(total[held])], ["triple", "uses"])
+class LogBilinear:
+    """The vectors of all places: as far and near context, as predicted word, and those of the word classes.
+
+    They are rows of one matrix, ``vectors``. ``shares`` has the share of every
+    place; its logarithm is the place's bias, so untrained vectors of zero give
+    exactly these shares.
+    """
+
+    def __init__(self, shares: np.ndarray, seed: int = 5):
+        self.size = len(shares)
+        self.shares = shares
+        # small classes for frequent words, which are looked up most; none has much over twice the average size
+        reach = np.cumsum(np.sqrt(shares) / np.sqrt(shares).sum() + 1 / self.size) / 2
+        self.groups = np.unique((reach * np.sqrt(self.size) * 0.75).astype(np.int64), return_inverse=True)[1]
+        self.classes = int(self.groups.max()) + 1
+        self.starts = np.searchsorted(self.groups, np.arange(self.classes + 1))
+        self.class_shares = np.add.reduceat(shares, self.starts[:-1])
+        self.vectors = np.random.default_rng(seed).normal(0, 0.1, (3 * self.size + self.classes, WIDTH)).astype(np.float32)
+
+    def log_shares(self, far: np.ndarray, near: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """The log10 probability of each place after its context."""
+        group = self.groups[places]
+        order = np.argsort(group, kind="stable")
+        cuts = np.searchsorted(group[order], np.arange(self.classes + 1))
+        guess = np.ones((len(places), WIDTH + 1), np.float32)  # the last column takes the bias
+        guess[:, :WIDTH] = self.vectors[far[order]] + self.vectors[self.size + near[order]]
+        found = np.zeros(len(places))
+
+        def add(begin: int, end: int, first: int, shares: np.ndarray, chosen: np.ndarray) -> None:
+            vectors = np.vstack([self.vectors[first:first + len(shares)].T, np.log(shares).astype(np.float32)])
+            ones = np.ones(len(shares), np.float32)
+            step = max(1, (1 << 17) // len(shares))
+            for at in range(begin, end, step):
+                part = slice(at, min(at + step, end))
+                scores = guess[part] @ vectors
+                found[part] += scores[np.arange(len(scores)), chosen[part]]
+                found[part] -= np.log(np.exp(scores, out=scores) @ ones)
 
-    found = docs.select("text").mapInArrow(count, "triple bigint, uses bigint").groupBy("triple").agg(F.sum("uses").alias("uses")).toArrow()
-    out = np.zeros(VOCABULARY ** 3)
-    out[found.column("triple").to_numpy()] = found.column("uses").to_numpy()
-    return out.reshape(-1, VOCABULARY)
+        add(0, len(places), 3 * self.size, self.class_shares, group[order])
+        chosen = places[order] - self.starts[group[order]]
+        for k in np.flatnonzero(np.diff(cuts)):
+            low, high = self.starts[k:k + 2]
+            add(cuts[k], cuts[k + 1], 2 * self.size + low, self.shares[low:high], chosen)
+        out = np.empty(len(places))
+        out[order] = found / np.log(10)
+        return out
 
 
-def fit_log_bilinear(triples: np.ndarray, noise: int = 8, rounds: int = 30, rate: float = 0.03, seed: int = 5) -> np.ndarray:
-    """Train on triple counts; returns the log10 probability of every place after every context.
+class Trainer:
+    """Trains a copy of a model's vectors, with a step size of its own for each."""
 
-    Each step takes a quarter of the contexts. For every observed word the noise
-    distribution, the words' overall shares, gives ``noise`` others; their
-    expected number is used instead of a draw, which leaves less variance.
+    def __init__(self, model: LogBilinear, seed: int):
+        self.model, self.vectors = model, model.vectors.copy()
+        self.spread = np.ones(len(self.vectors), np.float32)
+        self.uses = np.zeros(len(self.vectors), np.int64)
+        self.random = np.random.default_rng(seed)
+        self.kinds = [(2 * model.size, np.cumsum(model.shares)), (3 * model.size, np.cumsum(model.class_shares))]
+
+    def _move(self, rows: np.ndarray, slopes: np.ndarray) -> None:
+        order = np.argsort(rows, kind="stable")
+        rows = rows[order]
+        first = np.flatnonzero(np.diff(rows, prepend=-1))
+        slopes, rows = np.add.reduceat(slopes[order], first, axis=0), rows[first]
+        self.spread[rows] += np.einsum("ij,ij->i", slopes, slopes) / WIDTH
+        self.vectors[rows] += RATE * slopes / np.sqrt(self.spread[rows])[:, None]
+
+    def learn(self, far: np.ndarray, near: np.ndarray, places: np.ndarray) -> None:
+        """Tell each place and its class from noise, drawn by their shares and common to a step's words.
+
+        A place's bias equals the logarithm of its share, so both drop out of the comparison.
+        """
+        near = near + self.model.size
+        targets = [places + self.kinds[0][0], self.model.groups[places] + self.kinds[1][0]]
+        for rows in (far, near, *targets):
+            self.uses += np.bincount(rows, minlength=len(self.uses))
+        order = self.random.permutation(len(places))
+        for at in range(0, len(order), STEP):
+            part = order[at:at + STEP]
+            guess = self.vectors[far[part]] + self.vectors[near[part]]
+            back = np.zeros_like(guess)
+            moves = []
+            for (first, shares), target in zip(self.kinds, targets, strict=True):
+                noise = first + np.minimum(np.searchsorted(shares, self.random.random(DRAWS)), len(shares) - 1)
+                real, false = self.vectors[target[part]], self.vectors[noise]
+                up = 1 / (1 + np.exp(np.einsum("ij,ij->i", guess, real))[:, None] / np.float32(NOISE))
+                down = np.float32(-NOISE / DRAWS) / (1 + np.float32(NOISE) * np.exp(-(guess @ false.T)))
+                back += up * real + down @ false
+                moves.append((np.concatenate([target[part], noise]), np.concatenate([up * guess, down.T @ guess])))
+            moves += [(far[part], back), (near[part], back)]
+            self._move(*(np.concatenate(both) for both in zip(*moves, strict=True)))
+
+
+def fit_log_bilinear(docs: DataFrame, vocabulary: Vocabulary, n_uses: int) -> LogBilinear:
+    """Train on all of ``docs``, one task per core; a vector's average is weighted by its uses in each task.
+
+    Small collections are gone through several times, until about ``ENOUGH`` words were seen.
     """
-    random = np.random.default_rng(seed)
-    size = triples.shape[1]
-    shares = (triples.sum(axis=0) + 1) / (triples.sum() + size)
-    log_noise = np.log(noise * shares)
-    far, near, words = (random.normal(0, 0.05, (size, WIDTH)) for _ in range(3))
-    bias = np.log(shares)
-    values = [far, near, words, bias]
-    state = [(np.zeros_like(v), np.zeros_like(v)) for v in values]
-    used = np.flatnonzero(triples.sum(axis=1))
-    step = 0
-    for _ in range(rounds):
-        for part in np.array_split(random.permutation(used), 4):
-            step += 1
-            if not len(part):
-                continue
-            seen = triples[part]
-            total = seen.sum(axis=1, keepdims=True)
-            guess = far[part // size] + near[part % size]
-            real = 1 / (1 + np.exp(log_noise - guess @ words.T - bias))
-            slope = (seen * (1 - real) - total * noise * shares * real) / total.sum()
-            back = slope @ words
-            slopes = [np.zeros_like(far), np.zeros_like(near), slope.T @ guess, slope.sum(axis=0)]
-            np.add.at(slopes[0], part // size, back)
-            np.add.at(slopes[1], part % size, back)
-            for value, (mean, spread), change in zip(values, state, slopes, strict=True):
-                mean += 0.1 * (change - mean)
-                spread += 0.01 * (change * change - spread)
-                value += rate * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-9)
-    scores = (far[:, None] + near[None]).reshape(-1, WIDTH) @ words.T + bias
-    scores -= scores.max(axis=1, keepdims=True)
-    return ((scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))) / np.log(10)).astype(np.float32)
+    spark = docs.sparkSession
+    model = LogBilinear(vocabulary.shares)
+    parts = [f"v{k}" for k in range(WIDTH)]
+    docs = docs.select("text").coalesce(spark.sparkContext.defaultParallelism)
+    for turn in range(min(8, max(1, ENOUGH // max(1, n_uses)))):
+        shared = spark.sparkContext.broadcast((vocabulary, model))
+
+        def train(batches: Iterator[pa.RecordBatch], shared=shared, turn=turn) -> Iterator[pa.RecordBatch]:
+            words, start = shared.value
+            trainer = Trainer(start, turn)
+            for batch in slices(batches, "text"):
+                tokens, bounds = text_tokens(batch.column("text"))
+                places = words.look_up(tokens)[1]
+                trainer.learn(*contexts(places, bounds), places)
+            used = np.flatnonzero(trainer.uses)
+            for at in range(0, len(used), 1 << 14):
+                rows = used[at:at + (1 << 14)]
+                sums = trainer.vectors[rows] * trainer.uses[rows, None].astype(np.float64)
+                yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(trainer.uses[rows]), *(pa.array(sums[:, k]) for k in range(WIDTH))], ["row", "uses", *parts])
+
+        trained = docs.mapInArrow(train, "row bigint, uses bigint, " + ", ".join(f"{part} double" for part in parts))
+        means = trained.groupBy("row").agg(*((F.sum(part) / F.sum("uses")).cast("float").alias(part) for part in parts)).toArrow()
+        vectors = np.stack([means.column(part).to_numpy() for part in parts], axis=1)
+        vectors *= np.minimum(1, LONGEST / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9))
+        model.vectors[means.column("row").to_numpy()] = vectors
+        shared.unpersist()
+    return model
 
 
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -156,22 +236,20 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     n_words, n_uses = counts.agg(F.count("*"), F.coalesce(F.sum("uses"), F.lit(0))).first()
     top = counts.orderBy(F.desc("uses"), "word").limit(FREQUENT).toArrow()
     words, uses = top.column("word").to_numpy().view(np.uint64), top.column("uses").to_numpy()
-    vocabulary = Vocabulary(words, uses)
-    shared = spark.sparkContext.broadcast(vocabulary)
-    model = spark.sparkContext.broadcast(fit_log_bilinear(count_triples(training, shared)))
-    placed = vocabulary.places != OTHER
-    log_others = float(np.log10(n_uses - int(vocabulary.uses[placed].sum()) + n_words - int(placed.sum()) + 1))
+    vocabulary = Vocabulary(words, uses, n_uses)
+    shared = spark.sparkContext.broadcast((vocabulary, fit_log_bilinear(training, vocabulary, n_uses)))
+    log_others = float(np.log10(n_uses - int(uses.sum()) + n_words - len(words) + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row_id = TaskContext.get().partitionId() << 40
+        vocabulary, model = shared.value
         for batch in slices(batches, "text"):
             tokens, bounds = text_tokens(batch.column("text"))
-            found, places = shared.value.look_up(tokens)
+            found, places = vocabulary.look_up(tokens)
             log_counts = np.log10(found + 1)
-            other = places == OTHER
-            log_model = model.value[contexts(places, bounds), places] + np.where(other, log_counts - log_others, 0)
             first = bounds[:-1]
             rare = found == 0
+            log_model = model.log_shares(*contexts(places, bounds), places) - np.where(rare, log_others, 0)
             cuts = np.concatenate([[0], np.cumsum(np.add.reduceat(rare, first, dtype=np.int64))]).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.arange(row_id, row_id + len(first))), batch.column("doc_id"), batch.column("held_out"), pa.array(np.diff(bounds)),

@@ -104,8 +104,23 @@ def test_language_model_counts_and_normalization(docs, rows):
 def test_model_probabilities_sum_to_one():
     import numpy as np
 
-    triples = np.random.default_rng(0).poisson(1.0, (16, 4)).astype(float)
-    assert (10.0 ** language_model.fit_log_bilinear(triples)).sum(axis=1) == pytest.approx(np.ones(16), abs=1e-5)
+    shares = np.random.default_rng(0).random(23)
+    model = language_model.LogBilinear(shares / shares.sum())
+    model.vectors *= 10
+    far, near, places = (part.ravel() for part in np.meshgrid(np.arange(23), np.arange(23), np.arange(23), indexing="ij"))
+    assert (10.0 ** model.log_shares(far, near, places)).reshape(-1, 23).sum(axis=1) == pytest.approx(np.ones(23 * 23), abs=1e-5)
+
+
+def test_model_learns_the_order_of_less_frequent_words(spark):
+    pick = random.Random(6)
+    walk = lambda start, n: [f"word{(start + k) % 400}" for k in range(n)]  # every word has one successor
+    texts = [walk(pick.randrange(400), 60) for _ in range(1500)]
+    swapped = walk(7, 60)
+    swapped[20], swapped[40] = swapped[40], swapped[20]
+    docs = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate([walk(7, 60), swapped, *texts])], "doc_id long, text string")
+    found = {row.doc_id: row for row in language_model.score_texts(docs, F.col("doc_id") < 2).where("held_out").collect()}
+    assert found[0].base_score == pytest.approx(found[1].base_score)
+    assert found[0].score > found[1].score + 0.5 and found[0].score > found[0].base_score + 5
 
 
 def test_languages_of_held_out_texts(docs):

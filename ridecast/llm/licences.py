@@ -12,13 +12,18 @@ from pyspark.sql import functions as F
 
 from ridecast.llm.licence_texts import EQUIVALENT_WORDS, KNOWN_TEXTS
 
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\n(©]*+(?:copyright|\(c\)|©)[^\n]*+$"
+# Words that follow "copyright" within a licence's wording, where a line may be wrapped before it.
+_WORDING = (r"(?:(?:and|are|disclaimers?|doctrines?|for|holders?|if|in|interests?|laws?|licen[cs]es?|notices?|on|or|owners?|ownership|permissions?"
+            r"|statements?|to|treaty)\b|the(?:[ \t]++(?:library|program|software)\b|\s*+$))")
+COPYRIGHT_LINE = (r"(?m)^[^\p{L}\n(©]*+(?:copyright\b(?=[ \t:]*+(?:\(c\)|©|[\d\[<{]|(?!" + _WORDING + r")\p{L}))"
+                  r"|\(c\)[ \t]*+(?:copyright|\d)|©|all rights reserved[. \t]*+$)[^\n]*+$")
 
 
 def canonical(text: Column) -> Column:
-    """The text's words in lower case, without copyright lines, one spelling for each word."""
+    """The text's words in lower case, without lines that state a copyright."""
     low = F.lower(text)
-    kept = F.when(F.contains(low, F.lit("copyright")) | F.contains(low, F.lit("(c)")) | F.contains(low, F.lit("©")),
+    kept = F.when(F.contains(low, F.lit("copyright")) | F.contains(low, F.lit("(c)")) | F.contains(low, F.lit("©"))
+                  | F.contains(low, F.lit("all rights reserved")),
                   F.regexp_replace(low, COPYRIGHT_LINE, "")).otherwise(low)
     return F.concat(F.lit(" "), F.trim(F.regexp_replace(kept, r"[^\p{L}\p{N}]++", " ")), F.lit(" "))
 

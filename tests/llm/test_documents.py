@@ -7,6 +7,8 @@ import base64
 import json
 import math
 import random
+import re
+import textwrap
 from collections import Counter
 
 import pytest
@@ -182,6 +184,15 @@ def test_licences_in_other_spelling(spark):
     assert [(row.licence, row.notices) for row in found] == [("MIT", []), (None, []), (None, ["MIT notice"]), (None, []), (None, [])]
 
 
+def test_licences_wrapped_at_any_width(spark):
+    wrap = lambda text, width: "\n\n".join(part if re.search(r"copyright (\(c\)|\[)", part, re.I) else textwrap.fill(part, width) for part in text.split("\n\n"))
+    known = [(name, wrap(text, width)) for name, text in licences.KNOWN_TEXTS.items() if not name.endswith("notice") for width in (38, 60, 66, 72, 79)]
+    isc = "Copyright 2020 Nobody\n(c) 2021 Nobody\n" + licences.KNOWN_TEXTS["ISC"].replace("above copyright", "above\ncopyright")
+    known.append(("ISC", isc))
+    found = licences.scan_licences(spark.createDataFrame([(k, text) for k, (_, text) in enumerate(known)], "doc_id long, text string"))
+    assert [row.licence for row in sorted(found.collect())] == [name for name, _ in known]
+
+
 OPERATORS = {
     "near copies": shingle_join.near_copies,
     "leaks": lambda docs: benchmark_leaks.find_leaks(docs, docs.select(F.col("doc_id").alias("item_id"), "text")),

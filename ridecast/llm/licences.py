@@ -7,10 +7,15 @@ hashing, and the digests are joined with those of the known texts.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridecast.llm.licence_texts import EQUIVALENT_WORDS, KNOWN_TEXTS
+from ridecast.llm.licence_texts import EQUIVALENT_WORDS, KNOWN_TEXTS, usual_notices, with_variants
+from ridecast.llm.tables import stage
 
 # Words that follow "copyright" within a licence's wording, where a line may be wrapped before it.
 _WORDING = (r"(?:(?:and|are|disclaimers?|doctrines?|for|holders?|if|in|interests?|laws?|licen[cs]es?|notices?|on|or|owners?|ownership|permissions?"
@@ -18,6 +23,8 @@ _WORDING = (r"(?:(?:and|are|disclaimers?|doctrines?|for|holders?|if|in|interests
 COPYRIGHT_LINE = (r"(?m)^[^\p{L}\n(©]*+(?:copyright\b(?=[ \t:]*+(?:\(c\)|©|[\d\[<{]|(?!" + _WORDING + r")\p{L}))"
                   r"|\(c\)[ \t]*+(?:copyright|\d)|©|all rights reserved[. \t]*+$)[^\n]*+$")
 
+MARKS = ("licen", "software")  # every known text holds one of them, so other lines need no further look
+
 
 def canonical(text: Column) -> Column:
     """The text's words in lower case, without lines that state a copyright."""
@@ -37,9 +44,10 @@ def one_spelling(words: Column) -> Column:
 
 def known_licences(spark: SparkSession, texts: dict[str, str] = KNOWN_TEXTS) -> DataFrame:
     """``digest, licence`` of the known texts, and the length of each in canonical form."""
-    rows = F.array(*(F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, text in texts.items()))
-    known = spark.range(1).select(F.explode(rows).alias("row")).select("row.*").withColumn("words", one_spelling(canonical(F.col("text"))))
-    return known.select("licence", F.sha2("words", 256).alias("digest"), F.length("words").alias("size"))
+    rows = with_variants(texts) + (usual_notices() if texts is KNOWN_TEXTS else [])
+    table = pa.table({"licence": [name for name, _ in rows], "text": [text for _, text in rows]})
+    known = stage(spark.createDataFrame(table), "licence-texts").select("licence", one_spelling(canonical(F.col("text"))).alias("words"))
+    return known.groupBy(F.sha2("words", 256).alias("digest")).agg(F.min("licence").alias("licence"), F.max(F.length("words")).alias("size"))
 
 
 def scan_licences(docs: DataFrame, texts: dict[str, str] = KNOWN_TEXTS) -> DataFrame:
@@ -51,9 +59,12 @@ def scan_licences(docs: DataFrame, texts: dict[str, str] = KNOWN_TEXTS) -> DataF
     short enough to be a known one get the spelling pass; a variant spelling may
     be a quarter longer.
     """
-    known = known_licences(docs.sparkSession, texts)
+    known = stage(known_licences(docs.sparkSession, texts), "known-licences")
     longest = known.agg(F.max("size")).first()[0]
     parts = docs.select("doc_id", F.posexplode(F.concat(F.array("text"), F.split("text", "\n"))).alias("place", "part"))
+    if all(any(mark in text.lower() for mark in MARKS) for text in texts.values()):
+        low = F.lower("part")
+        parts = parts.where(reduce(or_, (F.contains(low, F.lit(mark)) for mark in MARKS)))
     words = parts.select("doc_id", "place", canonical(F.col("part")).alias("words")).where(F.length("words").between(3, longest * 5 // 4))
     found = (words.select("doc_id", "place", F.sha2(one_spelling(F.col("words")), 256).alias("digest"))
              .join(F.broadcast(known.select("digest", "licence")), "digest")  # one row per known text

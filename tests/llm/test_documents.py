@@ -184,6 +184,13 @@ def test_licences_in_other_spelling(spark):
     assert [(row.licence, row.notices) for row in found] == [("MIT", []), (None, []), (None, ["MIT notice"]), (None, []), (None, [])]
 
 
+def test_usual_licences_and_notices(spark):
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "Unlicense"} <= set(licences.KNOWN_TEXTS)
+    texts = ["x\n# SPDX-License-Identifier: BSD-3-Clause\ny", "x\n// This project is licensed under the Apache License 2.0.\ny", "The MIT License (MIT)\n\n" + licences.KNOWN_TEXTS["MIT"].partition("\n\n")[2]]
+    found = sorted(licences.scan_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect())
+    assert [(row.licence, row.notices) for row in found] == [(None, ["BSD-3-Clause notice"]), (None, ["Apache-2.0 notice"]), ("MIT", [])]
+
+
 def test_licences_wrapped_at_any_width(spark):
     wrap = lambda text, width: "\n\n".join(part if re.search(r"copyright (\(c\)|\[)", part, re.I) else textwrap.fill(part, width) for part in text.split("\n\n"))
     known = [(name, wrap(text, width)) for name, text in licences.KNOWN_TEXTS.items() if not name.endswith("notice") for width in (38, 60, 66, 72, 79)]

@@ -11,11 +11,14 @@ from ridecast.llm import (
     language_id,
     language_model,
     licences,
+    merkle,
     mixing,
+    page_text,
     personal_data,
     secret_scan,
     shingle_join,
     web_archive,
+    whitening,
 )
 from ridecast.llm.spans import summarize_spans
 from ridecast.session import read_table
@@ -74,3 +77,18 @@ def find_vector_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log-probability of each document under a language model learned from six of seven folds."""
     return language_model.score_texts(read_table(spark, data_dir, "documents"), language_id.in_fold(F.col("doc_id"), 7, 2))
+
+
+def whiten_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings projected onto their eight leading principal components, each with variance 1."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def verify_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manifest of the documents, with a proof per document and a test that it notices changed texts."""
+    return merkle.verify_documents(read_table(spark, data_dir, "documents"))
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    return page_text.extract_text(read_table(spark, data_dir, "pages"))

@@ -36,9 +36,10 @@ WIDTH = 16
 NOISE = 8
 DRAWS = 32
 STEP = 2048
-RATE = 0.1
+RATE = 0.15
 LONGEST = 5  # of a vector; a context's two then give scores below 50, whose exponentials single precision holds
-ENOUGH = 2_000_000
+ROUNDS = 4
+TASK_WORDS = 4_000_000
 
 PART_SCHEMA = ("row_id bigint, doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, log_counts double, "
                "log_model double, rare array<bigint>")
@@ -184,16 +185,20 @@ class Trainer:
             self._move(*(np.concatenate(both) for both in zip(*moves, strict=True)))
 
 
-def fit_log_bilinear(docs: DataFrame, vocabulary: Vocabulary, n_uses: int) -> LogBilinear:
-    """Train on all of ``docs``, one task per core; a vector's average is weighted by its uses in each task.
+def fit_log_bilinear(docs: DataFrame, vocabulary: Vocabulary, n_uses: int, passes: int = 1) -> LogBilinear:
+    """Train on all of ``docs``, which hold ``n_uses`` tokens, ``passes`` times.
 
-    Small collections are gone through several times, until about ``ENOUGH`` words were seen.
+    A pass has ``ROUNDS`` rounds. Each takes its share of the texts, dealt by their hash, and
+    starts from the average of the round before, where a vector counts by its uses in each task.
+    The number of tasks follows the amount of text, so a task takes as long on a large corpus and
+    a lost one is soon repeated.
     """
     spark = docs.sparkSession
     model = LogBilinear(vocabulary.shares)
     parts = [f"v{k}" for k in range(WIDTH)]
-    docs = docs.select("text").coalesce(spark.sparkContext.defaultParallelism)
-    for turn in range(min(8, max(1, ENOUGH // max(1, n_uses)))):
+    tasks = -(-n_uses // (ROUNDS * TASK_WORDS)) or 1
+    for turn in range(passes * ROUNDS):
+        texts = docs.select("text").where(F.pmod(F.xxhash64("text"), F.lit(ROUNDS)) == turn % ROUNDS).coalesce(tasks)
         shared = spark.sparkContext.broadcast((vocabulary, model))
 
         def train(batches: Iterator[pa.RecordBatch], shared=shared, turn=turn) -> Iterator[pa.RecordBatch]:
@@ -206,10 +211,10 @@ def fit_log_bilinear(docs: DataFrame, vocabulary: Vocabulary, n_uses: int) -> Lo
             used = np.flatnonzero(trainer.uses)
             for at in range(0, len(used), 1 << 14):
                 rows = used[at:at + (1 << 14)]
-                sums = trainer.vectors[rows] * trainer.uses[rows, None].astype(np.float64)
+                sums = trainer.vectors[rows] * trainer.uses[rows, None].astype(np.float32)
                 yield pa.RecordBatch.from_arrays([pa.array(rows), pa.array(trainer.uses[rows]), *(pa.array(sums[:, k]) for k in range(WIDTH))], ["row", "uses", *parts])
 
-        trained = docs.mapInArrow(train, "row bigint, uses bigint, " + ", ".join(f"{part} double" for part in parts))
+        trained = texts.mapInArrow(train, "row bigint, uses bigint, " + ", ".join(f"{part} float" for part in parts))
         means = trained.groupBy("row").agg(*((F.sum(part) / F.sum("uses")).cast("float").alias(part) for part in parts)).toArrow()
         vectors = np.stack([means.column(part).to_numpy() for part in parts], axis=1)
         vectors *= np.minimum(1, LONGEST / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9))
@@ -218,9 +223,11 @@ def fit_log_bilinear(docs: DataFrame, vocabulary: Vocabulary, n_uses: int) -> Lo
     return model
 
 
-def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: Column, passes: int = 1) -> DataFrame:
     """Score every whole text after learning from the rows where ``held_out`` is false.
 
+    The model goes through the training texts ``passes`` times; small collections need several.
+
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``
     with a row per row of ``docs`` (``doc_id, text``). Every text ends with an end
     token, so a null or empty one has a single token. ``n_known`` counts the tokens
@@ -237,7 +244,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     top = counts.orderBy(F.desc("uses"), "word").limit(FREQUENT).toArrow()
     words, uses = top.column("word").to_numpy().view(np.uint64), top.column("uses").to_numpy()
     vocabulary = Vocabulary(words, uses, n_uses)
-    shared = spark.sparkContext.broadcast((vocabulary, fit_log_bilinear(training, vocabulary, n_uses)))
+    shared = spark.sparkContext.broadcast((vocabulary, fit_log_bilinear(training, vocabulary, n_uses, passes)))
     log_others = float(np.log10(n_uses - int(uses.sum()) + n_words - len(words) + 1))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

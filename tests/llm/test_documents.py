@@ -120,7 +120,7 @@ def test_model_learns_the_order_of_less_frequent_words(spark):
     swapped = walk(7, 60)
     swapped[20], swapped[40] = swapped[40], swapped[20]
     docs = spark.createDataFrame([(k, " ".join(text)) for k, text in enumerate([walk(7, 60), swapped, *texts])], "doc_id long, text string")
-    found = {row.doc_id: row for row in language_model.score_texts(docs, F.col("doc_id") < 2).where("held_out").collect()}
+    found = {row.doc_id: row for row in language_model.score_texts(docs, F.col("doc_id") < 2, passes=8).where("held_out").collect()}
     assert found[0].base_score == pytest.approx(found[1].base_score)
     assert found[0].score > found[1].score + 0.5 and found[0].score > found[0].base_score + 5
 

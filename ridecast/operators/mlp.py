@@ -175,6 +175,100 @@ def slot_predictor(spark: SparkSession, net: Network, weather_offset: int, day_o
     return predict
 
 
+def class_predictor(spark: SparkSession, net: Network, weather_offset: int, day_offset: int, station_offset: int):
+    """Like :func:`slot_predictor` for a classifier, with the row's class (null if it has none) as last argument.
+
+    Returns ``predicted``, the most probable class, and ``cross_entropy``, minus
+    the log-probability of the row's class.
+    """
+    ship_package(spark)
+    bc = spark.sparkContext.broadcast(net.astype(np.float32))
+
+    @F.pandas_udf("predicted int, cross_entropy double")
+    def predict(p: pd.Series, d: pd.Series, s: pd.Series, t: pd.Series, h: pd.Series, w: pd.Series, wanted: pd.Series) -> pd.DataFrame:
+        slots = [slot_positions(column, offset) for column, offset in ((p, 0), (d, day_offset), (s, station_offset))]
+        measures = np.column_stack([c.to_numpy(dtype="float32") for c in (t, h, w)])
+        out = sparse_forward(bc.value, SparseInputs(slots, measures, weather_offset))
+        known = wanted.notna().to_numpy()
+        logs = np.full(len(p), np.nan)
+        logs[known] = -log_softmax(out[known].astype(np.float64))[np.arange(known.sum()), wanted[known].to_numpy(dtype=np.int64)]
+        return pd.DataFrame({"predicted": out.argmax(axis=1).astype(np.int32), "cross_entropy": pd.Series(logs).where(known, None)})
+
+    return predict
+
+
+# ---------------------------------------------------------------- sparse inputs
+
+
+def slot_positions(column: pd.Series, offset: int) -> np.ndarray:
+    """Input positions of a column of slots, -1 for none."""
+    slots = column.to_numpy(dtype="float64", na_value=np.nan)
+    return np.where(np.isnan(slots), -1, slots + offset).astype(np.int64)
+
+
+@dataclass
+class SparseInputs:
+    """Input vectors that hold a 1 at each of ``slots`` (-1 for none), the measures from ``weather_offset`` on, and zeros.
+
+    Every value v of them, zeros included, enters the network as (v - shift) / scale.
+    """
+    slots: list[np.ndarray]
+    measures: np.ndarray
+    weather_offset: int
+    shift: float = 0.0
+    scale: float = 1.0
+
+    def first_sums(self, net: Network) -> np.ndarray:
+        """The first layer's sums. They add up the weights of what is set; the zeros cost nothing."""
+        weights = net.A[0].T
+        out = self.measures @ weights[self.weather_offset:self.weather_offset + self.measures.shape[1]]
+        for column in self.slots:
+            out += np.where(column[:, None] >= 0, weights[column], 0)
+        if self.shift:
+            out -= self.shift * weights.sum(axis=0)
+        return out / self.scale + net.b[0]
+
+    def weight_gradient(self, g: np.ndarray, width: int) -> np.ndarray:
+        """Gradient of the first layer's weights (units x inputs), from that of its sums."""
+        first = np.zeros((width, g.shape[1]))
+        first[self.weather_offset:self.weather_offset + self.measures.shape[1]] = self.measures.T @ g
+        for column in self.slots:
+            order = np.argsort(column, kind="stable")[np.count_nonzero(column < 0):]
+            if len(order):
+                starts = np.flatnonzero(np.diff(column[order], prepend=-1))
+                first[column[order][starts]] += np.add.reduceat(g[order], starts)
+        if self.shift:
+            first -= self.shift * g.sum(axis=0)
+        return first.T / self.scale
+
+
+def sparse_forward(net: Network, inputs: SparseInputs) -> np.ndarray:
+    """Outputs for sparse inputs; no dropout."""
+    h = inputs.first_sums(net)
+    for a, bias in zip(net.A[1:], net.b[1:]):
+        h = _act(net.activation, h) @ a.T + bias
+    return h
+
+
+def sparse_gradients(net: Network, inputs: SparseInputs, Y: np.ndarray, loss: str, dropout: float,
+                     rng: np.random.Generator | None) -> tuple[list, list, float]:
+    """:func:`gradients` for sparse inputs: only the first-layer weights of slots that are set get a gradient."""
+    g, dA, db, value = backpropagate(net, inputs.first_sums(net), Y, loss, dropout, rng)
+    return [inputs.weight_gradient(g, net.input_width), *dA], db, value
+
+
+def unscaled(net: Network, inputs: tuple[float, float] = (0.0, 1.0), outputs: tuple[float, float] = (0.0, 1.0)) -> Network:
+    """A network that takes raw inputs and gives raw outputs, from one that was trained on scaled ones.
+
+    Both are pairs of shift and scale. They are worked into the first and the last layer.
+    """
+    A, b = [a.astype(np.float64) for a in net.A], [v.astype(np.float64) for v in net.b]
+    b[0] = b[0] - inputs[0] / inputs[1] * A[0].sum(axis=1)
+    A[0] = A[0] / inputs[1]
+    A[-1], b[-1] = A[-1] * outputs[1], b[-1] * outputs[1] + outputs[0]
+    return Network(A, b, net.activation)
+
+
 # ---------------------------------------------------------------- training
 
 
@@ -197,38 +291,42 @@ def gradients(net: Network, X: np.ndarray, Y: np.ndarray, loss: str, dropout: fl
     (cross-entropy of a softmax over outputs, Y one-hot). Inverted dropout
     with rate ``dropout`` is applied after the last hidden layer.
     """
-    n = X.shape[0]
-    acts, pre = [X], []
-    h = X
+    g, dA, db, value = backpropagate(net, X @ net.A[0].T + net.b[0], Y, loss, dropout, rng)
+    return [g.T @ X, *dA], db, value
+
+
+def backpropagate(net: Network, first: np.ndarray, Y: np.ndarray, loss: str, dropout: float,
+                  rng: np.random.Generator | None) -> tuple[np.ndarray, list, list, float]:
+    """Gradients above the first layer's weights, given that layer's sums ``first`` (rows x units).
+
+    Returns the gradient by those sums, ``dA`` of the later layers, ``db`` of all layers and the
+    loss. What the inputs look like is left to the caller, so they can be sparse.
+    """
+    n = first.shape[0]
+    acts, pre = [None], [first]
     L = len(net.A)
     mask = None
-    for k in range(L):
-        z = h @ net.A[k].T + net.b[k]
-        pre.append(z)
-        if k == L - 1:
-            h = z
-        else:
-            h = _act(net.activation, z)
-            if k == L - 2 and dropout > 0 and rng is not None:
-                mask = (rng.random(h.shape) >= dropout) / (1.0 - dropout)
-                h = h * mask
+    for k in range(1, L):
+        h = _act(net.activation, pre[-1])
+        if k == L - 1 and dropout > 0 and rng is not None:
+            mask = (rng.random(h.shape) >= dropout) / (1.0 - dropout)
+            h = h * mask
         acts.append(h)
-    out = acts[-1]
+        pre.append(h @ net.A[k].T + net.b[k])
+    out = pre[-1]
     if loss == "squared":
         diff = out - Y
         value = float(np.mean(np.sum(diff * diff, axis=1)))
         g = 2.0 * diff / n
     else:
-        z = out - out.max(axis=1, keepdims=True)
-        p = np.exp(z)
-        p /= p.sum(axis=1, keepdims=True)
-        value = float(-np.mean(np.sum(Y * np.log(np.clip(p, 1e-30, None)), axis=1)))
-        g = (p - Y) / n
+        logs = log_softmax(out)
+        value = float(-np.mean(np.sum(Y * logs, axis=1)))
+        g = (np.exp(logs) - Y) / n
     dA, db = [None] * L, [None] * L
     for k in range(L - 1, -1, -1):
-        dA[k] = g.T @ acts[k]
         db[k] = g.sum(axis=0)
         if k > 0:
+            dA[k] = g.T @ acts[k]
             g = g @ net.A[k]
             if k == L - 1 and mask is not None:
                 g = g * mask
@@ -239,4 +337,10 @@ def gradients(net: Network, X: np.ndarray, Y: np.ndarray, loss: str, dropout: fl
             else:
                 s = 1.0 / (1.0 + np.exp(-pre[k - 1]))
                 g = g * s * (1 - s)
-    return dA, db, value
+    return g, dA[1:], db, value
+
+
+def log_softmax(out: np.ndarray) -> np.ndarray:
+    """Logarithms of each row's class probabilities; finite for finite outputs."""
+    z = out - out.max(axis=1, keepdims=True)
+    return z - np.log(np.exp(z).sum(axis=1, keepdims=True))

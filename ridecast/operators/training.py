@@ -48,6 +48,8 @@ class SgdSettings:
     epochs: int = 10
     seed: int = 11
     rate_schedule: list[float] = field(default_factory=list)
+    learner: str = "sgd"
+    momentum: float = 0.9
 
     @property
     def steps_per_epoch(self) -> int:
@@ -63,13 +65,36 @@ class SgdSettings:
         return self.rate
 
 
+LEARNERS = ("sgd", "momentum_sgd", "adagrad")
+
+
+def weight_change(s: SgdSettings, rate: float, gradient: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What a step adds to the weights, and the learner's next ``state`` (a number per weight, 0 at first).
+
+    ``sgd`` follows the gradient. ``momentum_sgd`` follows its running mean, in which older
+    gradients fade by ``momentum``. ``adagrad`` divides each weight's gradient by the root of
+    the sum of its squares so far.
+    """
+    if s.learner == "sgd":
+        return -rate * gradient, state
+    if s.learner == "momentum_sgd":
+        state = s.momentum * state + (1 - s.momentum) * gradient
+        return -rate * state, state
+    if s.learner == "adagrad":
+        state = state + gradient * gradient
+        return -rate * gradient / (np.sqrt(state) + 1e-8), state
+    raise ValueError(f"learner must be one of {', '.join(LEARNERS)}, not {s.learner!r}")
+
+
 @dataclass
 class Offsets:
-    """Where each slot group starts in the input vector, and its width."""
+    """Where each slot group starts in the input vector, its width, and the scaling of its values."""
     day: int
     weather: int
     station: int
     width: int
+    shift: float = 0.0
+    scale: float = 1.0
 
 
 def dense_inputs(pdf: pd.DataFrame, off: Offsets, dtype=np.float64) -> np.ndarray:
@@ -126,7 +151,8 @@ def step_gradient(spark: SparkSession, batch: DataFrame, net: mlp.Network, off:
 
     Dropout is drawn per slice, so it does not depend on how Spark packs the
     slices into tasks. The loss sum and the number of rows are added up as two
-    more entries behind the gradient.
+    more entries behind the gradient. Weights of slots that no row sets have no
+    gradient and aren't sent.
     """
     ship_package(spark)
     bc = spark.sparkContext.broadcast(net)
@@ -138,69 +164,74 @@ def step_gradient(spark: SparkSession, batch: DataFrame, net: mlp.Network, off:
         pdf = pd.concat(frames, ignore_index=True).sort_values(key, kind="stable")
         total = 0.0
         for part, rows in pdf.groupby(slice_of(pdf[key])):
-            X = dense_inputs(rows, off)
+            slots = [mlp.slot_positions(rows[col], base) for col, base in (("p_slot", 0), ("d_slot", off.day), ("s_slot", off.station))]
+            inputs = mlp.SparseInputs(slots, rows[["t", "h", "w"]].to_numpy(dtype="float64"), off.weather, off.shift, off.scale)
             yv = rows["y"].to_numpy(dtype="float64")
             if loss == "squared":
                 Y = yv.reshape(-1, 1)
             else:
                 Y = np.zeros((len(yv), n_classes))
                 Y[np.arange(len(yv)), yv.astype(np.int64)] = 1.0
-            dA, db, value = mlp.gradients(bc.value, X, Y, loss, dropout, np.random.default_rng([seed, step, int(part)]))
+            dA, db, value = mlp.sparse_gradients(bc.value, inputs, Y, loss, dropout, np.random.default_rng([seed, step, int(part)]))
             total = total + np.append(_flatten(dA, db), [value, 1.0]) * len(rows)
-        yield pd.DataFrame({"entry": np.arange(len(total)), "value": total})
+        entry = np.flatnonzero(total)
+        yield pd.DataFrame({"entry": entry, "value": total[entry]})
 
     sums = batch.mapInPandas(task, "entry long, value double").groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
     bc.unpersist()
     if not sums.num_rows:
         return None, 0.0, 0
-    out = np.empty(sums.num_rows)
+    out = np.zeros(sum(a.size + bias.size for a, bias in zip(net.A, net.b)) + 2)
     out[sums.column("entry").to_numpy()] = sums.column("value").to_numpy()
     return out[:-2], float(out[-2]), int(out[-1])
 
 
 def train_sgd(spark: SparkSession, plan_path: str, net: mlp.Network, off: Offsets, s: SgdSettings,
               loss: str = "squared", n_classes: int = 1, on_epoch=None, history: list[dict] = (),
-              last_step: int | None = None) -> tuple[mlp.Network, list[dict]]:
+              last_step: int | None = None, state: np.ndarray | None = None) -> tuple[mlp.Network, list[dict]]:
     """Run the planned minibatch steps; returns the trained network and the per-step loss log.
 
-    Goes on behind the steps in ``history``, and stops early after ``last_step``.
+    Goes on behind the steps in ``history``, with the learner's ``state`` after
+    them, and stops early after ``last_step``. ``on_epoch`` is called with the
+    epoch, the network, the loss log and the learner's state.
     """
     plan = spark.read.parquet(plan_path)
     history = list(history)
+    weights = _flatten(net.A, net.b)
+    state = np.zeros(len(weights)) if state is None else state
     for step in range(history[-1]["step"] if history else 0, s.steps if last_step is None else last_step):
         epoch = step // s.steps_per_epoch
         batch = plan.where(F.col("step") == step).drop("step", "slice")
         grad, loss_sum, n = step_gradient(spark, batch, net, off, loss, n_classes, s.dropout, s.seed, step)
         if n == 0:
             continue
-        dA, db = _unflatten(grad / n, net)
-        rate = s.rate_at(epoch)
-        net = mlp.Network([a - rate * g for a, g in zip(net.A, dA)],
-                          [v - rate * g for v, g in zip(net.b, db)], net.activation)
+        change, state = weight_change(s, s.rate_at(epoch), grad / n, state)
+        weights = weights + change
+        net = mlp.Network(*_unflatten(weights, net), net.activation)
         history.append({"step": step + 1, "epoch": epoch + 1, "rows": n, "loss": loss_sum / n})
         log.info("step %d epoch %d rows %d loss %.6f", step + 1, epoch + 1, n, loss_sum / n)
         if on_epoch is not None and (step + 1) % s.steps_per_epoch == 0:
-            on_epoch(epoch + 1, net, history)
+            on_epoch(epoch + 1, net, history, state)
     return net, history
 
 
-CHECKPOINT_SCHEMA = "weights array<double>, history array<struct<step int, epoch int, rows long, loss double>>"
+CHECKPOINT_SCHEMA = "weights array<double>, state array<double>, history array<struct<step int, epoch int, rows long, loss double>>"
 
 
 def resume_sgd(spark: SparkSession, plan_path: str, net: mlp.Network, off: Offsets, s: SgdSettings, path: str,
                samples: int = 500_000, last_step: int | None = None) -> tuple[mlp.Network, list[dict], int]:
     """:func:`train_sgd` that can be stopped: it goes on from the last checkpoint in ``path``, if there is one.
 
-    A checkpoint is one row with all weights and the loss log, so it is either
-    complete or absent. One is stored at the end of an epoch after every
+    A checkpoint is one row with all weights, the learner's state and the loss
+    log, so it is either complete or absent. One is stored at the end of an epoch after every
     ``samples`` samples. Also returns the step from which the run went on.
     """
     def store(rows: list[tuple]) -> None:
         spark.createDataFrame(rows, CHECKPOINT_SCHEMA).coalesce(1).write.mode("append").parquet(path)
 
-    def on_epoch(epoch: int, net: mlp.Network, history: list[dict]) -> None:
+    def on_epoch(epoch: int, net: mlp.Network, history: list[dict], state: np.ndarray) -> None:
         if epoch * s.epoch_size // samples > (epoch - 1) * s.epoch_size // samples:
-            store([(_flatten(net.A, net.b).tolist(), [(h["step"], h["epoch"], h["rows"], h["loss"]) for h in history])])
+            store([(_flatten(net.A, net.b).tolist(), state.tolist(), [(h["step"], h["epoch"], h["rows"], h["loss"]) for h in history])])
 
     store([])  # makes the folder, so that a first run can read it
     last = spark.read.schema(CHECKPOINT_SCHEMA).parquet(path).orderBy(F.size("history").desc()).first()
@@ -208,7 +239,8 @@ def resume_sgd(spark: SparkSession, plan_path: str, net: mlp.Network, off: Offse
     if last:
         net = mlp.Network(*_unflatten(np.array(last["weights"]), net), net.activation)
     start = history[-1]["step"] if history else 0
-    net, history = train_sgd(spark, plan_path, net, off, s, on_epoch=on_epoch, history=history, last_step=last_step)
+    state = np.array(last["state"]) if last and last["state"] else None
+    net, history = train_sgd(spark, plan_path, net, off, s, on_epoch=on_epoch, history=history, last_step=last_step, state=state)
     return net, history, start
 
 

@@ -104,6 +104,8 @@ SELECT station_id, measure, rows, CASE WHEN places >= 2 THEN CASE WHEN abs(slope
 FROM g
 """
 
+MEASURES = list(D.SCALED_COLUMNS.values())
+
 
 def load_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Clean weather readings and the raw trip log."""
@@ -131,6 +133,14 @@ def staged_feature_table(spark: SparkSession, data_dir: str, root: str) -> DataF
     return spark.read.parquet(path)
 
 
+def staged_splits(spark: SparkSession, data_dir: str, root: str) -> tuple[DataFrame, DataFrame, dict]:
+    """Write the training and test feature tables below ``root``; returns both and the scaling statistics."""
+    stacked, stats, _ = split_features(*load_inputs(spark, data_dir))
+    write_parquet(stacked, f"{root}/features", partition_by=["split"])
+    written = spark.read.schema(stacked.schema).parquet(f"{root}/features")
+    return *(written.where(F.col("split") == split).drop("split") for split in ("train", "test")), stats
+
+
 def join_weather_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scaled bucket weather joined to station demand; every right column carries ``r_``."""
     readings, trips = load_inputs(spark, data_dir)

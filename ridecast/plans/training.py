@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import dataclasses
 import logging
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +17,10 @@ from ridecast.operators import training as TR
 from ridecast.operators.profile import regression_metrics
 from ridecast.operators.scaling import standardize
 from ridecast.operators.windows import moving_average
-from ridecast.plans.examples import encode_with_vocabulary, labelled_vectors
-from ridecast.plans.features import load_inputs, split_features, staged_feature_table
+from ridecast.plans.examples import encode_with_vocabulary
+from ridecast.plans.features import MEASURES, load_inputs, staged_feature_table, staged_splits
 from ridecast.session import new_work_dir
-from ridecast.sources import models
+from ridecast.sources import model_store, models
 from ridecast.sources.files import write_parquet
 
 log = logging.getLogger("ridecast")
@@ -126,19 +129,14 @@ def validation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     Validation rows are scored where they live, by the broadcast model in a
     pandas UDF, and reduced with Spark aggregates.
     """
-    readings, trips = load_inputs(spark, data_dir)
-    stacked, _, _ = split_features(readings, trips)
     root = new_work_dir(spark, "validation_history")
-    write_parquet(stacked, f"{root}/features", partition_by=["split"])
-    written = spark.read.parquet(f"{root}/features")
-    train = written.where(F.col("split") == "train").drop("split")
-    test = written.where(F.col("split") == "test").drop("split")
+    train, test, _ = staged_splits(spark, data_dir, root)
     s = TR.SgdSettings()
     rows = []
     schema = "epoch int, samples_seen bigint, train_loss double, val_mse double, val_mae double, val_rmse double"
     state = {}
 
-    def on_epoch(epoch, net, history):
+    def on_epoch(epoch, net, history, _state):
         enc, layout = state["val"]
         predict = mlp.slot_predictor(spark, net.astype("float32"), layout.weather_offset, layout.day_offset,
                                      layout.station_offset)
@@ -160,42 +158,143 @@ def validation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def fit_count_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Softmax classifier over demand counts (three hidden layers of 100), with per-class support and predictions.
+@dataclass
+class CountClassifier:
+    """A softmax network with its category lists and its classes ``(demand, class_idx)``."""
+    network: mlp.Network
+    vocabulary: DataFrame
+    classes: DataFrame
 
-    Uses Spark ML's distributed multilayer perceptron (sigmoid hidden layers,
-    softmax output, cross-entropy, L-BFGS) on the one-hot vectors.
-    """
-    from pyspark.ml.classification import MultilayerPerceptronClassifier
-    from pyspark.ml.functions import array_to_vector
+    def classify(self, features: DataFrame) -> DataFrame:
+        """Feature rows with ``class_idx`` (null if the demand is no class), ``predicted`` and ``cross_entropy``."""
+        encoded, layout = encode_with_vocabulary(features, self.vocabulary)
+        predict = mlp.class_predictor(features.sparkSession, self.network, layout.weather_offset, layout.day_offset, layout.station_offset)
+        found = encoded.join(self.classes, "demand", "left").withColumn("found", predict("p_slot", "d_slot", "s_slot", *MEASURES, "class_idx"))
+        return found.select(*features.columns, "class_idx", "found.*")
+
+
+# Few steps are taken, and most classes are rare, so each weight gets a step size of its own.
+CLASSIFIER = TR.SgdSettings(learner="adagrad")
+
+
+def train_classifier(spark: SparkSession, features: DataFrame, root: str, settings: TR.SgdSettings = CLASSIFIER) -> CountClassifier | None:
+    """Train the softmax classifier on feature rows and store it below ``root`` with its lists, classes and losses.
 
+    The network starts with the share of each class as its answer to everything. After every
+    epoch its cross-entropy and its share of wrong rows are taken over all training rows, and the
+    state with the fewest wrong ones is kept. So it is never worse than always giving the most
+    common class. Returns None without a row that has all measures.
+    """
+    known = features.dropna(subset=[*MEASURES, "demand"])
+    models.save_vocabulary(E.fit_vocabulary(features), root)
+    vocabulary = models.load_vocabulary(spark, root)
+    classes, n_classes = E.one_hot_classes(features, "demand")
+    models.save_table(classes, root, "classes")
+    classes = spark.read.schema(classes.schema).parquet(f"{root}/classes")
+    encoded, layout = encode_with_vocabulary(known, vocabulary)
+    rows = compact_rows(encoded.join(classes, "demand").withColumn("demand", F.col("class_idx")))
+    n = write_parquet(rows, f"{root}/train_rows")
+    if n == 0:
+        return None
+    rows = spark.read.parquet(f"{root}/train_rows")
+    TR.plan_minibatches(rows, n, settings, f"{root}/minibatches")
+
+    net = mlp.glorot_network([layout.width, *settings.hidden, n_classes], settings.seed)
+    counts = np.ones(n_classes)
+    for row in rows.groupBy("y").count().collect():
+        counts[int(row["y"])] += row["count"]
+    net.A[-1][:], net.b[-1][:] = 0.0, np.log(counts / counts.sum())
+    best, log_rows = net, []
+
+    def measure(epoch: int, net: mlp.Network, *_) -> None:
+        nonlocal best
+        found = CountClassifier(net, vocabulary, classes).classify(known).agg(
+            F.avg("cross_entropy"), F.avg((F.col("predicted") != F.col("class_idx")).cast("double"))).first()
+        if not log_rows or found[1] < min(row[2] for row in log_rows):
+            best = net
+        log_rows.append((epoch, *found))
+
+    measure(0, net)
+    TR.train_sgd(spark, f"{root}/minibatches", net, _offsets(layout), settings, "softmax", n_classes, on_epoch=measure)
+    models.save_weights(mlp.network_frame(spark, best), root)
+    models.save_table(spark.createDataFrame(log_rows, "epoch int, cross_entropy double, classification_error double"), root, "loss_log")
+    return CountClassifier(best, vocabulary, classes)
+
+
+def fit_count_classifier(spark: SparkSession, data_dir: str, settings: TR.SgdSettings = CLASSIFIER) -> DataFrame:
+    """Softmax classifier over demand counts (three hidden layers of 100), with per-class support and predictions."""
     root = new_work_dir(spark, "count_classifier")
     features = staged_feature_table(spark, data_dir, root)
-    vocab = E.fit_vocabulary(features)
-    models.save_vocabulary(vocab, root)
-    vocab = models.load_vocabulary(spark, root)
-    classes, n_classes = E.one_hot_classes(features, "demand")
-    vectors, layout = labelled_vectors(features, vocab)
-    data = (vectors.where(F.forall("features", lambda x: x.isNotNull()))
-            .join(classes, "demand")
-            .select(array_to_vector("features").alias("features"), F.col("class_idx").cast("double").alias("label"),
-                    "demand", "class_idx"))
-    write_parquet(data, f"{root}/train_rows")
-    data = spark.read.parquet(f"{root}/train_rows")
-    if n_classes < 2:
-        pred = data.withColumn("prediction", F.lit(0.0))
-    else:
-        mlpc = MultilayerPerceptronClassifier(layers=[layout.width, 100, 100, 100, n_classes], maxIter=100,
-                                              blockSize=128, seed=13)
-        model = mlpc.fit(data)
-        model.write().overwrite().save(f"{root}/model")
-        pred = model.transform(data)
-    support = pred.groupBy("class_idx").agg(F.count(F.lit(1)).cast("bigint").alias("support"))
-    predicted = (pred.groupBy(F.col("prediction").cast("int").alias("class_idx"))
-                 .agg(F.count(F.lit(1)).cast("bigint").alias("predicted")))
-    return (classes.join(support, "class_idx", "left").join(predicted, "class_idx", "left")
-            .select("demand", "class_idx", F.coalesce("support", F.lit(0)).cast("bigint").alias("support"),
-                    F.coalesce("predicted", F.lit(0)).cast("bigint").alias("predicted")))
+    model = train_classifier(spark, features, root, settings)
+    if model is None:
+        classes, _ = E.one_hot_classes(features, "demand")
+        return classes.select("demand", "class_idx", *(F.lit(0).cast("bigint").alias(name) for name in ("support", "predicted")))
+    pairs = F.array(F.struct(F.col("class_idx"), F.lit(1).alias("support"), F.lit(0).alias("predicted")),
+                    F.struct(F.col("predicted").alias("class_idx"), F.lit(0).alias("support"), F.lit(1).alias("predicted")))
+    counts = (model.classify(features.dropna(subset=[*MEASURES, "demand"])).select(F.inline(pairs))
+              .groupBy("class_idx").agg(F.sum("support").alias("support"), F.sum("predicted").alias("predicted")))
+    return (model.classes.join(counts, "class_idx", "left")
+            .select("demand", "class_idx", *(F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in ("support", "predicted"))))
+
+
+def evaluate_count_classifier(spark: SparkSession, data_dir: str, settings: TR.SgdSettings = CLASSIFIER) -> DataFrame:
+    """Cross-entropy and share of wrong rows of the count classifier, on its training rows and on the last month.
+
+    A demand that the training rows don't have is ``unseen``: it counts as wrong and is left out of
+    the cross-entropy. ``baseline_error`` is that of always giving the most common demand of the
+    training rows. The classifier is stored with its classes and lists. Without rows on either
+    side the result is empty.
+    """
+    root = new_work_dir(spark, "count_classifier")
+    train, test, _ = staged_splits(spark, data_dir, root)
+    train, test = (rows.dropna(subset=MEASURES) for rows in (train, test))
+    schema = "split string, rows bigint, unseen bigint, cross_entropy double, classification_error double, baseline_error double"
+    if test.isEmpty() or (model := train_classifier(spark, train, root, settings)) is None:
+        return spark.createDataFrame([], schema)
+    common = train.groupBy("demand").count().orderBy(F.desc("count"), "demand").first()["demand"]
+    rows = train.withColumn("split", F.lit("train")).unionByName(test.withColumn("split", F.lit("test")))
+    right = F.coalesce(F.col("predicted") == F.col("class_idx"), F.lit(False))
+    return model.classify(rows).groupBy("split").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("class_idx").isNull()).alias("unseen"), F.avg("cross_entropy").alias("cross_entropy"),
+        F.avg((~right).cast("double")).alias("classification_error"), F.avg((F.col("demand") != common).cast("double")).alias("baseline_error"))
+
+
+def standardized_demand_model(spark: SparkSession, data_dir: str, store: str | None = None, settings: TR.SgdSettings | None = None) -> DataFrame:
+    """Train the regressor on standardized vectors and labels, and predict every example in trips.
+
+    One mean and deviation over all values of all vectors scales the inputs, another pair the
+    labels. Both are stored with the model, so that scoring undoes them. If all labels are equal,
+    every prediction is their mean.
+    """
+    root = new_work_dir(spark, "standardized_regressor")
+    s = settings or TR.SgdSettings()
+    features = staged_feature_table(spark, data_dir, root)
+    models.save_vocabulary(E.fit_vocabulary(features), root)
+    vocabulary = models.load_vocabulary(spark, root)
+    encoded, layout = encode_with_vocabulary(features.dropna(subset=MEASURES), vocabulary)
+    rows, n = _stage_compact(spark, encoded, root, "train_rows")
+    schema = "demand bigint, standardized_demand double, standardized_prediction double, prediction double"
+    if n == 0:
+        return spark.createDataFrame([], schema)
+    label, spread = rows.agg(F.avg("y"), F.stddev_pop("y")).first()
+    # A vector has a 1 per slot that is set, its three measures, and zeros.
+    ones = sum(F.col(slot).isNotNull().cast("double") for slot in ("p_slot", "d_slot", "s_slot"))
+    total, squares = rows.agg(F.sum(ones + F.col("t") + F.col("h") + F.col("w")),
+                              F.sum(ones + F.col("t") ** 2 + F.col("h") ** 2 + F.col("w") ** 2)).first()
+    mean = total / (n * layout.width)
+    inputs, labels = (mean, max(squares / (n * layout.width) - mean * mean, 0.0) ** 0.5 or 1.0), (label, spread)
+    standardized = F.lit(0.0) if spread == 0 else (F.col("y") - label) / spread
+    TR.plan_minibatches(rows.withColumn("y", standardized), n, s, f"{root}/minibatches")
+    off = dataclasses.replace(_offsets(layout), shift=inputs[0], scale=inputs[1])
+    net, history = TR.train_sgd(spark, f"{root}/minibatches", mlp.glorot_network([layout.width, *s.hidden, 1], s.seed), off, s)
+    store_model(spark, net, history, root)
+    version = model_store.add_version(spark, store or f"{root}/store", "standardized", mlp.network_frame(spark, net),
+                                      model_store.supplied_form(vocabulary), {"features": inputs, "label": labels})
+    log.info("the regressor trained on standardized examples is version %s", version)
+    predict = mlp.slot_predictor(spark, mlp.unscaled(net, inputs), layout.weather_offset, layout.day_offset, layout.station_offset)
+    found = rows.withColumn("standardized_prediction", predict("p_slot", "d_slot", "s_slot", "t", "h", "w"))
+    return found.select(F.col("y").cast("bigint").alias("demand"), standardized.alias("standardized_demand"), "standardized_prediction",
+                        (F.col("standardized_prediction") * spread + label).alias("prediction"))
 
 
 def weather_trip_examples(spark: SparkSession, data_dir: str) -> DataFrame:

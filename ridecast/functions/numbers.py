@@ -45,13 +45,16 @@ def to_number(text) -> Column:
     return F.when(is_plain_number(text), trimmed(text).try_cast("double"))
 
 
+def plain_decimal(number: Column) -> Column:
+    """A double as text without an exponent."""
+    plain = F.regexp_replace(number.try_cast("decimal(38,12)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+    return F.when(number.cast("string").contains("E"), plain).otherwise(number.cast("string"))
+
+
 def marked_number(text, na: str = "NA", error: str = "ERROR") -> Column:
     """A measure cell for export: ``na`` when missing, ``error`` when not a number, else the number as a plain decimal."""
-    number = to_number(text)
-    plain = F.regexp_replace(number.try_cast("decimal(38,12)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
-    written = F.when(number.cast("string").contains("E"), plain).otherwise(number.cast("string"))
     return (F.when(is_blank(text), F.lit(na)).when(~is_plain_number(text), F.lit(error))
-            .otherwise(written))
+            .otherwise(plain_decimal(to_number(text))))
 
 
 def json_number(text) -> Column:

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from ridecast.functions import numbers as N
 from ridecast.operators import profile as P
+from ridecast.operators import stored_profiles as S
 from ridecast.operators import weather as W
 from ridecast.operators.demand import LOG_DURATION_LIMIT
 from ridecast.operators.relational import broadcast_if_small
 from ridecast.plans.features import DEMAND_FEATURES_SQL, feature_table
 from ridecast.plans.weather import CLEAN_WEATHER_READINGS_SQL
-from ridecast.session import read_table
+from ridecast.session import new_work_dir, read_table
 
 WEATHER_COLUMNS = ["station", "station_name", "date", "reporttpye", "hourlydrybulbtempf",
                    "hourlyrelativehumidity", "hourlywindspeed", "hourlyprecip", "hourlyvisibility"]
@@ -256,6 +257,18 @@ def trip_numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.numeric_profile(_trips(spark, data_dir), TRIP_NUMERIC)
 
 
+def extract_numeric_profiles(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Numeric profile of each monthly extract, and of all together, from profiles that are stored once.
+
+    Only extracts that ``store`` doesn't have yet are read. The rows over all extracts, whose
+    ``source_file`` is null, come from the stored profiles alone.
+    """
+    store = store or new_work_dir(spark, "extract_profiles")
+    known = S.read_profiles(spark, store).select("source_file").distinct()
+    S.add_profiles(_trips(spark, data_dir).join(F.broadcast(known), "source_file", "left_anti"), store, TRIP_NUMERIC)
+    return S.combined_profiles(S.read_profiles(spark, store))
+
+
 def duration_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate percentiles of trip duration (rank error far below 1% of the count)."""
     return P.approx_quantiles(_trips(spark, data_dir), "tripduration", PROBABILITIES)

@@ -11,10 +11,13 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ridecast.functions import numbers as N
 from ridecast.functions import timebuckets as T
 from ridecast.operators import weather as W
+from ridecast.operators.cells import cell_counts, convert_cells, marked_cells
 from ridecast.operators.demand import condition_features as build_conditions
-from ridecast.session import read_table
+from ridecast.session import new_work_dir, read_table
+from ridecast.sources.files import write_parquet
 
 log = logging.getLogger("ridecast")
 
@@ -109,6 +112,18 @@ SELECT * FROM weather_deliveries
 QUALIFY row_number() OVER (PARTITION BY station, date, reporttpye ORDER BY delivery_seq DESC) = 1
 """
 
+_VALUES = {c: f"CASE WHEN regexp_full_match(trim({c}), '[+-]?[0-9]+(\\.[0-9]+)?') THEN CAST(trim({c}) AS DOUBLE) END"
+           for c in ("hourlydrybulbtempf", "hourlyrelativehumidity", "hourlywindspeed", "hourlyprecip", "hourlyvisibility")}
+_ERRORS = ", ".join(f"CASE WHEN trim({c}) <> '' AND ({value}) IS NULL THEN {{part}}{c}{{part}} END" for c, value in
+                    {"date": "t.reading_time", **_VALUES}.items())
+# The whole weather file, typed, with the names and texts of the cells that have no value.
+LOAD_WEATHER_REPORTS_SQL = f"""
+SELECT station, station_name, t.reading_time, reporttpye, {", ".join(_VALUES.values())},
+       list_filter([{_ERRORS.format(part="'")}], lambda c: c IS NOT NULL) AS error_columns,
+       list_filter([{_ERRORS.format(part="")}], lambda c: c IS NOT NULL) AS error_texts
+FROM weather_readings JOIN (SELECT DISTINCT * FROM ({PARSE_WEATHER_TIMES_SQL})) t USING (date)
+"""
+
 
 def parse_weather_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each weather date text with its zoneless reading time (null when it does not parse)."""
@@ -134,6 +149,27 @@ def weather_drop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.weather_drop_counts(read_table(spark, data_dir, "weather_readings"))
 
 
+# The text columns of the weather file that hold a time or a number, and the names of their typed values.
+TYPED_COLUMNS = {"date": "reading_time", **W.MEASURES, "hourlyprecip": "precip", "hourlyvisibility": "visibility"}
+
+
+def load_weather_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole weather file as a typed table that keeps the text of each cell that could not be converted.
+
+    The table is written once. Its export as CSV, with NA for missing and ERROR for erroneous
+    cells, and its counts of both read the typed table.
+    """
+    raw = read_table(spark, data_dir, "weather_readings").select("station", "station_name", "date", "reporttpye", *list(TYPED_COLUMNS)[1:])
+    values = {name: T.parse_reading_time(name) if name == "date" else N.to_number(name) for name in TYPED_COLUMNS}
+    root = new_work_dir(spark, "weather_reports")
+    write_parquet(convert_cells(raw, {name: (typed, values[name]) for name, typed in TYPED_COLUMNS.items()}), f"{root}/reports")
+    reports = spark.read.parquet(f"{root}/reports")
+    sources = {typed: name for name, typed in TYPED_COLUMNS.items()}
+    marked_cells(reports, sources).write.option("header", True).csv(f"{root}/export")
+    log.info("weather reports written to %s; cells: %s", root, cell_counts(reports, sources).collect())
+    return reports
+
+
 def weather_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a report arrives again, and how often the later copy changes a measure.
 

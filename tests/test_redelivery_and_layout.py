@@ -73,3 +73,24 @@ def test_marked_numbers_have_no_exponent(spark):
 def test_folders_compare_with_and_without_scheme():
     assert is_inside("file:/data/in/out", "/data/in") and is_inside("/data/in/out", "file:///data/in")
     assert not is_inside("file:/data/input", "/data/in")
+
+
+def test_loads_are_logged_and_an_empty_delivery_withdraws_an_extract(spark, scratch):
+    paths = [os.path.join(scratch, f"delivery-{k}") for k in range(4)]
+    for path, rows in zip(paths, (trip_rows(1, 4), trip_rows(2, 3), [], trip_rows(2, 1))):
+        X.write_extract_csv(spark.createDataFrame(rows, X.TRIP_SCHEMA), path)
+    table = X.TripTable(spark, os.path.join(scratch, "table"))
+    assert table.rows().count() == table.load_log().count() == table.delete_replaced() == 0
+    for name, path in zip(("jan.csv", "feb.csv", "jan.csv", "feb.csv"), paths):
+        assert table.load(name, path) == "loaded"
+    want = [(1, "jan.csv", 4, 0), (2, "feb.csv", 3, 0), (3, "jan.csv", 0, 0), (4, "feb.csv", 1, 1)]
+    assert sorted(map(tuple, table.load_log().collect())) == want
+
+    # A load that stopped before it was logged: its rows are there, but nobody sees them.
+    stored = spark.read.schema(X.STORED_SCHEMA).parquet(table.trips)
+    stored.limit(2).withColumn("delivery", F.lit(1 << 62)).write.mode("append").partitionBy("start_month", "source_file", "delivery").parquet(table.trips)
+    assert table.rows().count() == 1
+    assert X.TripTable(spark, os.path.join(scratch, "table")).delete_replaced() == 0  # another job's deliveries stay
+    assert table.delete_replaced() == 2
+    assert spark.read.schema(X.STORED_SCHEMA).parquet(table.trips).select("delivery").distinct().count() == 2
+    assert sorted(map(tuple, table.load_log().collect())) == want and table.rows().count() == 1

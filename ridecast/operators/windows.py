@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ridecast.session import new_work_dir
+
 
 def running_sum(df: DataFrame, col: str, order: list[str], by: list[str], name: str) -> DataFrame:
     """Cumulative sum of ``col`` within each ``by`` group in ``order`` (rows up to the current one)."""
@@ -81,11 +83,20 @@ def row_identity() -> list[Column]:
 def numbered_copies(df: DataFrame) -> tuple[DataFrame, list[Column]]:
     """``df`` with equal rows numbered in ``_copy``, and the key that this gives each row.
 
-    The key depends on the rows alone, not on the files or partitions that hold them.
+    The key depends on the rows alone, not on the files or partitions that hold them. Only
+    repeated rows are moved to be numbered. They are found by a 128-bit fingerprint of every row,
+    whose list of repeated ones is written once; if it is small, all other rows stay in place.
     """
-    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-    numbered = counted.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies")))).drop("_copies")
-    return numbered, [F.col(c) for c in numbered.columns]
+    names = df.columns
+    prints = {"_f1": F.xxhash64(*names), "_f2": F.xxhash64(F.lit(1), *names)}
+    path = new_work_dir(df.sparkSession, "repeated_rows")
+    df.select(*[c.alias(name) for name, c in prints.items()]).groupBy(*prints).count().where("count > 1").drop("count").write.parquet(path)
+    repeated = df.sparkSession.read.schema("_f1 bigint, _f2 bigint").parquet(path)
+    marked = df.withColumns(prints)
+    single = marked.join(repeated, [*prints], "left_anti").select(*names, F.lit(1).cast("bigint").alias("_copy"))
+    counted = marked.join(repeated, [*prints], "left_semi").groupBy(*names).agg(F.count(F.lit(1)).alias("_copies"))
+    several = counted.select(*names, F.explode(F.sequence(F.lit(1).cast("bigint"), F.col("_copies"))).alias("_copy"))
+    return single.unionByName(several), [F.col(c) for c in [*names, "_copy"]]
 
 
 def seeded_uniform(seed: int, key: list[Column]) -> Column:
@@ -118,13 +129,13 @@ def sample_n(df: DataFrame, n: int, seed: int, key: list[Column] | None = None,
     ``n`` survive (else the threshold is raised), so the final bounded top-k
     only sees those candidates and the result equals a full sort's.
     """
-    columns = df.columns
+    columns, merged = df.columns, _merge_rows(df, n)
     if key is None:
         df, key = numbered_copies(df)
     ties = {f"_k{i}": k for i, k in enumerate(key)}
     drawn = df.withColumns({"_u": seeded_uniform(seed, key), **ties})
     candidates = drawn
-    total = drawn.count() if _merge_rows(drawn, n) > max_merge_rows else 0
+    total = drawn.count() if merged > max_merge_rows else 0
     if total > _PREFILTER_RATIO * n:
         q = min(1.0, (n + 6 * math.sqrt(n) + 100) / total)
         while q < 1.0:

@@ -19,7 +19,7 @@ from ridecast.plans.features import (DEMAND_FEATURES_SQL, feature_table, load_in
 from ridecast.session import new_work_dir, read_table
 from ridecast.sources import models
 from ridecast.sources import tagged as TG
-from ridecast.sources.files import (fill_up_parts, read_positional, refuse_inside, write_csv_parts, write_marked_csv,
+from ridecast.sources.files import (fill_up_parts, read_positional, refuse_inside, with_source_path, write_csv_parts, write_marked_csv,
                                    write_parquet)
 
 log = logging.getLogger("ridecast")
@@ -285,11 +285,11 @@ def compact_lines(lines: DataFrame, output: str, n_files: int = 1, inputs: list[
     return data.sparkSession.read.text(output).select(F.col("value").alias("line"))
 
 
-def compact_example_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the example part files into one text file, skipping the marker file."""
+def compact_example_parts(spark: SparkSession, data_dir: str, n_files: int = 8) -> DataFrame:
+    """Merge the example part files into ``n_files`` text files, one per writing task, skipping the marker file."""
     lines = read_table(spark, data_dir, "example_lines")
     out = new_work_dir(spark, "compacted_examples")
-    return compact_lines(lines, out, 1, inputs=[data_dir], input_pattern="part-*")
+    return compact_lines(lines, out, n_files, inputs=[data_dir], input_pattern="part-*")
 
 
 def export_feature_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,7 +318,7 @@ def restore_features(positional: DataFrame) -> DataFrame:
         F.col("_c0").alias("period"), F.col("_c1").alias("weekday"),
         *[F.col(c).try_cast("double").alias(n) for c, n in (("_c2", "n_temp"), ("_c3", "n_humidity"), ("_c4", "n_wind"))],
         integer("_c5").alias("station_id"), integer("_c6").alias("demand"),
-        "_c2", "_c3", "_c4", "_c5", "_c6", "_corrupt_record")
+        "_c2", "_c3", "_c4", "_c5", "_c6", "_corrupt_record", *[c for c in positional.columns if c == "source_path"])
     bad = F.col("_corrupt_record").isNotNull()
     for raw, name in (("_c2", "n_temp"), ("_c3", "n_humidity"), ("_c4", "n_wind"), ("_c5", "station_id"),
                       ("_c6", "demand")):
@@ -329,7 +329,7 @@ def restore_features(positional: DataFrame) -> DataFrame:
 def read_feature_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the feature table as part files, then restore names and types from the positional text.
 
-    Lines with other than seven fields or unconvertible text go to a set-aside folder.
+    Lines with other than seven fields or unconvertible text go to a set-aside folder, with their file of origin.
     """
     f = feature_table(spark, data_dir).select(*FEATURE_COLUMNS)
     root = new_work_dir(spark, "feature_parts")
@@ -338,7 +338,7 @@ def read_feature_parts(spark: SparkSession, data_dir: str) -> DataFrame:
                   .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                   .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "_corrupt_record")
                   .csv(f"{root}/parts"))
-    restored = restore_features(positional)
+    restored = restore_features(with_source_path(positional))
     write_parquet(restored, f"{root}/restored", partition_by=None)
     back = spark.read.parquet(f"{root}/restored")
     set_aside = back.where(F.col("reason").isNotNull())

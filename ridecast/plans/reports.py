@@ -13,6 +13,7 @@ from ridecast.functions import timebuckets as T
 from ridecast.operators import demand as D
 from ridecast.operators import profile as P
 from ridecast.operators import windows as Wn
+from ridecast.operators.places import nearest_place
 from ridecast.operators.relational import broadcast_if_small
 from ridecast.plans.trips import STATION_DEMAND_SQL
 from ridecast.session import new_work_dir, read_table
@@ -100,6 +101,19 @@ SELECT station_id, station_name, docks, status, count(*) AS listings, count(*) O
 FROM stations GROUP BY 1, 2, 3, 4
 """
 
+# The station listed closest to each place with trips from a missing or unlisted station.
+LOCATE_UNKNOWN_STATIONS_SQL = """
+WITH p AS (SELECT start_station_id, start_station_latitude, start_station_longitude, count(*) AS trips FROM trip_log
+           WHERE start_station_id IS NULL OR start_station_id NOT IN (SELECT station_id FROM stations WHERE station_id IS NOT NULL) GROUP BY 1, 2, 3),
+d AS (SELECT p.*, station_id, 12742000 * asin(sqrt(least(1, pow(sin(radians(latitude - start_station_latitude) / 2), 2)
+             + cos(radians(start_station_latitude)) * cos(radians(latitude)) * pow(sin(radians(longitude - start_station_longitude) / 2), 2)))) AS far
+      FROM p LEFT JOIN (SELECT * FROM stations WHERE latitude IS NOT NULL AND longitude IS NOT NULL) s
+      ON start_station_latitude IS NOT NULL AND start_station_longitude IS NOT NULL)
+SELECT start_station_id, start_station_latitude, start_station_longitude, trips, station_id AS nearest_station_id,
+       CASE WHEN station_id IS NOT NULL THEN CAST(round(far) AS BIGINT) END AS distance_m
+FROM d QUALIFY row_number() OVER (PARTITION BY start_station_id, start_station_latitude, start_station_longitude ORDER BY round(far, 6), station_id) = 1
+"""
+
 
 def _trips(spark, data_dir):
     return read_table(spark, data_dir, "trip_log")
@@ -171,6 +185,20 @@ def unknown_station_trips(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.count_distinct("start_station_name").cast("bigint").alias("names")))
 
 
+def locate_unknown_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest listed station for each place where trips with a missing or unlisted start station began.
+
+    Trips are counted per id and coordinates first, so only distinct places are compared.
+    """
+    trips = _trips(spark, data_dir)
+    unknown = trips.join(_known_station_ids(spark, data_dir), trips["start_station_id"] == F.col("station_id"), "left_anti")
+    place = ["start_station_id", "start_station_latitude", "start_station_longitude"]
+    points = unknown.groupBy(*place).agg(F.count(F.lit(1)).alias("trips"))
+    listed = read_table(spark, data_dir, "stations").select(F.col("station_id").alias("id"), "latitude", "longitude")
+    found = nearest_place(points, listed, "start_station_latitude", "start_station_longitude")
+    return found.select(*place, "trips", F.col("nearest_id").alias("nearest_station_id"), F.round("distance").cast("bigint").alias("distance_m"))
+
+
 def extract_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per monthly extract: rows, late trips, exact repeats and trips also in another extract.
 

@@ -23,7 +23,7 @@ _WORDING = (r"(?:(?:and|are|disclaimers?|doctrines?|for|holders?|if|in|interests
 COPYRIGHT_LINE = (r"(?m)^[^\p{L}\n(©]*+(?:copyright\b(?=[ \t:]*+(?:\(c\)|©|[\d\[<{]|(?!" + _WORDING + r")\p{L}))"
                   r"|\(c\)[ \t]*+(?:copyright|\d)|©|all rights reserved[. \t]*+$)[^\n]*+$")
 
-MARKS = ("licen", "software")  # every known text holds one of them, so other lines need no further look
+MARKS = ("licen", "software", "under")  # if every known line holds one of them, other lines need no further look
 
 
 def canonical(text: Column) -> Column:
@@ -42,9 +42,14 @@ def one_spelling(words: Column) -> Column:
     return words
 
 
+def known_lines(texts: dict[str, str] = KNOWN_TEXTS) -> list[tuple[str, str]]:
+    """(licence, text) of everything that is looked for: ``texts`` in all forms and, with the usual ones, their notices."""
+    return with_variants(texts) + (usual_notices() if texts is KNOWN_TEXTS else [])
+
+
 def known_licences(spark: SparkSession, texts: dict[str, str] = KNOWN_TEXTS) -> DataFrame:
     """``digest, licence`` of the known texts, and the length of each in canonical form."""
-    rows = with_variants(texts) + (usual_notices() if texts is KNOWN_TEXTS else [])
+    rows = known_lines(texts)
     table = pa.table({"licence": [name for name, _ in rows], "text": [text for _, text in rows]})
     known = stage(spark.createDataFrame(table), "licence-texts").select("licence", one_spelling(canonical(F.col("text"))).alias("words"))
     return known.groupBy(F.sha2("words", 256).alias("digest")).agg(F.min("licence").alias("licence"), F.max(F.length("words")).alias("size"))
@@ -62,7 +67,7 @@ def scan_licences(docs: DataFrame, texts: dict[str, str] = KNOWN_TEXTS) -> DataF
     known = stage(known_licences(docs.sparkSession, texts), "known-licences")
     longest = known.agg(F.max("size")).first()[0]
     parts = docs.select("doc_id", F.posexplode(F.concat(F.array("text"), F.split("text", "\n"))).alias("place", "part"))
-    if all(any(mark in text.lower() for mark in MARKS) for text in texts.values()):
+    if all(any(mark in text.lower() for mark in MARKS) for _, text in known_lines(texts)):
         low = F.lower("part")
         parts = parts.where(reduce(or_, (F.contains(low, F.lit(mark)) for mark in MARKS)))
     words = parts.select("doc_id", "place", canonical(F.col("part")).alias("words")).where(F.length("words").between(3, longest * 5 // 4))

@@ -139,10 +139,11 @@ class BundleReader:
 
 
 def find_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
-    """``page_id, refers_to`` of pages whose payload also occurs under a larger ``page_id``.
+    """``page_id, digest, refers_to`` of payloads that also occur under a larger ``page_id``.
 
     Only payloads of at least ``least_bytes`` bytes count; ``refers_to`` is the
-    largest id with that payload. Copies are counted before they are joined, and
+    largest id with that payload. A repeated id may have several payloads, so the
+    digest is part of the answer. Copies are counted before they are joined, and
     only payloads that repeat take part in the join.
     """
     html = F.coalesce("html", F.lit(""))
@@ -150,7 +151,7 @@ def find_revisits(pages: DataFrame, least_bytes: int = 1000) -> DataFrame:
     payloads = stage(payloads.where((F.col("size") >= least_bytes) & F.col("page_id").isNotNull()), "page-digests")
     repeated = payloads.groupBy("digest", "size").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("copies")).where("copies > 1")
     repeated = stage(repeated.drop("copies"), "page-repeats")
-    return payloads.join(repeated, ["digest", "size"]).where("page_id < refers_to").select("page_id", "refers_to").distinct()
+    return payloads.join(repeated, ["digest", "size"]).where("page_id < refers_to").select("page_id", "digest", "refers_to").distinct()
 
 
 def write_bundles(pages: DataFrame, folder: str, frame_bytes: int = FRAME_BYTES, bundle_bytes: int = BUNDLE_BYTES) -> DataFrame:
@@ -162,7 +163,9 @@ def write_bundles(pages: DataFrame, folder: str, frame_bytes: int = FRAME_BYTES,
     """
     ship_package(pages.sparkSession)
     revisits = stage(find_revisits(pages), "page-revisits").withColumnRenamed("page_id", "revisit_id")
-    records = pages.select("page_id", "url", "html").join(revisits, F.col("page_id") == F.col("revisit_id"), "left").drop("revisit_id")
+    digest = F.sha1(F.encode(F.coalesce("html", F.lit("")), "UTF-8"))
+    records = (pages.select("page_id", "url", "html").join(revisits, (F.col("page_id") == F.col("revisit_id")) & (digest == F.col("digest")), "left")
+               .drop("revisit_id", "digest"))
     store, inner = fs.FileSystem.from_uri(folder)
     store.create_dir(inner, recursive=True)
 

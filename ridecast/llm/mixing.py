@@ -83,7 +83,7 @@ def mix_to_weights(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: f
     """
     number = F.shiftrightunsigned(F.xxhash64("doc_id"), 28)
     sized = stage(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), number.alias("number")), "mix-sizes")
-    targets = stage(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))), "mix-targets")
+    targets = stage(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share), "mix-targets")
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0).cast("int")
     targets = targets.withColumn("whole", whole)
     found = targets.select("source", F.lit(0).cast("long").alias("bits"), (F.col("target") - F.col("whole") * F.col("source_size")).alias("need"))

@@ -177,6 +177,18 @@ def test_personal_data_patterns_and_model(spark):
                      [("card", "4111 1111 1111 1111", True)], [("phone", "+1 (555) 010-0100", True)], [("phone", "(555) 010-0134", False)], [], [], [], []]
 
 
+def test_mix_follows_the_given_weights(docs):
+    found = mixing.mix_to_weights(docs, weights=(1, 1, 1), share=0.5).select("source_size", "target").distinct().collect()
+    total = sum(row.source_size for row in found)
+    assert sum(row.target for row in found) == pytest.approx(0.5 * total)
+
+
+def test_notices_that_name_no_licence_word(spark):
+    lines = ["released under GPLv3", "Distributed under CC0 1.0", "Licensed under GPLv3", "wrapped under nothing"]
+    found = {row.doc_id: row.licence for row in licences.scan_licences(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()}
+    assert found == {0: "GPL-3.0 notice", 1: "CC0-1.0 notice", 2: "GPL-3.0 notice", 3: None}
+
+
 def test_licences_in_other_spelling(spark):
     mit = licences.KNOWN_TEXTS["MIT"]
     texts = ["Copyright (c) 2020 Nobody\n" + mit.upper().replace("LICENSE", "LICENCE"), mit + " More.", "Text.\n* Released under the MIT Licence!\nMore.", None, ""]

@@ -27,6 +27,13 @@ def test_archive_round_trip(spark, scratch):
         assert zstandard.ZstdDecompressor().stream_reader(packed, read_across_frames=True).read().startswith(b"WARC/1.1")
 
 
+def test_a_repeated_page_id_keeps_both_texts(spark):
+    a, b = "<p>one</p>" * 200, "<p>two</p>" * 200
+    rows = web_archive.archive_pages(spark.createDataFrame([(5, "u", a), (9, "u", a), (5, "u", b)], "page_id long, url string, html string")).collect()
+    assert sorted((r.page_id, r.record_type, r.refers_to, r.payload and r.payload.decode()) for r in rows if r.payload) == [(5, "response", None, b), (9, "response", None, a)]
+    assert [(r.page_id, r.refers_to) for r in rows if r.record_type == "revisit"] == [(5, 9)]
+
+
 def test_no_pages(spark):
     assert web_archive.archive_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 

@@ -177,6 +177,8 @@ def test_count_classifier_laws(spark, small_dir):
     assert sum(r["support"] for r in out) == n and sum(r["predicted"] for r in out) == n
     assert sorted(r["class_idx"] for r in out) == list(range(len(out)))
     assert [r["demand"] for r in sorted(out, key=lambda r: r["class_idx"])] == sorted(r["demand"] for r in out)
+    # The wrong rows are at least those by which the counts differ, and no more than the most common class leaves.
+    assert sum(abs(r["support"] - r["predicted"]) for r in out) / 2 <= n - max(r["support"] for r in out)
 
 
 def test_running_demand_ends_at_each_stations_total(spark, small_dir):

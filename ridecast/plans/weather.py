@@ -138,10 +138,9 @@ def split_weather_date(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.select("date", d1.alias("date_1"), d2.alias("date_2"))
 
 
-def clean_weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed hourly readings; per-column drop counts are observed while the job runs."""
-    raw = read_table(spark, data_dir, "weather_readings")
-    return W.clean_readings(raw, Observation("weather_drops"))
+def clean_weather_readings(spark: SparkSession, data_dir: str, drops: Observation | None = None) -> DataFrame:
+    """Typed hourly readings. An observation passed as ``drops`` gets the per-column drop counts when the result is computed."""
+    return W.clean_readings(read_table(spark, data_dir, "weather_readings"), drops)
 
 
 def weather_drop_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from ridecast.operators import stored_profiles as S
@@ -82,3 +83,10 @@ def test_known_extracts_are_not_read_again(spark, small_dir, scratch):
     assert sorted(map(repr, first)) == sorted(map(repr, again))
     new = spark.read.parquet(scratch).groupBy("profiled_at").count().count()
     assert new == 1 and files
+
+
+def test_drop_counts_reach_the_caller(spark, odd_dir):
+    drops = Observation("drops")
+    weather.clean_weather_readings(spark, odd_dir, drops).write.format("noop").mode("overwrite").save()
+    want = {row.column_name: (row.error_rows, row.missing_rows) for row in weather.weather_drop_counts(spark, odd_dir).collect()}
+    assert {name: (drops.get[f"{name}_error"], drops.get[f"{name}_missing"]) for name in want} == want

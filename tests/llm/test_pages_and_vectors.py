@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pytest
 import zstandard
 from pyspark.sql import functions as F
 
@@ -54,6 +55,31 @@ def test_vector_copies_match_brute_force(spark):
     assert embedding_copies.near_copies(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
 
 
+@pytest.mark.parametrize("few", [500, 1 << 18])
+def test_alike_vectors_keep_their_near_copies(spark, monkeypatch, few):
+    monkeypatch.setattr(embedding_copies, "BLOCK", 1000)
+    random = np.random.default_rng(5)
+    matrix = random.standard_normal((6000, 32)) + 2.4  # a typical cosine of 0.85
+    matrix[3000:3300] = matrix[:300] + random.standard_normal((300, 32)) * 0.3
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    near = matrix @ matrix.T >= 0.98
+    np.fill_diagonal(near, False)
+    rows = [(k, v.tolist(), 1) for k, v in enumerate(matrix)]
+    found = embedding_copies.near_copies(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), few=few)
+    counts = np.array([row.n_links for row in sorted(found.collect())])
+    assert near.sum() > 400
+    assert np.minimum(counts, near.sum(axis=1)).sum() >= (0.99 if few == 500 else 1) * near.sum()
+    assert (counts <= near.sum(axis=1)).all()
+
+
+def test_equal_vectors_and_repeated_ids(spark):
+    rows = [(k, [1.0, 2.0, 3.0], 1) for k in range(50)] + [(7, [1.0, 2.0, 3.0], 1), (60, [1.0, 2.0, 3.01], 1), (61, [3.0, -1.0, 0.0], 1), (62, [1.0, 2.0, 3.0], 2)]
+    found = embedding_copies.near_copies(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    assert len(found) == len(rows)
+    assert {(r.n_links, r.component_id) for r in found if r.vec_id <= 60} == {(50, 0)}
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in found if r.vec_id > 60) == [(61, 0, 61), (62, 0, 62)]
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.range(1, 200).select(F.col("id").alias("src"), (F.col("id") - 1).alias("dst")).union(spark.sql("SELECT 500L, 400L UNION ALL SELECT 7L, NULL"))
     found = {row.id: row.component for row in connected_components(chain).collect()}

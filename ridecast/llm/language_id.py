@@ -67,7 +67,7 @@ def passages(first_words: np.ndarray, n_words: int) -> np.ndarray:
 
 def labelled_rows(docs: DataFrame, rows: int = FIT_ROWS, chars: int = FIT_CHARS) -> list[tuple[str, str]]:
     """About ``rows`` passages of up to ``chars`` characters for each language, picked by hash from all of ``docs``."""
-    docs = docs.where("text IS NOT NULL AND lang IS NOT NULL")
+    docs = docs.select("doc_id", "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     shares = docs.groupBy("lang").agg((F.lit(rows) * 1_000_000 / F.count("*")).alias("share"))
     number = F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1_000_000))
     start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - chars, F.lit(1))).cast("int") + 1

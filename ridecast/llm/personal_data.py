@@ -84,8 +84,9 @@ def _shape_features(shape: str) -> tuple[list[int], list[int]]:
 
 
 def word_shape(word: str) -> str:
-    """Letters become ``a`` or ``A``, digits ``0``; other characters stay. Long words keep 24 characters' shape."""
-    return re.sub("[0-9]", "0", re.sub(r"[^\W\d_]", lambda m: "A" if m[0].isupper() else "a", word[:24]))
+    """Letters become ``a`` or ``A``, digits ``0``; other characters stay. Words of over 24 characters have their runs shortened."""
+    shape = re.sub("[0-9]", "0", re.sub(r"[^\W\d_]", lambda m: "A" if m[0].isupper() else "a", word))
+    return shape if len(shape) <= 24 else re.sub(r"(.)\1+", r"\1", shape)
 
 
 def chain_features(lines: list[list[str]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -26,11 +26,14 @@ _NAMES = (b"password", b"passwd", b"secret", b"token", b"apikey", b"api_key")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
-_PEM = re.compile(r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----([A-Za-z0-9+/=\s\\]+)-----END [A-Z ]{0,40}PRIVATE KEY-----")
+_PEM = re.compile(r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----((?:\s*[A-Za-z-]+: [^\r\n\\]*)*)([A-Za-z0-9+/=\s\\]+)-----END [A-Z ]{0,40}PRIVATE KEY-----")
 _ENCODED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{40,}={0,2}")
 _SIGNED = re.compile(r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*")
 _HEX_KEY = re.compile(r"(?<![0-9A-Fa-f])30[0-9A-Fa-f]{62,}")
 
+# Object identifiers of password-based encryption begin with these bytes (1.2.840.113549.1.5 and .1.12.1).
+PASSWORD_BASED = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
+
 SEQUENCE, INTEGER, OCTETS, OBJECT_ID = 0x30, 0x02, 0x04, 0x06
 
 
@@ -54,7 +57,7 @@ def der_parts(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_private_key(data: bytes) -> bool:
-    """True if ``data`` is a private key: a plain RSA, EC or wrapped (PKCS#8) structure, or an OpenSSH one."""
+    """True if ``data`` is a private key: a plain RSA, DSA, EC or wrapped (PKCS#8) structure, encrypted or not, or an OpenSSH one."""
     if data.startswith(b"openssh-key-v1\0"):
         at = 15
         for _ in range(3):  # cipher, derivation, its options
@@ -67,12 +70,15 @@ def is_private_key(data: bytes) -> bool:
         return False
     parts = der_parts(outer[0][1]) or []
     tags = [tag for tag, _ in parts]
+    if tags == [SEQUENCE, OCTETS]:
+        inner = der_parts(parts[0][1])
+        return bool(inner) and inner[0][0] == OBJECT_ID and inner[0][1].startswith(PASSWORD_BASED)
     if tags[:1] != [INTEGER] or parts[0][1] not in (b"\0", b"\1"):
         return False
     if tags[1:3] == [SEQUENCE, OCTETS]:
         inner = der_parts(parts[1][1])
         return bool(inner) and inner[0][0] == OBJECT_ID
-    return tags == [INTEGER] * 9 or parts[0][1] == b"\1" and tags[1:2] == [OCTETS] and len(parts[1][1]) >= 16
+    return tags in ([INTEGER] * 9, [INTEGER] * 6) or parts[0][1] == b"\1" and tags[1:2] == [OCTETS] and len(parts[1][1]) >= 16
 
 
 def from_base64(text: str) -> bytes:
@@ -84,6 +90,19 @@ def from_base64(text: str) -> bytes:
         return b""
 
 
+def is_armoured_key(found: re.Match) -> bool:
+    """True if the body between the BEGIN and END lines is a private key, or whole cipher blocks under a header that says so."""
+    data = from_base64(re.sub(r"\\[nr]|\s", "", found[2]))
+    return is_private_key(data) or "ENCRYPTED" in found[1] and "DEK-Info" in found[1] and len(data) >= 32 and len(data) % 8 == 0
+
+
+def is_encoded_key(data: bytes) -> bool:
+    """True if decoded ``data`` is a private key or a text that holds one."""
+    if b"PRIVATE KEY-----" in data:
+        return any(map(is_armoured_key, _PEM.finditer(data.decode("latin-1"))))
+    return is_private_key(data)
+
+
 def is_signed_token(text: str) -> bool:
     """True if the first part is a JSON header with an algorithm and the second a JSON object."""
     try:
@@ -108,13 +127,11 @@ def confirmed_spans(text: str) -> list[tuple[int, int, str]]:
     """(start, end, kind) of encoded private keys and signed tokens that parse."""
     found = []
     if "PRIVATE KEY-----" in text:
-        for m in _PEM.finditer(text):
-            if is_private_key(from_base64(re.sub(r"\\[nr]|\s", "", m[1]))):
-                found.append((m.start(), m.end(), "key"))
+        found += [(m.start(), m.end(), "key") for m in _PEM.finditer(text) if is_armoured_key(m)]
     armoured = list(found)
     for m in _ENCODED.finditer(text):
         inside = any(a <= m.start() < b for a, b, _ in armoured)
-        if not inside and m[0][0] in "Mb" and is_private_key(from_base64(m[0])):
+        if not inside and is_encoded_key(from_base64(m[0])):
             found.append((m.start(), m.end(), "key"))
     for m in _HEX_KEY.finditer(text):
         if is_private_key(bytes.fromhex(m[0][:len(m[0]) // 2 * 2])):

@@ -117,6 +117,28 @@ def _prefixes(sets: DataFrame) -> DataFrame:
     return stage(ranked.where(F.col("place") < _prefix_size(F.col("size"))).select("shingle", "doc_id", "size", "place"), "shingle-prefixes")
 
 
+def _pairs_apart(rows: DataFrame) -> DataFrame:
+    """Candidates ``src, dst`` from different components that share a shingle in their prefixes.
+
+    The filters depend only on the sets' sizes and the shingle's places in them. So
+    the spots (a shingle, a size and a place) are paired first, and only spots that
+    can match are expanded to their documents. Many long documents may share a
+    passage that is too small a part of them: they form no pairs.
+    """
+    spots = stage(rows.groupBy("shingle", "size", "place").agg(F.min("component").alias("low"), F.max("component").alias("high")), "shingle-spots")
+    a, b = spots.alias("a"), spots.alias("b")
+    fits = _can_match(F.col("a.size"), F.col("b.size"), F.col("a.place"), F.col("b.place"))
+    ordered = F.struct("a.size", "a.place") <= F.struct("b.size", "b.place")
+    apart = F.least("a.low", "b.low") < F.greatest("a.high", "b.high")
+    met = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & ordered & fits & apart)
+    met = stage(met.select("a.shingle", "a.size", "a.place", F.col("b.size").alias("other_size"), F.col("b.place").alias("other_place")), "shingle-met")
+    left = rows.select("shingle", "size", "place", F.col("doc_id").alias("one"), F.col("component").alias("group_one"))
+    right = rows.select("shingle", F.col("size").alias("other_size"), F.col("place").alias("other_place"), F.col("doc_id").alias("two"), F.col("component").alias("group_two"))
+    pairs = left.join(met, ["shingle", "size", "place"]).join(right, ["shingle", "other_size", "other_place"])
+    twice = (F.col("size") == F.col("other_size")) & (F.col("place") == F.col("other_place")) & (F.col("one") > F.col("two"))
+    return pairs.where((F.col("group_one") != F.col("group_two")) & ~twice).select(F.least("one", "two").alias("src"), F.greatest("one", "two").alias("dst")).distinct()
+
+
 def _verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``src, dst`` whose whole shingle sets are similar enough.
 
@@ -162,13 +184,7 @@ def near_copies(docs: DataFrame) -> DataFrame:
                  .select("shingle", "doc_id", "size", "place", F.coalesce("component", "doc_id").alias("component")), "shingle-grouped")
     apart = rows.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
     rows = stage(rows.join(small(stage(apart, "shingle-apart")), "shingle"), "shingle-apart-rows")
-    a, b = rows.alias("a"), rows.alias("b")
-    fits = _can_match(F.col("a.size"), F.col("b.size"), F.col("a.place"), F.col("b.place"))
-    rest = a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.doc_id") < F.col("b.doc_id"))
-                  & (F.col("a.component") != F.col("b.component")) & fits)
-    rest = rest.select(F.col("a.doc_id").alias("src"), F.col("b.doc_id").alias("dst")).distinct()
-
-    links = stars.union(_verify(rest, sets))
+    links = stars.union(_verify(_pairs_apart(rows), sets))
     members = stage(connected_components(links), "shingle-components").withColumnRenamed("id", "first_id")
     final = stage(first.join(members, "first_id", "left").select(*signature, F.coalesce("component", "first_id").alias("component_id")), "shingle-final")
     return (sizes.join(final, signature, "left")

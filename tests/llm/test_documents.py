@@ -168,6 +168,42 @@ def test_secrets_must_parse(spark):
     assert sorted(found)[0].spans[0].start == 2
 
 
+def test_further_forms_of_keys(spark):
+    """All keys are made up: their numbers are repeated bytes."""
+    number, octets = der(2, b"\x01" * 64), der(4, b"\x07" * 64)
+    algorithm = lambda name: der(0x30, der(6, bytes.fromhex(name)) + der(0x30, b""))
+    armour = lambda body, head="": f"-----BEGIN RSA PRIVATE KEY-----\n{head}{base64.b64encode(body).decode()}\n-----END RSA PRIVATE KEY-----\n"
+    rsa, dsa = der(0x30, der(2, b"\0") + number * 8), der(0x30, der(2, b"\0") + number * 5)
+    locked = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00112233445566778899AABBCCDDEEFF\n\n"
+    texts = [armour(dsa), armour(der(0x30, algorithm("2a864886f70d01050d") + octets)), armour(b"\x99" * 640, locked),
+             f"data: {base64.b64encode(armour(rsa).encode()).decode()}", armour(b"\x99" * 640), armour(der(0x30, algorithm("608648016503040201") + octets)),
+             base64.b64encode(b"only a long text that holds no key at all, whatever it looks like").decode()]
+    found = secret_scan.scan_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert [[span.kind for span in row.spans if span.kind == "key"] for row in sorted(found)] == [["key"]] * 4 + [[]] * 3
+
+
+def test_masked_addresses_and_spaced_numbers():
+    chain = personal_data.fit_shapes()
+    data = ["kimberly.leeson[at]example.com", "kim.lee[at]example.com", "kim [at] example.com", "555 010 0134"]
+    for text in data:
+        for line in (f"Please write to {text} soon.", f"You can reach me: {text}"):
+            assert [line[a:b] for a, b, _ in personal_data.labelled_spans([line], chain)[0]] == [text]
+
+
+def test_a_shared_passage_pairs_no_documents(spark):
+    passage = prose(8, 84)
+    texts = [(k, f"{passage} " + " ".join(f"w{k}x{n}" for n in range(20))) for k in range(400)]
+    sets = shingle_join._candidate_sets(spark.createDataFrame(texts, "doc_id long, text string"), spark.range(400).withColumnRenamed("id", "wanted_id"))
+    rows = shingle_join._prefixes(sets).withColumn("component", F.col("doc_id"))
+    assert rows.groupBy("shingle").count().agg(F.max("count")).first()[0] == 400
+    assert shingle_join._pairs_apart(rows).count() == 0
+
+
+def test_a_column_named_share(spark):
+    docs = spark.createDataFrame([(k, prose(k, 30, lang), lang, 0.5) for k, lang in enumerate(["en", "de"] * 10)], "doc_id long, text string, lang string, share double")
+    assert all(row.lang_pred == ("en", "de")[row.doc_id % 2] for row in language_id.identify_languages(docs, docs).collect())
+
+
 def test_personal_data_patterns_and_model(spark):
     texts = ["é mail a.b@example.com, a@b@example.org.", "from 192.0.2.300 or 192.0.2.30", "pay 4111 1111 1111 1111 or 4111 1111 1111 1112",
              "ring +1 (555) 010-0100 now", "Call me at (555) 010-0134 after six.", "Version 3.14.2 of 2024-05-17", "1" * 50_000, None, ""]

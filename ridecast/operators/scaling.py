@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,21 +57,33 @@ def stats_frame(spark: SparkSession, stats: dict[str, tuple]) -> DataFrame:
 def fit_array_standardizer(df: DataFrame, array_col: str) -> tuple[float | None, float | None]:
     """One mean and population deviation over every non-null element of every array in ``array_col``.
 
-    Each array is summed up inside its row, so no row per element is made. Reads
-    ``df`` twice: for the mean, then for the deviations from it.
+    Reads ``df`` once. Each task sums up whole batches of arrays and returns one
+    row: its number of values, their mean, their squared distance from it and
+    their range. These rows are combined without subtracting large sums.
     """
-    values = F.transform(F.array_compact(array_col), lambda v: v.cast("double"))
-
-    def total(each) -> Column:
-        return F.sum(F.aggregate(values, F.lit(0.0), lambda held, v: held + each(v)))
-
-    n, low, high, added = df.agg(F.sum(F.when(values.isNotNull(), F.size(values))), F.min(F.array_min(values)), F.max(F.array_max(values)), total(lambda v: v)).first()
+    def task(batches):
+        n, mean, squares, low, high = 0, 0.0, 0.0, math.inf, -math.inf
+        for batch in batches:
+            values = batch.column(0).flatten().drop_null().to_numpy(zero_copy_only=False).astype(np.float64)
+            if len(values):
+                added = values.mean()
+                squares += np.square(values - added).sum() + (added - mean) ** 2 * n * len(values) / (n + len(values))
+                mean += (added - mean) * len(values) / (n + len(values))
+                n, low, high = n + len(values), np.minimum(low, values.min()), np.maximum(high, values.max())
+        if n:
+            yield pa.RecordBatch.from_pydict({"n": [n], "mean": [mean], "squares": [squares], "low": [low], "high": [high]})
+
+    parts = df.select(array_col).mapInArrow(task, "n long, mean double, squares double, low double, high double").toPandas()
+    n = int(parts["n"].sum())
     if not n:
         return None, None
+    low, high = parts["low"].to_numpy().min(), parts["high"].to_numpy().max()
     if low == high:
-        return low, 0.0
-    mean = added / n
-    return mean, math.sqrt(df.agg(total(lambda v: (v - mean) * (v - mean))).first()[0] / n)
+        return float(low), 0.0
+    sizes, means = parts["n"].to_numpy(), parts["mean"].to_numpy()
+    mean = (sizes * means).sum() / n
+    squares = parts["squares"].to_numpy().sum() + (sizes * np.square(means - mean)).sum()
+    return float(mean), math.sqrt(squares / n)
 
 
 def apply_array_standardizer(df: DataFrame, array_col: str, mean: float | None, std: float | None,

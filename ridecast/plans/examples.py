@@ -27,6 +27,9 @@ log = logging.getLogger("ridecast")
 BATCH_SIZE = 10_000
 BATCH_SEED = 7
 
+# Vector entries that the rows of one file of encoded rows stand for: 16 MB as numbers.
+VALUES_PER_FILE = 4_000_000
+
 # Ordered lists fitted from the feature table.
 FIT_VOCABULARIES_SQL = f"""
 WITH f AS ({DEMAND_FEATURES_SQL}),
@@ -120,18 +123,24 @@ def export_encoded(encoded: DataFrame, layout: E.Layout, path: str) -> int:
     return _write_lines(encoded.select(line.alias("value")), path)
 
 
-def _write_lines(lines: DataFrame, path: str) -> int:
+def _write_lines(lines: DataFrame, path: str, compression: str = "none") -> int:
     obs = Observation("tagged_lines")
-    (lines.where(F.col("value").isNotNull()).observe(obs, F.count(F.lit(1)).alias("n"))
-     .write.mode("overwrite").text(path))
+    # Lines are counted before the filter, which would otherwise move below the select and write each line twice.
+    (lines.observe(obs, F.count("value").alias("n")).where(F.col("value").isNotNull())
+     .write.mode("overwrite").text(path, compression=compression))
     return int(obs.get["n"])
 
 
 def stage_encoded(spark: SparkSession, features: DataFrame, vocab: DataFrame, path: str,
                   extra: list[str] = ()) -> tuple[DataFrame, E.Layout]:
-    """Encode feature rows with the lists and write the compact encoded rows once, cutting lineage."""
+    """Encode feature rows with the lists and write the compact encoded rows once, cutting lineage.
+
+    Encoded rows are small, but the vectors made from them aren't. So they are
+    dealt to files by the size of the vectors, and many tasks can make these.
+    """
     enc, layout = encode_with_vocabulary(features, vocab)
-    write_parquet(enc.select(*extra, *ENCODED_COLUMNS), path)
+    n_files = max(1, math.ceil(features.count() * layout.width / VALUES_PER_FILE))
+    write_parquet(enc.select(*extra, *ENCODED_COLUMNS).repartition(n_files), path)
     return spark.read.parquet(path), layout
 
 
@@ -165,10 +174,10 @@ def raw_and_standardized_examples(spark: SparkSession, data_dir: str,
         mean, std = fit_array_standardizer(vectors, column)
         statistics.append((column, mean, std))
         vectors = apply_array_standardizer(vectors, column, mean, std, f"z_{column}")
-        scaled[column] = F.transform(f"z_{column}", lambda v: F.coalesce(v, F.lit(0.0)).cast("float"))
+        scaled[column] = (F.col(f"z_{column}") if std else F.transform(f"z_{column}", lambda v: F.lit(0.0))).cast("array<float>")
     write_parquet(spark.createDataFrame(statistics, "name string, mean double, std double"), f"{root}/statistics")
     columns = [scaled["label"], scaled["features"], F.col("label"), F.col("features")]
-    n = _write_lines(vectors.select(TG.named_line(dict(zip(names, columns))).alias("value")), f"{root}/tagged")
+    n = _write_lines(vectors.select(TG.named_line(dict(zip(names, columns))).alias("value")), f"{root}/tagged", "gzip")
     log.info("exported %d lines with raw and standardized vectors to %s/tagged", n, root)
     return TG.named_vectors(spark.read.text(f"{root}/tagged"), list(names), "value")
 

@@ -7,6 +7,12 @@ aside with a reason instead of failing or dropping them silently.
 
 from __future__ import annotations
 
+import math
+from decimal import Decimal
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,18 +38,37 @@ def number_text(v: Column) -> Column:
             .otherwise(exact))
 
 
+def vector_text(vector: Column) -> Column:
+    """The :func:`number_text` of every value, separated by single spaces; null if the vector is or holds a null.
+
+    Wide vectors repeat few values, so each distinct one of a batch is written once.
+    """
+    @F.arrow_udf("string")
+    def written(vectors: pa.Array) -> pa.Array:
+        def text(v) -> str | None:
+            if v is None or not math.isfinite(v):
+                return None
+            if v == math.floor(v) and abs(v) < 1e15:
+                return str(int(v))
+            if 1e-3 <= abs(v) < 1e7:
+                return np.format_float_positional(v, trim="-")
+            return f"{Decimal(repr(float(v))):.20f}".rstrip("0").rstrip(".")
+
+        values = vectors.flatten().dictionary_encode()
+        texts = pa.array([text(v) for v in values.dictionary.to_numpy(zero_copy_only=False)], pa.string()).take(values.indices)
+        ends = np.append(0, pc.fill_null(pc.list_value_length(vectors), 0).to_numpy().cumsum())
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), texts, mask=vectors.is_null()), " ")
+
+    return written(vector)
+
+
 def named_line(vectors: dict[str, Column]) -> Column:
     """``|name <values>`` for each named vector, separated by single spaces.
 
     A null anywhere in a vector gives a null line (the row is not exportable).
     """
-    def body(arr):
-        parts = F.transform(arr, number_text)
-        ok = F.forall(arr, lambda x: x.isNotNull()) & arr.isNotNull()
-        return F.when(ok, F.array_join(parts, " "))
-
-    fields = [F.concat(F.lit(f"|{name} "), body(vector)) for name, vector in vectors.items()]
-    return F.when(F.forall(F.array(*fields), lambda field: field.isNotNull()), F.array_join(F.array(*fields), " "))
+    fields = [F.concat(F.lit(f"|{name} "), vector_text(vector)) for name, vector in vectors.items()]
+    return F.concat(*[part for field in fields for part in (F.lit(" "), field)][1:])
 
 
 def named_vectors(lines: DataFrame, names: list[str], line_col: str = "line") -> DataFrame:
@@ -51,9 +76,23 @@ def named_vectors(lines: DataFrame, names: list[str], line_col: str = "line") ->
 
     A field that a line lacks gives null, and so does a value that is no number.
     """
+    @F.arrow_udf("array<float>")
+    def numbers(texts: pa.Array) -> pa.Array:
+        def number(text: str) -> float | None:
+            try:
+                return float(text)
+            except ValueError:
+                return None
+
+        words = pc.split_pattern(texts, " ")
+        distinct = words.flatten().dictionary_encode()
+        values = pa.array([number(text) for text in distinct.dictionary.to_pylist()], pa.float32()).take(distinct.indices)
+        ends = np.append(0, pc.fill_null(pc.list_value_length(words), 0).to_numpy().cumsum())
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values, mask=words.is_null())
+
     def vector(name: str) -> Column:
-        values = F.rtrim(F.regexp_extract(line_col, rf"(?:^| )\|\Q{name}\E ([^|]*)", 1))
-        return F.when(values != "", F.transform(F.split(values, " "), lambda v: v.try_cast("float")))
+        behind = F.split_part(F.concat(F.lit(" "), F.col(line_col)), F.lit(f" |{name} "), F.lit(2))
+        return numbers(F.nullif(F.rtrim(F.substring_index(behind, "|", 1)), F.lit("")))
 
     return lines.select(*[vector(name).alias(name) for name in names])
 

@@ -277,3 +277,11 @@ def test_small_network_learns_trips_from_weather(spark, small_dir):
     out = training.fit_until_converged(spark, small_dir).orderBy("round").collect()
     assert out[-1]["loss"] < 0.95 * out[0]["loss"]
     assert out[-1]["loss"] < 0.0015 or out[-1]["steps"] == 10_000
+
+
+def test_encoded_rows_are_dealt_by_the_size_of_their_vectors(spark, small_dir, scratch, monkeypatch):
+    monkeypatch.setattr(examples, "VALUES_PER_FILE", 10_000)
+    features = examples.staged_feature_table(spark, small_dir, scratch)
+    encoded, layout = examples.stage_encoded(spark, features, examples.E.fit_vocabulary(features), f"{scratch}/encoded")
+    assert len(encoded.inputFiles()) >= features.count() * layout.width // 10_000 > 1
+    assert encoded.count() == features.count()

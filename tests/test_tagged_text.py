@@ -89,3 +89,11 @@ def test_exported_files_read_back_unchanged(spark, scratch):
     got = sorted((list(r["label"]), list(r["features"])) for r in back.where("reason is null").collect())
     assert got == sorted((list(a), list(b)) for a, b in rows[:2])
     assert all(r["file_name"].startswith("part-") for r in back.collect())
+
+
+def test_wide_vectors_are_written_whole_and_read_back(spark):
+    vector = F.concat(F.array_repeat(F.lit(-0.1350273), 5000), F.array(F.lit(2e-5), F.lit(-0.0), F.lit(3e7), F.col("id").cast("double")))
+    rows = spark.range(3).select(F.when(F.col("id") < 2, vector.cast("array<float>")).alias("v"))
+    lines = rows.select(TG.named_line({"v": F.col("v")}).alias("line"))
+    assert lines.where("line is null").count() == 1
+    assert TG.named_vectors(lines, ["v"]).exceptAll(rows).count() == 0

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -10,6 +12,9 @@ from ridecast.functions.timebuckets import bucket_start
 from ridecast.operators.demand import kept_trips
 from ridecast.session import read_table
 
+# Trips that a task sorts by bike at once.
+TRIPS_PER_TASK = 250_000
+
 # One row per trip with its earliest extract and the number of its deliveries.
 DEDUPLICATE_TRIPS_SQL = """
 SELECT * EXCLUDE (source_file), min(source_file) AS source_file, count(*) AS deliveries
@@ -68,10 +73,12 @@ def bike_relocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bikes found at another station than the one where their last trip ended, so moved in between.
 
     The trips are dealt by bike once; removing repeats and looking back one
-    trip both use that partitioning.
+    trip both use that partitioning. It has a part for every so many trips, so
+    that what a task holds in memory doesn't grow with the table.
     """
     order = ["starttime", "stoptime", "start_station_id", "end_station_id"]
-    trips = read_table(spark, data_dir, "trip_log").select("bikeid", *order).repartition("bikeid").distinct()
+    trips = read_table(spark, data_dir, "trip_log").select("bikeid", *order)
+    trips = trips.repartition(math.ceil((trips.count() + 1) / TRIPS_PER_TASK), "bikeid").distinct()
     by_bike = Window.partitionBy("bikeid").orderBy(*order)
     last = trips.select("bikeid", F.lag("end_station_id").over(by_bike).alias("from_station_id"),
                         F.col("start_station_id").alias("to_station_id"),

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from ridecast.operators import mlp
 from ridecast.operators.training import SgdSettings
-from ridecast.plans import examples, features, profiles, reports, scoring, training, trips
+from ridecast.plans import examples, features, fleet, profiles, reports, scoring, training, trips
+from ridecast.session import read_table
 
 
 def table(spark, data_dir, name):
@@ -285,3 +286,11 @@ def test_encoded_rows_are_dealt_by_the_size_of_their_vectors(spark, small_dir, s
     encoded, layout = examples.stage_encoded(spark, features, examples.E.fit_vocabulary(features), f"{scratch}/encoded")
     assert len(encoded.inputFiles()) >= features.count() * layout.width // 10_000 > 1
     assert encoded.count() == features.count()
+
+
+def test_trips_are_dealt_to_more_tasks_as_they_grow(spark, small_dir, monkeypatch):
+    want = fleet.bike_relocations(spark, small_dir)
+    monkeypatch.setattr(fleet, "TRIPS_PER_TASK", 100)
+    found = fleet.bike_relocations(spark, small_dir)
+    assert found.rdd.getNumPartitions() > read_table(spark, small_dir, "trip_log").count() // 100 - 1 > want.rdd.getNumPartitions()
+    assert Counter(found.collect()) == Counter(want.collect())

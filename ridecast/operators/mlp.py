@@ -39,6 +39,10 @@ class Network:
                        self.activation, dict(self.meta))
 
 
+# Rows that the classifier scores at once, so that what it holds of them stays in the processor's cache.
+SCORED_ROWS = 500
+
+
 def _act(name: str, z: np.ndarray) -> np.ndarray:
     if name == "relu":
         return np.maximum(z, 0)
@@ -188,11 +192,18 @@ def class_predictor(spark: SparkSession, net: Network, weather_offset: int, day_
     def predict(p: pd.Series, d: pd.Series, s: pd.Series, t: pd.Series, h: pd.Series, w: pd.Series, wanted: pd.Series) -> pd.DataFrame:
         slots = [slot_positions(column, offset) for column, offset in ((p, 0), (d, day_offset), (s, station_offset))]
         measures = np.column_stack([c.to_numpy(dtype="float32") for c in (t, h, w)])
-        out = sparse_forward(bc.value, SparseInputs(slots, measures, weather_offset))
         known = wanted.notna().to_numpy()
-        logs = np.full(len(p), np.nan)
-        logs[known] = -log_softmax(out[known].astype(np.float64))[np.arange(known.sum()), wanted[known].to_numpy(dtype=np.int64)]
-        return pd.DataFrame({"predicted": out.argmax(axis=1).astype(np.int32), "cross_entropy": pd.Series(logs).where(known, None)})
+        classes = wanted.fillna(0).to_numpy(dtype=np.int64)
+        best, logs = np.empty(len(p), np.int32), np.empty(len(p))
+        for start in range(0, len(p), SCORED_ROWS):
+            rows = slice(start, start + SCORED_ROWS)
+            out = sparse_forward(bc.value, SparseInputs([column[rows] for column in slots], measures[rows], weather_offset))
+            best[rows] = out.argmax(axis=1)
+            scores = out.astype(np.float64)
+            scores -= scores.max(axis=1, keepdims=True)
+            own = scores[np.arange(len(scores)), classes[rows]]
+            logs[rows] = np.log(np.exp(scores, out=scores).sum(axis=1)) - own
+        return pd.DataFrame({"predicted": best, "cross_entropy": pd.Series(logs).where(known, None)})
 
     return predict
 
@@ -222,8 +233,9 @@ class SparseInputs:
         """The first layer's sums. They add up the weights of what is set; the zeros cost nothing."""
         weights = net.A[0].T
         out = self.measures @ weights[self.weather_offset:self.weather_offset + self.measures.shape[1]]
+        rows = np.append(weights, np.zeros((1, weights.shape[1]), weights.dtype), axis=0)  # the last one is that of slot -1
         for column in self.slots:
-            out += np.where(column[:, None] >= 0, weights[column], 0)
+            out += rows[column]
         if self.shift:
             out -= self.shift * weights.sum(axis=0)
         return out / self.scale + net.b[0]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import dataclasses
 import logging
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +28,9 @@ log = logging.getLogger("ridecast")
 
 LOSS_WINDOW = 100
 
+# Training rows of the classifier in one file; scoring them takes a task about a second.
+ROWS_PER_FILE = 100_000
+
 
 def compact_rows(vectors: DataFrame) -> DataFrame:
     """Slots, measures, target and a stable key of encoded feature rows with no null measure."""
@@ -165,6 +169,13 @@ class CountClassifier:
     vocabulary: DataFrame
     classes: DataFrame
 
+    def errors(self, rows: DataFrame, layout: E.Layout) -> tuple[float, float]:
+        """Mean cross-entropy and share of wrong rows over compact rows whose target ``y`` is the class."""
+        predict = mlp.class_predictor(rows.sparkSession, self.network, layout.weather_offset, layout.day_offset, layout.station_offset)
+        wanted = F.col("y").cast("int")
+        found = rows.select(wanted.alias("wanted"), predict("p_slot", "d_slot", "s_slot", "t", "h", "w", wanted).alias("found"))
+        return tuple(found.agg(F.avg("found.cross_entropy"), F.avg((F.col("found.predicted") != F.col("wanted")).cast("double"))).first())
+
     def classify(self, features: DataFrame) -> DataFrame:
         """Feature rows with ``class_idx`` (null if the demand is no class), ``predicted`` and ``cross_entropy``."""
         encoded, layout = encode_with_vocabulary(features, self.vocabulary)
@@ -193,7 +204,8 @@ def train_classifier(spark: SparkSession, features: DataFrame, root: str, settin
     classes = spark.read.schema(classes.schema).parquet(f"{root}/classes")
     encoded, layout = encode_with_vocabulary(known, vocabulary)
     rows = compact_rows(encoded.join(classes, "demand").withColumn("demand", F.col("class_idx")))
-    n = write_parquet(rows, f"{root}/train_rows")
+    # The rows are few bytes but much work, so they are dealt to many files, which many tasks can read.
+    n = write_parquet(rows.repartition(math.ceil((features.count() + 1) / ROWS_PER_FILE)), f"{root}/train_rows")
     if n == 0:
         return None
     rows = spark.read.parquet(f"{root}/train_rows")
@@ -208,8 +220,7 @@ def train_classifier(spark: SparkSession, features: DataFrame, root: str, settin
 
     def measure(epoch: int, net: mlp.Network, *_) -> None:
         nonlocal best
-        found = CountClassifier(net, vocabulary, classes).classify(known).agg(
-            F.avg("cross_entropy"), F.avg((F.col("predicted") != F.col("class_idx")).cast("double"))).first()
+        found = CountClassifier(net, vocabulary, classes).errors(rows, layout)
         if not log_rows or found[1] < min(row[2] for row in log_rows):
             best = net
         log_rows.append((epoch, *found))

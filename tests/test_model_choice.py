@@ -179,3 +179,13 @@ def test_standardized_model_predicts_trips(spark, small_dir, scratch):
     stored = model_store.load_version(spark, scratch, version)
     raw = mlp.forward(stored.network, np.array([r.rawfeatures for r in pairs]))[:, 0]
     assert np.allclose(np.sort(raw), np.sort(prediction), atol=1e-4)
+
+
+def test_training_rows_of_the_classifier_are_dealt_to_files_and_scored_alike(spark, small_dir, scratch, monkeypatch):
+    monkeypatch.setattr(training, "ROWS_PER_FILE", 200)
+    features = examples.staged_feature_table(spark, small_dir, scratch)
+    model = training.train_classifier(spark, features, scratch, TR.SgdSettings(hidden=(4,), batch_size=500, epoch_size=500, epochs=1, learner="adagrad"))
+    assert len(spark.read.parquet(f"{scratch}/train_rows").inputFiles()) >= features.count() // 200 > 1
+    found = model.classify(features.dropna(subset=training.MEASURES)).selectExpr("avg(cross_entropy)", "avg(int(predicted <> class_idx))").first()
+    losses = spark.read.parquet(f"{scratch}/loss_log").collect()
+    assert any(np.allclose((row.cross_entropy, row.classification_error), found) for row in losses)
